@@ -10,14 +10,24 @@ for SQL users) and returns the result as a DataFrame without collecting it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dockwise.operators import clean, dimensions, geo, graph, sequences, sketches
 from dockwise.operators.clean import clean_journeys as _clean_journeys
 from dockwise.operators.clean import clean_weather as _clean_weather
 from dockwise.operators.movements import trip_movements as _trip_movements
 from dockwise.plans import analytics, quality, reports
 from dockwise.plans.inputs import TypedInputs
 from dockwise.plans.publish import publish_table, publish_view
-from dockwise.schemas import DEFAULT_SECTOR
+from dockwise.schemas import (
+    BIKE_FIELDS,
+    DEFAULT_SECTOR,
+    FLEET_SHEET_FILE,
+    JOURNEY_FIELDS,
+    STATION_FIELDS,
+    STATION_SHEET_FILE,
+)
+from dockwise.sources import delimited, profile
 
 PROCESSED = "processed"
 
@@ -333,3 +343,169 @@ def preview_raw_journeys(spark: SparkSession, folder: str, n: int = 10) -> DataF
     """A handful of raw journey rows, unchanged, to eyeball a load."""
     return TypedInputs(spark, folder).raw.journeys.limit(n)
 
+
+
+# ---------------------------------------------------------------- deliveries ----
+
+RAW = "raw"
+
+
+def load_journey_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered ';' journey files (as lines) into the all-text raw
+    journey table, replacing it whole.  Fields bind by position to the fifteen
+    declared text columns; each row records its file, line number and load
+    time; rows loaded per file are published as ``journey_load_counts``."""
+    lines = TypedInputs(spark, folder).raw.journey_lines
+    rows = delimited.parse_journey_lines(lines).withColumn("loaded_at", F.localtimestamp())
+    table = publish_table(rows, RAW, "raw_journeys", "Journey rows as delivered, all text, with load lineage.")
+    publish_view(
+        table.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded"), F.max("loaded_at").alias("loaded_at")),
+        "journey_load_counts",
+    )
+    return table.drop("loaded_at")
+
+
+def load_station_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered station sheet into the five-column all-text raw station
+    table, replacing it whole; short and long rows are kept."""
+    lines = TypedInputs(spark, folder).raw.sheet_lines
+    rows = delimited.parse_quoted_lines(lines, STATION_SHEET_FILE, STATION_FIELDS)
+    return publish_table(rows, RAW, "raw_stations_sheet", "Station sheet rows as delivered, all text.")
+
+
+def load_fleet_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered fleet sheet into the three-column all-text raw bike
+    table, replacing it whole; short and long rows are kept."""
+    lines = TypedInputs(spark, folder).raw.sheet_lines
+    rows = delimited.parse_quoted_lines(lines, FLEET_SHEET_FILE, BIKE_FIELDS)
+    return publish_table(rows, RAW, "raw_bikes_sheet", "Fleet sheet rows as delivered, all text.")
+
+
+def peek_station_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """The first seven comma positions of every station sheet line, header
+    included, before a format is defined."""
+    return delimited.peek_positions(TypedInputs(spark, folder).raw.sheet_lines, STATION_SHEET_FILE, 7)
+
+
+def infer_journey_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The narrowest type of every field position of the delivered journey files."""
+    rows = delimited.parse_journey_lines(TypedInputs(spark, folder).raw.journey_lines)
+    return profile.infer_positions(rows, JOURNEY_FIELDS)
+
+
+def _new_stations(t: TypedInputs) -> DataFrame:
+    return clean.clean_stations(delimited.parse_quoted_lines(t.raw.sheet_lines, STATION_SHEET_FILE, STATION_FIELDS))
+
+
+def _new_bikes(t: TypedInputs) -> DataFrame:
+    return clean.clean_bikes(delimited.parse_quoted_lines(t.raw.sheet_lines, FLEET_SHEET_FILE, BIKE_FIELDS))
+
+
+def station_sheet_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations added, removed, changed or ambiguous in the new sheet against the loaded table."""
+    t = TypedInputs(spark, folder)
+    return dimensions.sheet_changes(
+        t.stations,
+        _new_stations(t),
+        "station_id",
+        compared=["capacity", "station_name", "sector"],
+        shown={"capacity": "capacity", "station_name": "name"},
+    )
+
+
+def _merge_in_place(current: DataFrame, sheet: DataFrame, key: str, name: str) -> DataFrame:
+    """Merge ``sheet`` into table ``processed.name`` in place.
+
+    The merge result is checkpointed to the cluster's checkpoint folder before
+    the table is overwritten, so the write never reads the files it replaces.
+    """
+    merged = dimensions.upsert_dimension(current, sheet, key).checkpoint()
+    return publish_table(merged, PROCESSED, name, "Dimension merged with the latest delivered sheet.")
+
+
+def station_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the new station sheet into the station dimension in place: stations
+    in the sheet take its rows (active), missing ones keep theirs (inactive).
+    The table is first rebuilt from the loaded stations, then the sheet is
+    merged; merging again changes nothing."""
+    t = TypedInputs(spark, folder)
+    base = publish_table(t.stations.withColumn("active", F.lit(True)), PROCESSED, "dim_stations", STATION_TABLE_COMMENT)
+    _merge_in_place(base, _new_stations(t), "station_id", "dim_stations")
+    return _merge_in_place(spark.table(f"{PROCESSED}.dim_stations"), _new_stations(t), "station_id", "dim_stations")
+
+
+def fleet_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the new fleet sheet into the bike dimension in place (see
+    :func:`station_dimension_upsert`)."""
+    t = TypedInputs(spark, folder)
+    base = publish_table(t.bikes.withColumn("active", F.lit(True)), PROCESSED, "dim_bikes", BIKE_TABLE_COMMENT)
+    _merge_in_place(base, _new_bikes(t), "bike_id", "dim_bikes")
+    return _merge_in_place(spark.table(f"{PROCESSED}.dim_bikes"), _new_bikes(t), "bike_id", "dim_bikes")
+
+
+# ------------------------------------------------------------------- network ----
+
+
+def bike_relocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves of bikes between trips (the next trip starts elsewhere)."""
+    return sequences.bike_relocations(TypedInputs(spark, folder).trips)
+
+
+def bike_trip_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Chains of each bike's trips continuing within thirty minutes at the same station."""
+    return sequences.bike_trip_chains(TypedInputs(spark, folder).trips)
+
+
+def overlapping_bike_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of distinct trips of one bike that overlap in time."""
+    return sequences.overlapping_bike_trips(TypedInputs(spark, folder).trips)
+
+
+def station_nearest_neighbour(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's nearest other station by great-circle distance."""
+    return geo.nearest_neighbours(geo.station_positions(TypedInputs(spark, folder).stations))
+
+
+def trip_speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips faster than 30 km/h in a straight line between their stations."""
+    t = TypedInputs(spark, folder)
+    return geo.trip_speed_outliers(t.trips, geo.station_positions(t.stations))
+
+
+def station_zones(spark: SparkSession, folder: str, zones: int = 8) -> DataFrame:
+    """Service zones: k-means clusters of the station positions."""
+    return geo.station_zones(geo.station_positions(TypedInputs(spark, folder).stations), zones)
+
+
+def approx_distinct_bikes_per_station(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct bikes departing from each start station (HyperLogLog++)."""
+    trips = TypedInputs(spark, folder).trips
+    return sketches.approx_distinct_per_key(trips, "start_station_id", "bike_id").select(
+        F.col("start_station_id").alias("station_id"), F.col("approx_distinct").alias("approx_bikes")
+    )
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile trip minutes per start station."""
+    trips = TypedInputs(spark, folder).trips
+    return sketches.approx_quantiles_per_key(trips, "start_station_id", "journey_duration_minutes").withColumnRenamed(
+        "start_station_id", "station_id"
+    )
+
+
+def approx_top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes carrying at least half a percent of all trips."""
+    trips = TypedInputs(spark, folder).trips
+    return sketches.heavy_hitters(trips, ["start_station_id", "end_station_id"], 0.005).select(
+        "start_station_id", "end_station_id", F.col("approx_count").alias("approx_trips")
+    )
+
+
+def station_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-walk importance score of every station in the trip network."""
+    return graph.flow_rank(graph.route_edges(TypedInputs(spark, folder).trips))
+
+
+def station_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected parts of the network of regularly used routes (five trips or more)."""
+    return graph.connected_parts(graph.route_edges(TypedInputs(spark, folder).trips), min_weight=5)
