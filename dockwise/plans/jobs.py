@@ -9,6 +9,8 @@ for SQL users) and returns the result as a DataFrame without collecting it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from dockwise.operators import clean, dimensions, geo, graph, sequences, sketche
 from dockwise.operators.clean import clean_journeys as _clean_journeys
 from dockwise.operators.clean import clean_weather as _clean_weather
 from dockwise.operators.movements import trip_movements as _trip_movements
-from dockwise.plans import analytics, quality, reports
+from dockwise.plans import analytics, quality, reports, star_schema
 from dockwise.plans.inputs import TypedInputs
 from dockwise.plans.publish import publish_table, publish_view
 from dockwise.schemas import (
@@ -27,7 +29,8 @@ from dockwise.schemas import (
     STATION_FIELDS,
     STATION_SHEET_FILE,
 )
-from dockwise.sources import delimited, profile
+from dockwise.session import shared_dir
+from dockwise.sources import delimited, incremental, profile
 
 PROCESSED = "processed"
 
@@ -509,3 +512,28 @@ def station_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
 def station_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Connected parts of the network of regularly used routes (five trips or more)."""
     return graph.connected_parts(graph.route_edges(TypedInputs(spark, folder).trips), min_weight=5)
+
+
+# ------------------------------------------------------------ whole batch ----
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole batch job: typed tables, checks and report views; returns
+    the row count of every table built."""
+    return star_schema.build_star_schema(spark, folder)
+
+
+def rebuild_after_failure(spark: SparkSession, folder: str) -> DataFrame:
+    """Rerun the batch job after a stop part-way and compare every table with a
+    clean run (row count and content fingerprint)."""
+    return star_schema.rebuild_after_failure(spark, folder)
+
+
+def incremental_journey_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Append the journey files of ``folder`` not yet loaded into the raw table
+    at ``target`` (by default a folder per source under the cluster's shared
+    checkpoint location), each file exactly once; returns the whole table."""
+    if target is None:
+        digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
+        target = shared_dir(spark, "dockwise", "journey_raw_incremental", digest)
+    return incremental.append_new_files(spark, TypedInputs(spark, folder).raw.journey_lines, target)

@@ -27,7 +27,11 @@ def publish_table(
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
     full = f"{layer}.{name}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(full)
+    # The table lives at an explicit location under the warehouse, so a catalog
+    # that forgot the table (a new session over the same warehouse) still
+    # replaces the data in place instead of refusing the existing folder.
+    location = "/".join([spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), f"{layer}.db", name])
+    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(full)
     if comment:
         spark.sql(f"COMMENT ON TABLE {full} IS {_quote(comment)}")
     for column, text in (column_comments or {}).items():
