@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.operators import clean, dimensions, geo, graph, sequences, sketches
+from dockwise.operators import clean, dimensions, geo, graph, models, sequences, sketches
 from dockwise.operators.clean import clean_journeys as _clean_journeys
 from dockwise.operators.clean import clean_weather as _clean_weather
 from dockwise.operators.movements import trip_movements as _trip_movements
@@ -537,3 +537,43 @@ def incremental_journey_load(spark: SparkSession, folder: str, target: str | Non
         digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
         target = shared_dir(spark, "dockwise", "journey_raw_incremental", digest)
     return incremental.append_new_files(spark, TypedInputs(spark, folder).raw.journey_lines, target)
+
+
+# ------------------------------------------------------------------ models ----
+
+
+def _model_dir(spark: SparkSession, folder: str, name: str) -> str:
+    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
+    return shared_dir(spark, "dockwise", "models", digest, name)
+
+
+def hourly_rider_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn the weather feed's hourly rider total from calendar and weather;
+    saves the model and the test predictions, returns held-out accuracy."""
+    base = _model_dir(spark, folder, "hourly_riders")
+    return models.hourly_rider_model(TypedInputs(spark, folder).weather, f"{base}/model", f"{base}/test_predictions")
+
+
+def station_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast December's daily departures of every station from earlier months and weather."""
+    t = TypedInputs(spark, folder)
+    result = models.station_demand_forecast(t.trips, t.stations, t.weather, _model_dir(spark, folder, "station_demand"))
+    return result.select("station_id", "day", "actual", "predicted")
+
+
+def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict trip minutes from stations, start hour and weather; returns held-out accuracy."""
+    t = TypedInputs(spark, folder)
+    return models.trip_duration_model(t.trips, t.stations, t.weather, _model_dir(spark, folder, "trip_duration"))
+
+
+def station_hour_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-hours with far more departures than usual for the station, hour and weather."""
+    t = TypedInputs(spark, folder)
+    return models.station_hour_anomalies(t.trips, t.weather)
+
+
+def rebalancing_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Nightly van moves restoring every station to half full, within sectors."""
+    t = TypedInputs(spark, folder)
+    return models.rebalancing_plan(t.trips, t.stations)
