@@ -169,12 +169,7 @@ def report_page(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
 def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Busiest station, most used colour, rainy share and clear-weather minutes in one row."""
     t = TypedInputs(spark, folder)
-    return reports.headline_metrics(
-        reports.top_stations(t.trips, t.stations, 1),
-        reports.bike_color_usage(t.trips, t.bikes),
-        reports.rainy_share(t.trips, t.weather),
-        reports.clear_weather_duration(t.trips, t.weather),
-    )
+    return reports.headline_from_counts(reports.trip_key_counts(t.trips), t.stations, t.bikes, t.weather)
 
 
 # ---------------------------------------------------------------- analytics ----

@@ -34,11 +34,15 @@ def null_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def assert_key(df: DataFrame, key: str) -> None:
-    """Raise if ``key`` repeats or is NULL anywhere in ``df``."""
-    repeated = duplicate_keys(df, [key]).limit(1).count()
-    nulls = null_keys(df, key).first()["null_count"]
-    if repeated or nulls:
-        raise ValueError(f"{key} is not a key: repeated values={bool(repeated)}, NULL rows={nulls}")
+    """Raise if ``key`` repeats or is NULL anywhere in ``df`` (one job: count per
+    key value, then count the repeated values and the NULL rows)."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    row = per_key.agg(
+        F.count_if(F.col(key).isNotNull() & (F.col("__n") > 1)).alias("repeated"),
+        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("__n"))), F.lit(0)).alias("nulls"),
+    ).first()
+    if row["repeated"] or row["nulls"]:
+        raise ValueError(f"{key} is not a key: {row['repeated']} repeated values, {row['nulls']} NULL rows")
 
 
 def load_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -256,6 +256,72 @@ def station_stockouts(j: DataFrame, s: DataFrame, sector: str = DEFAULT_SECTOR)
     )
 
 
+def trip_key_counts(j: DataFrame) -> DataFrame:
+    """One pass over the trips that counts them per key of three kinds:
+    'station' (each non-NULL end of a trip), 'bike' (bike id) and 'hour' (start
+    date and hour, with the minutes summed for averages).  Everything the
+    dashboard headline needs is derived from this one partially aggregated
+    table, so the trips are scanned and shuffled once, not once per figure."""
+    def key(kind: str, id_col=None, day=None, hour=None, minutes=None):
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            (id_col if id_col is not None else F.lit(None)).cast("long").alias("id"),
+            (day if day is not None else F.lit(None)).cast("date").alias("day"),
+            (hour if hour is not None else F.lit(None)).cast("int").alias("hour"),
+            (minutes if minutes is not None else F.lit(None)).cast("double").alias("minutes"),
+        )
+
+    start = F.col("start_timestamp")
+    keyed = j.select(
+        F.inline(
+            F.array(
+                key("station", F.col("start_station_id")),
+                key("station", F.col("end_station_id")),
+                key("bike", F.col("bike_id")),
+                key("hour", day=start.cast("date"), hour=F.hour(start), minutes=F.col("journey_duration_minutes")),
+            )
+        )
+    )
+    return keyed.groupBy("kind", "id", "day", "hour").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("minutes").alias("minutes_sum"),
+        F.count("minutes").alias("minutes_n"),
+    )
+
+
+def headline_from_counts(counts: DataFrame, s: DataFrame, b: DataFrame, w: DataFrame) -> DataFrame:
+    """Headline figures from :func:`trip_key_counts` and the dimensions."""
+    stations = counts.where((F.col("kind") == "station") & F.col("id").isNotNull()).select(
+        F.col("id").alias("station_id"), F.col("n").alias("__moves")
+    )
+    top = (
+        stations.join(s.select("station_id", "station_name", "sector"), "station_id")
+        .groupBy("station_id", "station_name", "sector")
+        .agg(F.sum("__moves").cast("long").alias("total_activity"))
+    )
+    bikes = counts.where((F.col("kind") == "bike") & F.col("id").isNotNull()).select(
+        F.col("id").alias("bike_id"), F.col("n").alias("__trips")
+    )
+    colors = (
+        bikes.join(b.select("bike_id", "bike_color"), "bike_id")
+        .groupBy("bike_color")
+        .agg(F.sum("__trips").cast("long").alias("journey_count"))
+    )
+    hours = counts.where(F.col("kind") == "hour")
+    readings = w.select("weather_date", "weather_hour", "weather_code")
+    paired = hours.join(
+        readings, (hours["day"] == readings["weather_date"]) & (hours["hour"] == readings["weather_hour"]), "left"
+    )
+    rainy = paired.agg(
+        F.sum("n").alias("total_journeys"),
+        F.sum(F.when(F.col("weather_code").isin(*RAINY_CODES), F.col("n"))).alias("rainy_journeys"),
+    ).select(safe_ratio(F.coalesce("rainy_journeys", F.lit(0)) * F.lit(100.0), F.col("total_journeys")).alias("percentage_rainy"))
+    clear = paired.where(F.col("weather_code").isin(*CLEAR_CODES)).agg(
+        (F.sum("minutes_sum") / F.when(F.sum("minutes_n") > 0, F.sum("minutes_n"))).alias("avg_duration_minutes_clear_days")
+    )
+    return headline_metrics(top, colors, rainy, clear)
+
+
 def headline_metrics(top: DataFrame, colors: DataFrame, rainy: DataFrame, clear: DataFrame) -> DataFrame:
     """Dashboard headline in one row: busiest station, most used colour, rainy
     share and clear-weather mean duration.  Each figure is a scalar subquery over
