@@ -32,6 +32,16 @@ def _compose(body: str) -> str:
     return f"WITH {ctes}\n{rest}"
 
 
+def typed_input_sql(name: str) -> str:
+    """The SELECT that types one raw input (trips, stations, bikes or weather)."""
+    return _read(f"typed_{name}.sql").strip()
+
+
+def query_body_sql(name: str) -> str:
+    """A query's own SQL without the typed inputs it reads."""
+    return _read(f"{name}.sql").partition("\n")[2]
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL of every query that has one, by query name."""
     out = {}
