@@ -173,8 +173,15 @@ def station_hourly_balance(j: DataFrame, s: DataFrame) -> DataFrame:
     moves = trip_movements(j, carry=()).where(
         F.col("station_id").isNotNull() & F.col("activity_timestamp").isNotNull()
     )
-    hourly = moves.groupBy("station_id", hour_start("activity_timestamp").alias("hour_start")).agg(
-        F.sum("bike_change").cast("long").alias("net_change")
+    # Net per (station, date, hour) first; the hour's timestamp is built once per group.
+    hourly = (
+        moves.groupBy("station_id", *hour_key("activity_timestamp", "__a"))
+        .agg(F.sum("bike_change").cast("long").alias("net_change"))
+        .select(
+            "station_id",
+            (F.col("__a_date").cast("timestamp_ntz") + F.make_interval(hours=F.col("__a_hour"))).alias("hour_start"),
+            "net_change",
+        )
     )
     known = hourly.join(stations_listed_once(s), "station_id", "inner")
     running = Window.partitionBy("station_id").orderBy("hour_start").rowsBetween(
