@@ -112,3 +112,12 @@ def read_delimited_files(
     reader = reader.option("quote", '"').option("escape", '"') if quoted else reader.option("quote", "\u0000")
     df = reader.csv(path)
     return df.select(*fields, F.col("_metadata.file_path").alias("source_file"))
+
+
+def peek_file_positions(spark: SparkSession, path: str, n: int = 7, sep: str = ",") -> DataFrame:
+    """The first ``n`` ``sep``-separated positions of every line of delivered
+    files (header included, no quote handling), with the source file, to look
+    at a delivery before a format is defined."""
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
+    parts = F.split(F.col("line"), "\\" + sep if sep in ".[]{}()*+?^$|\\" else sep, -1)
+    return lines.select("source_file", *[F.get(parts, i).alias(f"c{i + 1}") for i in range(n)])

@@ -182,3 +182,15 @@ def test_incremental_load_resumes_without_repeats(spark, scratch_dir, tables):
     assert sorted((tuple(r) for r in result.collect()), key=str) == sorted((tuple(r) for r in expected.collect()), key=str)
     manifest = incremental.loaded_files(spark, target)
     assert manifest.count() == len(names) == manifest.select("source_file").distinct().count()
+
+
+def test_peek_file_positions(spark, scratch_dir):
+    # Made-up sheet file: a quoted name with a comma spans two positions.
+    path = os.path.join(scratch_dir, "peek", "stations.csv")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('Station ID,Capacity\n1,"Alder Row, Marylebone",,x\n')
+    rows = [tuple(r)[1:] for r in delimited.peek_file_positions(spark, path, 4).collect()]
+    assert sorted(rows, key=str) == sorted(
+        [("Station ID", "Capacity", None, None), ("1", '"Alder Row', ' Marylebone"', "")], key=str
+    )
