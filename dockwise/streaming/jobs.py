@@ -137,9 +137,14 @@ def _received_keys(spark: SparkSession, root: str, before: int) -> DataFrame:
 
 def _first_copies(rows: DataFrame, spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """Rows of this batch whose (source_file, file_row) was not received before;
-    among copies inside the batch the earliest load is kept."""
-    earliest = Window.partitionBy("source_file", "file_row").orderBy(F.col("loaded_at").asc())
-    first = rows.withColumn("__rn", F.row_number().over(earliest)).where(F.col("__rn") == 1).drop("__rn")
+    among copies inside the batch the earliest load is kept.  The choice is an
+    aggregation (minimum of a struct led by the load time), so even a file row
+    copied many times is combined map-side instead of filling one task."""
+    others = [c for c in rows.columns if c not in ("source_file", "file_row", "loaded_at")]
+    first = rows.groupBy("source_file", "file_row").agg(
+        F.min(F.struct("loaded_at", *others)).alias("__first")
+    )
+    first = first.select("source_file", "file_row", *[F.col(f"__first.{c}").alias(c) for c in ["loaded_at", *others]])
     return first.join(_received_keys(spark, root, batch_id), ["source_file", "file_row"], "left_anti")
 
 
