@@ -47,3 +47,33 @@ class TypedInputs:
     @cached_property
     def weather(self) -> DataFrame:
         return type_weather(self.raw.weather)
+
+
+class PublishedInputs:
+    """The same typed inputs, read from the published star schema instead of
+    re-typing the raw text: the typed Parquet tables prune to the columns a
+    report needs and skip all parsing, which is how reports run day to day once
+    :func:`dockwise.plans.star_schema.build_star_schema` has published them."""
+
+    def __init__(self, spark: SparkSession, layer: str = "processed"):
+        self.spark = spark
+        self.layer = layer
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.layer}.{name}")
+
+    @cached_property
+    def trips(self) -> DataFrame:
+        return self._table("fact_journeys").drop("trip_sk")
+
+    @cached_property
+    def stations(self) -> DataFrame:
+        return self._table("fact_stations")
+
+    @cached_property
+    def bikes(self) -> DataFrame:
+        return self._table("fact_bikes")
+
+    @cached_property
+    def weather(self) -> DataFrame:
+        return self._table("fact_weather").drop("weather_sk")

@@ -75,3 +75,16 @@ def test_published_tables_and_views(spark):
     jobs.clean_journeys(spark, folder("sf0.001"))
     comments = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE TABLE processed.fact_journeys").collect()}
     assert comments["journey_id"] and "NOT unique" in comments["journey_id"]
+
+
+def test_reports_from_published_tables_match_raw(spark):
+    from dockwise.plans.inputs import PublishedInputs
+
+    jobs.build_star_schema(spark, folder("sf0.001")).collect()
+    raw, published = TypedInputs(spark, folder("sf0.001")), PublishedInputs(spark)
+    for make in (
+        lambda t: reports.station_activity(t.trips, t.stations, t.bikes),
+        lambda t: reports.rainy_share(t.trips, t.weather),
+        lambda t: reports.top_stations(t.trips, t.stations),
+    ):
+        assert sorted(map(tuple, make(raw).collect()), key=str) == sorted(map(tuple, make(published).collect()), key=str)
