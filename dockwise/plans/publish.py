@@ -31,11 +31,12 @@ def publish_table(
     # that forgot the table (a new session over the same warehouse) still
     # replaces the data in place instead of refusing the existing folder.
     location = "/".join([spark.conf.get("spark.sql.warehouse.dir").rstrip("/"), f"{layer}.db", name])
+    # Column comments travel in the schema, so they are written with the data.
+    for column, text in (column_comments or {}).items():
+        df = df.withMetadata(column, {"comment": text})
     df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(full)
     if comment:
         spark.sql(f"COMMENT ON TABLE {full} IS {_quote(comment)}")
-    for column, text in (column_comments or {}).items():
-        spark.sql(f"ALTER TABLE {full} ALTER COLUMN {column} COMMENT {_quote(text)}")
     return spark.table(full)
 
 
