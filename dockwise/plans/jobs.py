@@ -169,7 +169,10 @@ def report_page(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
 def headline_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Busiest station, most used colour, rainy share and clear-weather minutes in one row."""
     t = TypedInputs(spark, folder)
-    return reports.headline_from_counts(reports.trip_key_counts(t.trips), t.stations, t.bikes, t.weather)
+    # The per-key counts are small (stations + bikes + hours), so they are
+    # materialised once and every figure is read from them: one scan of trips.
+    counts = reports.trip_key_counts(t.trips).checkpoint()
+    return reports.headline_from_counts(counts, t.stations, t.bikes, t.weather)
 
 
 # ---------------------------------------------------------------- analytics ----

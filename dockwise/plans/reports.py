@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dockwise.functions.columns import clamp, day_part, format_day, safe_ratio
 from dockwise.operators.movements import hourly_join, station_visits, trip_movements
-from dockwise.schemas import CLEAR_CODES, DEFAULT_SECTOR, RAINY_CODES
+from dockwise.schemas import CLEAR_CODES, DEFAULT_SECTOR, DEPARTURE, RAINY_CODES
 
 
 def journey_summary(j: DataFrame, s: DataFrame, b: DataFrame) -> DataFrame:
@@ -202,11 +202,6 @@ def bike_color_usage(j: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
-def first_trip_day(j: DataFrame):
-    """Earliest start date of all trips, as a scalar subquery column."""
-    return j.select(F.min(F.col("start_timestamp").cast("date"))).scalar()
-
-
 def station_stockouts(j: DataFrame, s: DataFrame, sector: str = DEFAULT_SECTOR) -> DataFrame:
     """Station-hours of one sector, on the first day of data, whose running bike
     balance (starting full) reaches zero or below.
@@ -215,21 +210,32 @@ def station_stockouts(j: DataFrame, s: DataFrame, sector: str = DEFAULT_SECTOR)
     each filtered on its own date.  The clamp to [0, capacity] is applied after
     the running sum and is not carried into the next hour; an unknown capacity
     gives NULL, never a false stock-out.  Hours without movement have no row.
+
+    The trips are read once: movements are netted per (sector station or none,
+    date, hour, direction), a table bounded by stations x days x 24, which is
+    materialised; the first day (earliest start of all trips) and the sector's
+    hourly nets are both read from it.
     """
-    day = first_trip_day(j)
-    stations = s.where(F.col("sector") == F.lit(sector)).select("station_id", "station_name", "capacity")
-    moves = trip_movements(j, carry=()).where(
-        F.col("station_id").isNotNull() & (F.col("activity_timestamp").cast("date") == day)
-    )
-    moves = moves.select(
-        F.col("station_id").alias("__m_station"),
-        F.hour("activity_timestamp").alias("activity_hour"),
-        "bike_change",
+    listings = s.where(F.col("sector") == F.lit(sector)).select("station_id", "station_name", "capacity")
+    ids = listings.select(F.col("station_id").alias("__sector_station")).where(F.col("__sector_station").isNotNull()).distinct()
+    moves = trip_movements(j, carry=()).where(F.col("activity_timestamp").isNotNull())
+    keyed = moves.join(ids, moves["station_id"] == ids["__sector_station"], "left")
+    nets = (
+        keyed.groupBy(
+            "__sector_station",
+            F.col("activity_timestamp").cast("date").alias("__date"),
+            F.hour("activity_timestamp").alias("activity_hour"),
+            "activity_type",
+        )
+        .agg(F.sum("bike_change").cast("long").alias("__net"))
+        .checkpoint()
     )
+    day = nets.where(F.col("activity_type") == DEPARTURE).select(F.min("__date")).scalar()
     hourly = (
-        moves.join(stations, moves["__m_station"] == stations["station_id"], "inner")
-        .groupBy("station_id", "station_name", "capacity", "activity_hour")
-        .agg(F.sum("bike_change").cast("long").alias("hourly_net_change"))
+        nets.where(F.col("__sector_station").isNotNull() & (F.col("__date") == day))
+        .groupBy(F.col("__sector_station").alias("station_id"), "activity_hour")
+        .agg(F.sum("__net").cast("long").alias("hourly_net_change"))
+        .join(listings, "station_id", "inner")
     )
     running = Window.partitionBy("station_id", "station_name", "capacity").orderBy("activity_hour").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -333,11 +339,13 @@ def headline_metrics(top: DataFrame, colors: DataFrame, rainy: DataFrame, clear:
         F.col("sector").asc_nulls_last(),
     ).limit(1)
     first_color = colors.orderBy(F.col("journey_count").desc(), F.col("bike_color").asc_nulls_last()).limit(1)
+    station = first_station.select(F.struct("station_name", "total_activity")).scalar()
+    color = first_color.select(F.struct("bike_color", "journey_count")).scalar()
     return rainy.select(
-        first_station.select("station_name").scalar().alias("top_station_name"),
-        first_station.select("total_activity").scalar().alias("top_station_activity"),
-        first_color.select("bike_color").scalar().alias("top_color"),
-        first_color.select("journey_count").scalar().alias("top_color_journeys"),
+        station.getField("station_name").alias("top_station_name"),
+        station.getField("total_activity").alias("top_station_activity"),
+        color.getField("bike_color").alias("top_color"),
+        color.getField("journey_count").alias("top_color_journeys"),
         F.col("percentage_rainy"),
         clear.select("avg_duration_minutes_clear_days").scalar().alias("avg_duration_minutes_clear_days"),
     )
