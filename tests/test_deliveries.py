@@ -3,8 +3,6 @@ and incremental loads that are interrupted and resumed."""
 
 from __future__ import annotations
 
-import csv
-import io
 import os
 import re
 
