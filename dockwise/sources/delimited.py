@@ -109,9 +109,16 @@ def read_delimited_files(
         .option("ignoreTrailingWhiteSpace", "false")
         .option("enforceSchema", "true")
     )
-    reader = reader.option("quote", '"').option("escape", '"') if quoted else reader.option("quote", "\u0000")
+    if quoted:
+        reader = reader.option("quote", '"').option("escape", '"').option("emptyValue", _QUOTED_EMPTY)
+    else:
+        reader = reader.option("quote", "\u0000")
     df = reader.csv(path)
-    return df.select(*fields, F.col("_metadata.file_path").alias("source_file"))
+    values = [
+        F.when(F.col(f) == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(F.col(f)).alias(f) if quoted else F.col(f)
+        for f in fields
+    ]
+    return df.select(*values, F.col("_metadata.file_path").alias("source_file"))
 
 
 def peek_file_positions(spark: SparkSession, path: str, n: int = 7, sep: str = ",") -> DataFrame:

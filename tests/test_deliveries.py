@@ -192,3 +192,15 @@ def test_peek_file_positions(spark, scratch_dir):
     assert sorted(rows, key=str) == sorted(
         [("Station ID", "Capacity", None, None), ("1", '"Alder Row', ' Marylebone"', "")], key=str
     )
+
+
+@pytest.mark.parametrize("file_name,fields", [(STATION_SHEET_FILE, STATION_FIELDS), (FLEET_SHEET_FILE, BIKE_FIELDS)])
+def test_sheet_file_round_trip(spark, scratch_dir, tables, file_name, fields):
+    """A sheet written out as a comma file reads back like its lines."""
+    lines = sorted((r["line_no"], r["line"]) for r in tables["sheet_lines"].collect() if r["file_name"] == file_name)
+    path = os.path.join(scratch_dir, f"sheet-{len(lines)}-{os.path.basename(file_name)}")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(line for _, line in lines) + "\n")
+    got = delimited.read_delimited_files(spark, path, fields, sep=",", quoted=True).drop("source_file")
+    expected = delimited.parse_quoted_lines(tables["sheet_lines"], file_name, fields).drop("line_no")
+    assert sorted((tuple(r) for r in got.collect()), key=str) == sorted((tuple(r) for r in expected.collect()), key=str)
