@@ -131,8 +131,10 @@ _KEYS = T.StructType([T.StructField("source_file", T.StringType()), T.StructFiel
 _HIGH = T.StructType([T.StructField("max_start", T.TimestampNTZType())])
 
 
-def _received_keys(spark: SparkSession, root: str, before: int) -> DataFrame:
-    return read_batches(spark, f"{root}/keys", _KEYS, before).drop("batch")
+def _received_keys(spark: SparkSession, root: str, before: int, files: list[str]) -> DataFrame:
+    """Keys received before batch ``before`` from the given export files only
+    (the key log is laid out by file, so other files' folders stay closed)."""
+    return read_batches(spark, f"{root}/keys", _KEYS, before).where(F.col("source_file").isin(files)).drop("batch")
 
 
 def _first_copies(rows: DataFrame, spark: SparkSession, root: str, batch_id: int) -> DataFrame:
@@ -145,7 +147,9 @@ def _first_copies(rows: DataFrame, spark: SparkSession, root: str, batch_id: int
         F.min(F.struct("loaded_at", *others)).alias("__first")
     )
     first = first.select("source_file", "file_row", *[F.col(f"__first.{c}").alias(c) for c in ["loaded_at", *others]])
-    return first.join(_received_keys(spark, root, batch_id), ["source_file", "file_row"], "left_anti")
+    # The export files one batch touches: bounded by the files delivered, not by rows.
+    files = [r["source_file"] for r in rows.select("source_file").distinct().collect()]
+    return first.join(_received_keys(spark, root, batch_id, files), ["source_file", "file_row"], "left_anti")
 
 
 def _hourly_batch(batch: DataFrame, batch_id: int, root: str, delay_hours: int) -> None:
@@ -178,7 +182,9 @@ def _hourly_batch(batch: DataFrame, batch_id: int, root: str, delay_hours: int)
     high = rows.agg(F.max("start_timestamp").alias("max_start"))
     if high_before:
         high = high.select(F.greatest("max_start", F.lit(high_before).cast("timestamp_ntz")).alias("max_start"))
-    write_batch(fresh.select("source_file", "file_row"), f"{root}/keys", batch_id)
+    # Keys are laid out by source file: the next batch only opens the folders
+    # of the files it touches when it looks for repeats.
+    write_batch(fresh.select("source_file", "file_row"), f"{root}/keys", batch_id, ["source_file"])
     write_batch(counts, f"{root}/counts", batch_id)
     write_batch(high, f"{root}/high", batch_id)
     # Windows that became final in this batch (their end is at or before the new watermark).
@@ -259,18 +265,24 @@ def daily_stockouts(nets: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _current_nets(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """Latest net change per (station, day, hour) from the update log."""
+def _current_nets(spark: SparkSession, root: str, before: int | None = None, days: list | None = None) -> DataFrame:
+    """Latest net change per (station, day, hour) from the update log,
+    optionally only for ``days`` (which prunes the log's day folders)."""
     log = read_batches(spark, f"{root}/nets", _NETS, before)
+    if days is not None:
+        log = log.where(F.col("day").isin(days))
     latest = log.groupBy("station_id", "day", "hour").agg(F.max(F.struct("batch", "net")).alias("__n"))
     return latest.select("station_id", "day", "hour", F.col("__n.net").cast("long").alias("net"))
 
 
 def _stockout_batch(updates: DataFrame, batch_id: int, root: str, stations: DataFrame) -> None:
     spark = updates.sparkSession
-    write_batch(updates, f"{root}/nets", batch_id)
-    days = updates.select("station_id", "day").distinct()
-    nets = _current_nets(spark, root).join(days, ["station_id", "day"], "left_semi")
+    # Laid out by day: re-evaluating a batch's days only opens those days' folders.
+    write_batch(updates, f"{root}/nets", batch_id, ["day"])
+    touched = updates.select("station_id", "day").distinct()
+    # The calendar days one batch touches (bounded by the calendar, not by trips).
+    days = [r["day"] for r in touched.select("day").distinct().collect()]
+    nets = _current_nets(spark, root, days=days).join(touched, ["station_id", "day"], "left_semi")
     alerts = daily_stockouts(nets, stations)
     raised = read_batches(spark, f"{root}/alerts", _ALERTS, batch_id).select("station_id", "day")
     # An alert once raised is not raised again.

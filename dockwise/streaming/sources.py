@@ -31,15 +31,23 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's output; a re-run of the batch replaces it."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+    """Write one micro-batch's output; a re-run of the batch replaces it.
+
+    ``partition_by`` lays the batch out in sub-folders by those columns, so a
+    later read that filters or joins on them only opens the matching folders.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(batch_path(root, batch_id))
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """All per-batch outputs under ``root`` (optionally only batches before ``before``),
     with their batch id in column ``batch``."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
+    # Partition folders (batch=, and any partition_by columns) are matched by name.
     try:
         df = spark.read.schema(full).parquet(root)
     except AnalysisException:
