@@ -133,7 +133,7 @@ _HIGH = T.StructType([T.StructField("max_start", T.TimestampNTZType())])
 
 def _received_keys(spark: SparkSession, root: str, before: int, files: list[str]) -> DataFrame:
     """Keys received before batch ``before`` from the given export files only
-    (the key log is laid out by file, so other files' folders stay closed)."""
+    (a filter pushed into the Parquet scan of the key log)."""
     return read_batches(spark, f"{root}/keys", _KEYS, before).where(F.col("source_file").isin(files)).drop("batch")
 
 
@@ -182,9 +182,10 @@ def _hourly_batch(batch: DataFrame, batch_id: int, root: str, delay_hours: int)
     high = rows.agg(F.max("start_timestamp").alias("max_start"))
     if high_before:
         high = high.select(F.greatest("max_start", F.lit(high_before).cast("timestamp_ntz")).alias("max_start"))
-    # Keys are laid out by source file: the next batch only opens the folders
-    # of the files it touches when it looks for repeats.
-    write_batch(fresh.select("source_file", "file_row"), f"{root}/keys", batch_id, ["source_file"])
+    # Keys are written sorted by source file, so the next batch's lookup of the
+    # files it touches skips the other files' row groups.
+    keys = fresh.select("source_file", "file_row").repartitionByRange("source_file").sortWithinPartitions("source_file")
+    write_batch(keys, f"{root}/keys", batch_id)
     write_batch(counts, f"{root}/counts", batch_id)
     write_batch(high, f"{root}/high", batch_id)
     # Windows that became final in this batch (their end is at or before the new watermark).
@@ -267,7 +268,7 @@ def daily_stockouts(nets: DataFrame, stations: DataFrame) -> DataFrame:
 
 def _current_nets(spark: SparkSession, root: str, before: int | None = None, days: list | None = None) -> DataFrame:
     """Latest net change per (station, day, hour) from the update log,
-    optionally only for ``days`` (which prunes the log's day folders)."""
+    optionally only for ``days`` (a filter pushed into the Parquet scan)."""
     log = read_batches(spark, f"{root}/nets", _NETS, before)
     if days is not None:
         log = log.where(F.col("day").isin(days))
@@ -277,8 +278,9 @@ def _current_nets(spark: SparkSession, root: str, before: int | None = None, day
 
 def _stockout_batch(updates: DataFrame, batch_id: int, root: str, stations: DataFrame) -> None:
     spark = updates.sparkSession
-    # Laid out by day: re-evaluating a batch's days only opens those days' folders.
-    write_batch(updates, f"{root}/nets", batch_id, ["day"])
+    # Sorted by day, so the Parquet statistics let a read of a few days skip
+    # the rest of each batch's file.
+    write_batch(updates.repartitionByRange("day").sortWithinPartitions("day"), f"{root}/nets", batch_id)
     touched = updates.select("station_id", "day").distinct()
     # The calendar days one batch touches (bounded by the calendar, not by trips).
     days = [r["day"] for r in touched.select("day").distinct().collect()]

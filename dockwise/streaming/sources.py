@@ -37,10 +37,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     ``partition_by`` lays the batch out in sub-folders by those columns, so a
     later read that filters or joins on them only opens the matching folders.
     """
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(batch_path(root, batch_id))
+        # One file per folder: the batch's rows of a folder go to one task.
+        df.repartition(*partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(batch_path(root, batch_id))
+    else:
+        df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
