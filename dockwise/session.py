@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings for the batch jobs: adaptive execution re-plans joins and partition
@@ -36,6 +34,4 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    return os.path.join(root, *parts) if not root.startswith(("file:", "hdfs:", "s3", "abfs", "gs:")) else "/".join(
-        [root.rstrip("/"), *parts]
-    )
+    return "/".join([root.rstrip("/"), *parts])
