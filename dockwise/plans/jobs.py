@@ -31,6 +31,7 @@ from dockwise.schemas import (
 )
 from dockwise.session import shared_dir
 from dockwise.sources import delimited, incremental, profile
+from dockwise.streaming.jobs import daily_stockouts as first_stockout_hours
 
 PROCESSED = "processed"
 
@@ -575,3 +576,18 @@ def rebalancing_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Nightly van moves restoring every station to half full, within sectors."""
     t = TypedInputs(spark, folder)
     return models.rebalancing_plan(t.trips, t.stations)
+
+
+def daily_stockouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and day, the first hour at which the bike balance, reset to
+    capacity at each midnight, is zero or below: the batch form of the
+    stock-out alerts, over every day of data (repeated file rows counted once)."""
+    t = TypedInputs(spark, folder)
+    trips = t.trips_with_lineage.dropDuplicates(["source_file", "file_row"])
+    moves = _trip_movements(trips, carry=()).where(
+        F.col("station_id").isNotNull() & F.col("activity_timestamp").isNotNull()
+    )
+    nets = moves.groupBy(
+        "station_id", F.col("activity_timestamp").cast("date").alias("day"), F.hour("activity_timestamp").alias("hour")
+    ).agg(F.sum("bike_change").cast("long").alias("net"))
+    return first_stockout_hours(nets, t.stations)
