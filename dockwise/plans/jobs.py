@@ -583,7 +583,13 @@ def daily_stockouts(spark: SparkSession, folder: str) -> DataFrame:
     capacity at each midnight, is zero or below: the batch form of the
     stock-out alerts, over every day of data (repeated file rows counted once)."""
     t = TypedInputs(spark, folder)
-    trips = t.trips_with_lineage.dropDuplicates(["source_file", "file_row"])
+    typed = t.trips_with_lineage
+    others = [c for c in typed.columns if c not in ("source_file", "file_row", "loaded_at")]
+    # The earliest load of each file row counts; an aggregation, so even a row
+    # copied many times is combined map-side.
+    trips = typed.groupBy("source_file", "file_row").agg(F.min(F.struct("loaded_at", *others)).alias("__first")).select(
+        *[F.col(f"__first.{c}").alias(c) for c in others]
+    )
     moves = _trip_movements(trips, carry=()).where(
         F.col("station_id").isNotNull() & F.col("activity_timestamp").isNotNull()
     )

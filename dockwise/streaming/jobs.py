@@ -60,23 +60,46 @@ def ingest_journey_files(spark: SparkSession, inbox: str, names_relative_to: str
 # -------------------------------------------------------- station activity ----
 
 
+_ACTIVITY = T.StructType(
+    [
+        T.StructField("station_id", T.LongType()),
+        T.StructField("station_name", T.StringType()),
+        T.StructField("sector", T.StringType()),
+        T.StructField("zona_horaria", T.StringType()),
+        T.StructField("bike_color", T.StringType()),
+        T.StructField("activity_type", T.StringType()),
+        T.StructField("numero_bicicletas", T.LongType()),
+    ]
+)
+
+
+def _activity_batch(batch: DataFrame, batch_id: int, root: str, stations: DataFrame, bikes: DataFrame) -> None:
+    spark = batch.sparkSession
+    fresh = _received_once(type_journeys(batch, keep=LINEAGE), spark, root, batch_id)
+    delta = station_activity(fresh, stations, bikes)
+    previous = latest_batch(spark, f"{root}/counts", _ACTIVITY, batch_id)
+    keys = [f.name for f in _ACTIVITY.fields if f.name != "numero_bicicletas"]
+    counts = previous.unionByName(delta).groupBy(*keys).agg(F.sum("numero_bicicletas").cast("long").alias("numero_bicicletas"))
+    write_batch(counts, f"{root}/counts", batch_id)
+
+
 def station_activity_stream(
-    spark: SparkSession, inbox: str, stations: DataFrame, bikes: DataFrame, output: str, checkpoint: str
+    spark: SparkSession, inbox: str, stations: DataFrame, bikes: DataFrame, state: str, checkpoint: str
 ) -> DataFrame:
     """Station activity kept up to date as trip rows stream in.
 
-    A row whose (source_file, file_row) was already received is dropped by the
-    stream's deduplication state; nothing is dropped for lateness.  The counts
-    are a streaming aggregation whose complete result (bounded by stations x
-    day parts x colours x directions) is written once per batch.
+    A row whose (source_file, file_row) was already received is ignored; the
+    earliest load of a file row is the one counted, also when several loads
+    land in one micro-batch.  Nothing is dropped for lateness.  Each batch adds
+    its counts (bounded by stations x day parts x colours x directions) to the
+    previous ones and writes the result to ``state/counts``.
     """
-    rows = journey_row_stream(spark, inbox).dropDuplicates(["source_file", "file_row"])
-    counts = station_activity(type_journeys(rows), stations, bikes)
+    rows = journey_row_stream(spark, inbox)
     run_available(
-        counts.writeStream.outputMode("complete").foreachBatch(lambda df, batch_id: write_batch(df, output, batch_id)),
+        rows.writeStream.foreachBatch(lambda df, batch_id: _activity_batch(df, batch_id, state, stations, bikes)),
         checkpoint,
     )
-    return latest_batch(spark, output, counts.schema)
+    return latest_batch(spark, f"{state}/counts", _ACTIVITY)
 
 
 # ------------------------------------------------------- bike last station ----
@@ -137,6 +160,15 @@ def _received_keys(spark: SparkSession, root: str, before: int, files: list[str]
     return read_batches(spark, f"{root}/keys", _KEYS, before).where(F.col("source_file").isin(files)).drop("batch")
 
 
+def _received_once(rows: DataFrame, spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """:func:`_first_copies` of a batch, with the batch's new keys recorded
+    under ``root/keys`` for the batches after it."""
+    fresh = _first_copies(rows, spark, root, batch_id)
+    keys = fresh.select("source_file", "file_row").repartitionByRange("source_file").sortWithinPartitions("source_file")
+    write_batch(keys, f"{root}/keys", batch_id)
+    return fresh
+
+
 def _first_copies(rows: DataFrame, spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """Rows of this batch whose (source_file, file_row) was not received before;
     among copies inside the batch the earliest load is kept.  The choice is an
@@ -164,7 +196,7 @@ def _hourly_batch(batch: DataFrame, batch_id: int, root: str, delay_hours: int)
     loads = per_load.select(
         "loaded_at", "__load_max", (seen_before - F.make_interval(hours=F.lit(delay_hours))).alias("__watermark")
     )
-    fresh = _first_copies(rows, spark, root, batch_id).join(F.broadcast(loads), "loaded_at", "left")
+    fresh = _received_once(rows, spark, root, batch_id).join(F.broadcast(loads), "loaded_at", "left")
     kept = fresh.where(
         F.col("start_timestamp").isNotNull()
         & F.col("start_station_id").isNotNull()
@@ -182,10 +214,6 @@ def _hourly_batch(batch: DataFrame, batch_id: int, root: str, delay_hours: int)
     high = rows.agg(F.max("start_timestamp").alias("max_start"))
     if high_before:
         high = high.select(F.greatest("max_start", F.lit(high_before).cast("timestamp_ntz")).alias("max_start"))
-    # Keys are written sorted by source file, so the next batch's lookup of the
-    # files it touches skips the other files' row groups.
-    keys = fresh.select("source_file", "file_row").repartitionByRange("source_file").sortWithinPartitions("source_file")
-    write_batch(keys, f"{root}/keys", batch_id)
     write_batch(counts, f"{root}/counts", batch_id)
     write_batch(high, f"{root}/high", batch_id)
     # Windows that became final in this batch (their end is at or before the new watermark).
@@ -267,21 +295,27 @@ def daily_stockouts(nets: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _current_nets(spark: SparkSession, root: str, before: int | None = None, days: list | None = None) -> DataFrame:
-    """Latest net change per (station, day, hour) from the update log,
-    optionally only for ``days`` (a filter pushed into the Parquet scan)."""
+    """Net change per (station, day, hour): the sum of the per-batch changes in
+    the log, optionally only for ``days`` (a filter pushed into the Parquet scan)."""
     log = read_batches(spark, f"{root}/nets", _NETS, before)
     if days is not None:
         log = log.where(F.col("day").isin(days))
-    latest = log.groupBy("station_id", "day", "hour").agg(F.max(F.struct("batch", "net")).alias("__n"))
-    return latest.select("station_id", "day", "hour", F.col("__n.net").cast("long").alias("net"))
+    return log.groupBy("station_id", "day", "hour").agg(F.sum("net").cast("long").alias("net"))
 
 
-def _stockout_batch(updates: DataFrame, batch_id: int, root: str, stations: DataFrame) -> None:
-    spark = updates.sparkSession
+def _stockout_batch(batch: DataFrame, batch_id: int, root: str, stations: DataFrame) -> None:
+    spark = batch.sparkSession
+    fresh = _received_once(type_journeys(batch, keep=LINEAGE), spark, root, batch_id)
+    moves = trip_movements(fresh, carry=()).where(F.col("station_id").isNotNull() & F.col("activity_timestamp").isNotNull())
+    changes = moves.groupBy(
+        "station_id",
+        F.col("activity_timestamp").cast("date").alias("day"),
+        F.hour("activity_timestamp").alias("hour"),
+    ).agg(F.sum("bike_change").cast("long").alias("net"))
     # Sorted by day, so the Parquet statistics let a read of a few days skip
     # the rest of each batch's file.
-    write_batch(updates.repartitionByRange("day").sortWithinPartitions("day"), f"{root}/nets", batch_id)
-    touched = updates.select("station_id", "day").distinct()
+    write_batch(changes.repartitionByRange("day").sortWithinPartitions("day"), f"{root}/nets", batch_id)
+    touched = spark.read.schema(_NETS).parquet(f"{root}/nets/batch={batch_id}").select("station_id", "day").distinct()
     # The calendar days one batch touches (bounded by the calendar, not by trips).
     days = [r["day"] for r in touched.select("day").distinct().collect()]
     nets = _current_nets(spark, root, days=days).join(touched, ["station_id", "day"], "left_semi")
@@ -294,24 +328,15 @@ def _stockout_batch(updates: DataFrame, batch_id: int, root: str, stations: Data
 def stockout_alerts_stream(spark: SparkSession, inbox: str, stations: DataFrame, state: str, checkpoint: str) -> DataFrame:
     """Stock-out alerts per station and day from the trip stream.
 
-    Repeated (source_file, file_row) rows are dropped by the stream's
-    deduplication state; nothing is dropped as late.  A streaming aggregation
-    keeps the net change per (station, day, hour) and emits the changed cells;
-    each batch logs them and re-evaluates only the station-days they touch,
-    raising alerts not raised before.  The returned table is the alert state
-    over all data received: one row per station-day that reaches zero.
+    A repeated (source_file, file_row) is ignored (the earliest load counts);
+    nothing is dropped as late.  Each batch logs its net changes per (station,
+    day, hour), re-evaluates only the station-days it touches and raises the
+    alerts not raised before.  The returned table is the alert state over all
+    data received: one row per station-day that reaches zero.
     """
-    rows = journey_row_stream(spark, inbox).dropDuplicates(["source_file", "file_row"])
-    moves = trip_movements(type_journeys(rows), carry=()).where(
-        F.col("station_id").isNotNull() & F.col("activity_timestamp").isNotNull()
-    )
-    nets = moves.groupBy(
-        "station_id",
-        F.col("activity_timestamp").cast("date").alias("day"),
-        F.hour("activity_timestamp").alias("hour"),
-    ).agg(F.sum("bike_change").cast("long").alias("net"))
+    rows = journey_row_stream(spark, inbox)
     run_available(
-        nets.writeStream.outputMode("update").foreachBatch(lambda df, batch_id: _stockout_batch(df, batch_id, state, stations)),
+        rows.writeStream.foreachBatch(lambda df, batch_id: _stockout_batch(df, batch_id, state, stations)),
         checkpoint,
     )
     return daily_stockouts(_current_nets(spark, state), stations)
