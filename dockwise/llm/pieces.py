@@ -59,7 +59,9 @@ class PieceLattice:
                 self.bytes_of.append(b"")
         if len(self.id_of_byte) < 256:
             raise ValueError("the model cannot spell unknown characters in bytes")
-        self.longest = max(map(len, self.pieces))
+        # Pieces by their text; the beginnings of pieces that are none themselves map to an empty tuple.
+        self.known = {text[:end]: () for text in self.pieces for end in range(1, len(text))}
+        self.known |= {text: ((number,), score) for text, (number, score) in self.pieces.items()}
         self.joined = {text[k : k + 2] for text in self.pieces for k in range(len(text) - 1)}
         self.unknown = min(score for _, score in self.pieces.values()) - _UNKNOWN_PENALTY
 
@@ -70,20 +72,26 @@ class PieceLattice:
 
     def segment(self, word: str, n_best: int) -> list[tuple[float, bytes]]:
         """Up to ``n_best`` segmentations of ``word`` as (score, piece ids in 32 bits each), best first."""
-        size, find = len(word), self.pieces.get
+        size, find = len(word), self.known.get
         best = [0.0]
         # For each place the pieces that end there: (best total up to here through the piece, its start, ids, score).
-        into: list[list[tuple[float, int, tuple[int, ...], float]]] = [[]]
-        for end in range(1, size + 1):
-            edges = []
-            for start in range(max(0, end - self.longest), end):
-                if piece := find(word[start:end]):
-                    edges.append((best[start] + piece[1], start, piece[:1], piece[1]))
-            if not find(word[end - 1]):
-                spelled = tuple(self.id_of_byte[b] for b in word[end - 1].encode("utf-8", "replace"))
-                edges.append((best[end - 1] + self.unknown, end - 1, spelled, self.unknown))
-            into.append(edges)
-            best.append(max(edges, key=itemgetter(0))[0])
+        into: list[list[tuple[float, int, tuple[int, ...], float]]] = [[] for _ in range(size + 1)]
+        for start in range(size):
+            so_far = best[start]
+            for end in range(start + 1, size + 1):
+                piece = find(word[start:end])
+                if piece is None:
+                    break  # no piece goes on like this
+                if piece:
+                    into[end].append((so_far + piece[1], start, piece[0], piece[1]))
+            if not find(word[start]):
+                spelled = tuple(self.id_of_byte[b] for b in word[start].encode("utf-8", "replace"))
+                into[start + 1].append((so_far + self.unknown, start, spelled, self.unknown))
+            edges = into[start + 1]
+            if len(edges) > 1:
+                edges.sort(reverse=True)
+                del edges[n_best:]  # a worse last piece has n_best better ways beside it
+            best.append(edges[0][0])
         found, count = [], 0
         visits = [0] * (size + 1)
         # (minus the best total through this place, tie-breaker, place, score from here to the end, pieces from here on)
