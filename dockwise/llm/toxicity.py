@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwise.llm.hashed_text import BUCKETS, SparseRows, bucketed, descend, sigmoid, word_buckets
+from dockwise.llm.hashed_text import SparseRows, bucketed, descend, sigmoid, word_buckets
 from dockwise.llm.text import whole_text
 
 GRADES = 4  # 0 clean, then by the number of different abusive words: one, two, more
 TRAINING_DOCS = 12_000
 _MIN_DOCS = 3
+_MIN_DEVIATIONS = 3.5
 _ABUSIVE_ODDS = 8.0
 
 
@@ -42,6 +43,13 @@ def severity_grades(rows: SparseRows, toxic: np.ndarray) -> np.ndarray:
     return np.where(toxic > 0, np.clip(rows.dot(abusive.astype(float)), 1, GRADES - 1), 0).astype(int)
 
 
+def telling_words(rows: SparseRows, toxic: np.ndarray) -> np.ndarray:
+    """Mask of the columns that toxic and clean documents use differently, beyond what chance explains."""
+    used, share = rows.gather(np.ones(rows.count)), toxic.mean() if rows.count else 0.0
+    spread = np.sqrt(np.maximum(used * share * (1 - share), 1e-12))
+    return (used >= _MIN_DOCS) & (np.abs(rows.gather(toxic) - used * share) >= _MIN_DEVIATIONS * spread)
+
+
 def fit_severity(rows: SparseRows, grades: np.ndarray, steps: int = 250, penalty: float = 1e-4) -> SeverityModel:
     """Maximum-likelihood fit.  Thresholds stay ordered: each is the one before plus a positive gap."""
     cuts = GRADES - 1
@@ -72,7 +80,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAI
     """A model from at most ``training_docs`` labelled documents, drawn by a hash of their id.
 
     ``labels`` has doc_id and toxic (0 or 1; null is left out).  Words that
-    fewer than three of these documents use carry no weight.
+    toxic and clean documents use alike carry no weight.
     """
     drawn = (
         labels.where("toxic is not null and doc_id is not null")
@@ -84,8 +92,9 @@ def train_severity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAI
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = bucketed(labelled, ["toxic"], word_buckets).toArrow()
     rows = SparseRows([np.asarray(x.values) for x in sample.column("buckets")])
-    rows.keep(np.bincount(rows.column, minlength=BUCKETS) >= _MIN_DOCS)
-    return fit_severity(rows, severity_grades(rows, sample.column("toxic").to_numpy()))
+    toxic = sample.column("toxic").to_numpy()
+    rows.keep(telling_words(rows, toxic))
+    return fit_severity(rows, severity_grades(rows, toxic))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:

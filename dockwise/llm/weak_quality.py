@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.llm.hashed_text import SparseRows, descend, sigmoid
-from dockwise.llm.text import count_words, whole_text
+from dockwise.llm.text import whole_text, words
 
 TRAINING_DOCS = 12_000
 SHAPES = 1 << 14
@@ -30,20 +30,23 @@ _SHAPE_OF = bytes(
 
 def votes(text: Column) -> dict[str, Column]:
     """Each rule's vote on a text: 1 good, 0 bad, -1 none."""
-    size = count_words(text)
+    found = words(text)
+    size = F.size(found)
     rule = lambda bad, good: F.when(bad, 0).when(good, 1).otherwise(-1)
-    per_word = lambda pattern: F.regexp_count(text, F.lit(pattern)) / F.greatest(size, F.lit(1))
-    symbols = per_word(r"[#*$%&|<>{}\\^~]")
-    sentences = per_word(r"[.!?]")
+    share = lambda pattern: F.regexp_count(text, F.lit(pattern)) / F.greatest(size, F.lit(1))
+    symbols, ends = share(r"[#*$%&|<>{}\\^~]"), share(r"[.!?]")
+    separators = share(r"[#*$%&|<>]{2}|\s[|»•]\s")
     letters = F.length(text) / F.greatest(size, F.lit(1))
     lines = F.split(text, "\n", -1)
-    repeated = F.size(F.array_distinct(lines)) / F.size(lines)
+    new_lines = F.size(F.array_distinct(lines)) / F.size(lines)
+    new_words = F.size(F.array_distinct(found)) / F.greatest(size, F.lit(1))
     return {
-        "length": rule(size < 30, size >= 80),
         "symbols": rule(symbols > 0.2, symbols < 0.02),
-        "sentences": rule(sentences < 0.01, sentences.between(0.02, 0.3)),
-        "word_length": rule((letters < 3.5) | (letters > 13), letters.between(4.5, 10)),
-        "repeated_lines": rule((F.size(lines) >= 4) & (repeated < 0.7), (F.size(lines) >= 4) & (repeated > 0.95)),
+        "separators": rule(separators > 0.1, separators < 0.01),
+        "sentences": rule((size >= 30) & ((ends < 0.01) | (ends > 0.35)), ends.between(0.02, 0.3)),
+        "word_length": rule((size >= 30) & ((letters < 3.5) | (letters > 13)), letters.between(4.5, 10)),
+        "new_lines": rule((F.size(lines) >= 4) & (new_lines < 0.7), (F.size(lines) >= 4) & (new_lines > 0.95)),
+        "new_words": rule((size >= 30) & (new_words < 0.3), (size >= 30) & (new_words > 0.5)),
     }
 
 
@@ -52,9 +55,10 @@ def rule_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
 
     ``patterns`` has a row for each pattern and a column for each rule.
     Returns P(vote good | good), P(vote good | bad) of each rule and the share
-    of good documents.  It starts from rules that are right nine times in ten.
+    of good documents.  It starts from what rules of thumb are like: good texts
+    hardly ever break one, bad texts pass most.
     """
-    good, bad, share = np.full(patterns.shape[1], 0.9), np.full(patterns.shape[1], 0.1), 0.8
+    good, bad, share = np.full(patterns.shape[1], 0.99), np.full(patterns.shape[1], 0.7), 0.8
     voted, yes = patterns >= 0, patterns == 1
     for _ in range(rounds):
         odds = posterior(patterns, good, bad, share)
@@ -80,9 +84,9 @@ def shape_shares(text: bytes, known: dict[bytes, int]) -> tuple[np.ndarray, np.n
         known[shape] = crc32(shape) % (SHAPES - 8)
     buckets = np.fromiter(map(known.__getitem__, found), np.int64, len(found))
     shares = np.sqrt(np.fromiter(found.values(), float, len(found)) / max(1, found.total()))
-    # The last eight columns tell texts of very different length apart.
-    length = SHAPES - 8 + min(7, found.total().bit_length() // 2)
-    return np.append(buckets, length), np.append(shares, 1.0)
+    # The last eight columns tell texts that keep using new words from those that repeat a few.
+    new_words = SHAPES - 8 + min(7, 8 * len(set(text.split())) // max(1, found.total()))
+    return np.append(buckets, new_words), np.append(shares, 1.0)
 
 
 def score_quality(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFrame:
