@@ -67,8 +67,9 @@ class PieceLattice:
 
     def cut(self, word: str) -> list[str]:
         """``word`` cut between characters that no piece holds side by side, such as before a comma."""
-        places = [0, *(k for k in range(1, len(word)) if word[k - 1 : k + 1] not in self.joined), len(word)]
-        return [word[a:b] for a, b in zip(places, places[1:])]
+        joined = self.joined
+        places = [k for k in range(1, len(word)) if word[k - 1 : k + 1] not in joined]
+        return [word[a:b] for a, b in zip([0, *places], [*places, len(word)])] if places else [word]
 
     def segment(self, word: str, n_best: int) -> list[tuple[float, bytes]]:
         """Up to ``n_best`` segmentations of ``word`` as (score, piece ids in 32 bits each), best first."""
@@ -142,10 +143,12 @@ class TextSegmenter:
 
     def _word(self, word: str) -> tuple[float, bytes, float, list[tuple[float, bytes]]]:
         """Score and ids of the best segmentation, what the second best loses, and all but the best."""
-        choices = [(0.0, b"")]
-        for part in self.lattice.cut(word):
-            longer = [(score + more, ids + tail) for score, ids in choices for more, tail in self.parts[part]]
-            choices = heapq.nlargest(self.n_best, longer, key=itemgetter(0)) if len(longer) > 1 else longer
+        first, *rest = self.lattice.cut(word)
+        choices = self.parts[first]
+        for part in rest:
+            choices = [(score + more, ids + tail) for score, ids in choices for more, tail in self.parts[part]]
+            choices.sort(key=itemgetter(0), reverse=True)
+            del choices[self.n_best :]
         (score, ids), *others = choices
         return score, ids, score - others[0][0] if others else math.inf, others
 
