@@ -32,9 +32,14 @@ def safe_integer(c: Column | str) -> Column:
     return F.trim(_col(c)).try_cast("decimal(38,0)").try_cast("long")
 
 
+# A cast would also take type suffixes ("905d") and words ("NaN").
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def safe_double(c: Column | str) -> Column:
-    """Double from text, or NULL."""
-    return F.trim(_col(c)).try_cast("double")
+    """Double from a decimal number in text, surrounding spaces ignored, or NULL."""
+    value = F.trim(_col(c))
+    return F.when(value.rlike(_NUMBER), value.try_cast("double"))
 
 
 def safe_boolean(c: Column | str) -> Column:
@@ -77,7 +82,7 @@ def timestamp_from_parts(
     )
 
 
-_ISO_SECONDS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_ISO_SECONDS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 
 
 def parse_iso_timestamp(c: Column | str) -> Column:

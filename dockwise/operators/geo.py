@@ -50,7 +50,11 @@ def nearest_neighbours(positions: DataFrame, cell_deg: float = 0.01, max_levels:
         # A grid of 360-degree cells puts every station within the 3 x 3 block.
         last = size >= 360.0
         here = _cells(pending, size)
-        others = _cells(positions, size).select(
+        # Stations just across the 180th meridian are neighbours too, so each one also stands a turn to either side.
+        turned = positions.withColumn("__turn", F.explode(F.array(F.lit(-360.0), F.lit(0.0), F.lit(360.0)))).withColumn(
+            "longitude", F.col("longitude") + F.col("__turn")
+        )
+        others = _cells(turned, size).select(
             F.col("station_id").alias("__oid"),
             F.col("latitude").alias("__olat"),
             F.col("longitude").alias("__olon"),
@@ -124,11 +128,14 @@ def station_zones(positions: DataFrame, zones: int = 8, seed: int = 7) -> DataFr
     from pyspark.ml.feature import VectorAssembler
 
     k = max(1, zones)
-    features = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="__features").transform(positions)
+    # A degree of longitude is shorter than one of latitude by the cosine of the latitude.
+    shrink = math.cos(math.radians(positions.select(F.avg("latitude")).first()[0] or 0.0))
+    scaled = positions.withColumn("__x", F.col("longitude") * shrink)
+    features = VectorAssembler(inputCols=["latitude", "__x"], outputCol="__features").transform(scaled)
     model = KMeans(k=k, seed=seed, featuresCol="__features", predictionCol="zone").fit(features)
     assigned = model.transform(features)
     centres = model.clusterCenters()
-    centre_rows = [(i, float(c[0]), float(c[1])) for i, c in enumerate(centres)]
+    centre_rows = [(i, float(c[0]), float(c[1]) / shrink) for i, c in enumerate(centres)]
     centre_df = positions.sparkSession.createDataFrame(centre_rows, "zone int, zone_latitude double, zone_longitude double")
     return assigned.join(F.broadcast(centre_df), "zone", "left").select(
         "station_id",

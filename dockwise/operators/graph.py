@@ -70,6 +70,8 @@ def flow_rank(
         )
         if change <= tol * total:
             break
+    else:
+        raise RuntimeError(f"the scores still move after {max_iter} rounds; raise max_iter or tol")
     total = y.select(F.sum("y")).scalar()
     return y.select(F.col("id").alias("station_id"), (F.col("y") / total).alias("score"))
 
@@ -111,5 +113,7 @@ def connected_parts(edges: DataFrame, min_weight: int = 5, max_iter: int = 1000)
         label = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still spread after {max_iter} rounds; raise max_iter")
     sizes = label.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
     return label.join(sizes, "community").select(F.col("id").alias("station_id"), "community", "size")

@@ -38,50 +38,13 @@ def approx_quantiles_per_key(
     return agg.select(key, "n", *[F.col("__q")[i].cast("double").alias(n) for i, n in enumerate(names)])
 
 
-MAX_BROADCAST_CANDIDATES = 1_000_000
-
-
-def _locally_frequent(keys: list[str], share: float):
-    """Per partition: the key combinations holding at least ``share`` of the
-    partition's rows.  A combination that holds ``share`` of all rows must do
-    so in at least one partition, so the union over partitions misses none;
-    each partition contributes at most 1/share combinations."""
-    import pandas as pd
-
-    def run(batches):
-        counts = None
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            c = batch.groupby(keys, sort=False).size()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-        if counts is None or rows == 0:
-            return
-        frequent = counts[counts >= share * rows]
-        yield frequent.reset_index()[keys].astype("int64") if len(frequent) else pd.DataFrame(
-            {k: pd.Series([], dtype="int64") for k in keys}
-        )
-
-    return run
-
-
 def heavy_hitters(df: DataFrame, keys: list[str], share: float = 0.005) -> DataFrame:
-    """Key combinations (of whole-number columns) carrying at least ``share`` of
-    all rows with non-NULL keys, with their exact counts.
+    """Key combinations carrying at least ``share`` of all rows with non-NULL keys, with their exact counts.
 
-    Two passes, neither of which shuffles the rows: first every partition
-    proposes its locally frequent combinations (at most 1/share each), then the
-    rows are counted for the proposed combinations only.  The candidate list is
-    broadcast when its size, checked first, is within bounds, and joined by a
-    shuffle otherwise.
+    One scan: rows are counted per combination before the shuffle, and the
+    total is the sum of those counts.
     """
-    valid = df.select(*keys)
-    for k in keys:
-        valid = valid.where(F.col(k).isNotNull())
-    schema = ", ".join(f"{k} long" for k in keys)
-    candidates = valid.mapInPandas(_locally_frequent(keys, share), schema).distinct().checkpoint()
-    size = candidates.count()
-    side = F.broadcast(candidates) if size <= MAX_BROADCAST_CANDIDATES else candidates
-    counts = valid.join(side, keys, "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("approx_count"))
-    total = valid.select(F.count(F.lit(1))).scalar()
+    valid = df.select(*keys).dropna()
+    counts = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("approx_count")).checkpoint()
+    total = counts.agg(F.sum("approx_count")).first()[0] or 0
     return counts.where(F.col("approx_count") >= total * F.lit(share))

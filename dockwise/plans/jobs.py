@@ -38,7 +38,7 @@ PROCESSED = "processed"
 TRIP_TABLE_COMMENT = "Trip facts typed from the raw journey rows, one row per raw row, keyed by trip_sk."
 TRIP_COLUMN_COMMENTS = {
     "trip_sk": "Surrogate key numbering the rows 1..N, unique per row.",
-    "journey_id": "Rental id from the source; NOT unique per trip.",
+    "journey_id": "Id of the rental as delivered. Different trips can share one, so it is not unique per trip.",
     "journey_duration_seconds": "Stated duration in whole seconds.",
     "journey_duration_minutes": "Stated duration divided by 60.",
     "start_station_id": "Station the trip started at.",
@@ -415,6 +415,15 @@ def station_sheet_changes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def activity_report_pages(spark: SparkSession, folder: str, n: int = 100, sector: str = "Marylebone") -> DataFrame:
+    """The first ``n`` rows of the station activity report and of its sector report, in display order."""
+    t = TypedInputs(spark, folder)
+    activity = reports.station_activity(t.trips, t.stations, t.bikes)
+    pages = [("all", activity), ("sector", reports.sector_activity(activity, sector))]
+    first, second = [reports.activity_page(report, n).select(F.lit(name).alias("report"), "*") for name, report in pages]
+    return first.unionByName(second)
+
+
 def _merge_in_place(current: DataFrame, sheet: DataFrame, key: str, name: str) -> DataFrame:
     """Merge ``sheet`` into table ``processed.name`` in place.
 
@@ -428,21 +437,26 @@ def _merge_in_place(current: DataFrame, sheet: DataFrame, key: str, name: str) -
 def station_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the new station sheet into the station dimension in place: stations
     in the sheet take its rows (active), missing ones keep theirs (inactive).
-    The table is first rebuilt from the loaded stations, then the sheet is
-    merged; merging again changes nothing."""
+    The loaded stations start the table off if there is none yet; later sheets
+    build on what earlier ones left."""
     t = TypedInputs(spark, folder)
-    base = publish_table(t.stations.withColumn("active", F.lit(True)), PROCESSED, "dim_stations", STATION_TABLE_COMMENT)
-    _merge_in_place(base, _new_stations(t), "station_id", "dim_stations")
-    return _merge_in_place(spark.table(f"{PROCESSED}.dim_stations"), _new_stations(t), "station_id", "dim_stations")
+    current = _dimension(spark, t.stations, "dim_stations", STATION_TABLE_COMMENT)
+    return _merge_in_place(current, _new_stations(t), "station_id", "dim_stations")
 
 
 def fleet_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the new fleet sheet into the bike dimension in place (see
     :func:`station_dimension_upsert`)."""
     t = TypedInputs(spark, folder)
-    base = publish_table(t.bikes.withColumn("active", F.lit(True)), PROCESSED, "dim_bikes", BIKE_TABLE_COMMENT)
-    _merge_in_place(base, _new_bikes(t), "bike_id", "dim_bikes")
-    return _merge_in_place(spark.table(f"{PROCESSED}.dim_bikes"), _new_bikes(t), "bike_id", "dim_bikes")
+    current = _dimension(spark, t.bikes, "dim_bikes", BIKE_TABLE_COMMENT)
+    return _merge_in_place(current, _new_bikes(t), "bike_id", "dim_bikes")
+
+
+def _dimension(spark: SparkSession, loaded: DataFrame, name: str, comment: str) -> DataFrame:
+    """The published dimension, first filled from the loaded rows where it does not exist."""
+    if spark.catalog.tableExists(f"{PROCESSED}.{name}"):
+        return spark.table(f"{PROCESSED}.{name}")
+    return publish_table(loaded.withColumn("active", F.lit(True)), PROCESSED, name, comment)
 
 
 # ------------------------------------------------------------------- network ----

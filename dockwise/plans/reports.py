@@ -84,6 +84,18 @@ def report_page(summary: DataFrame, n: int = 100) -> DataFrame:
 ACTIVITY_KEYS = ["station_id", "station_name", "sector", "zona_horaria", "bike_color", "activity_type"]
 
 
+def activity_page(activity: DataFrame, n: int = 100) -> DataFrame:
+    """The first ``n`` (1..10,000) rows of an activity report in display order,
+    led by their ``position`` from 1; NULLs come last."""
+    if not 1 <= n <= 10_000:
+        raise ValueError("page size must be between 1 and 10,000")
+    keys = ["station_name", "zona_horaria", "activity_type", "bike_color", "station_id", "sector", "numero_bicicletas"]
+    order = [F.col(c).asc_nulls_last() for c in keys]
+    # The window numbers one page, at most 10,000 rows.
+    page = activity.orderBy(*order).limit(n)
+    return page.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *activity.columns)
+
+
 def station_activity(j: DataFrame, s: DataFrame, b: DataFrame) -> DataFrame:
     """Movements counted by station, day part, bike colour and direction.
 

@@ -151,7 +151,7 @@ _COUNTS = T.StructType(
     ]
 )
 _KEYS = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("file_row", T.LongType())])
-_HIGH = T.StructType([T.StructField("max_start", T.TimestampNTZType())])
+_HIGH = T.StructType([T.StructField("loaded_at", T.TimestampNTZType()), T.StructField("max_start", T.TimestampNTZType())])
 
 
 def _received_keys(spark: SparkSession, root: str, before: int, files: list[str]) -> DataFrame:
@@ -187,16 +187,16 @@ def _first_copies(rows: DataFrame, spark: SparkSession, root: str, batch_id: int
 def _hourly_batch(batch: DataFrame, batch_id: int, root: str, delay_hours: int) -> None:
     spark = batch.sparkSession
     rows = type_journeys(batch, keep=LINEAGE)
-    high_before = latest_batch(spark, f"{root}/high", _HIGH, batch_id).select(F.max("max_start")).first()[0]
-    # One row per load inside this micro-batch: its latest start and the
-    # watermark it meets (latest start of all earlier loads minus the delay).
-    per_load = rows.groupBy("loaded_at").agg(F.max("start_timestamp").alias("__load_max"))
-    earlier = F.max("__load_max").over(Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1))
-    seen_before = F.greatest(earlier, F.lit(high_before).cast("timestamp_ntz")) if high_before else earlier
-    loads = per_load.select(
-        "loaded_at", "__load_max", (seen_before - F.make_interval(hours=F.lit(delay_hours))).alias("__watermark")
-    )
-    fresh = _received_once(rows, spark, root, batch_id).join(F.broadcast(loads), "loaded_at", "left")
+    # The latest start of every load so far, one row per load: a load can come in several files and micro-batches.
+    known = latest_batch(spark, f"{root}/high", _HIGH, batch_id)
+    new = rows.groupBy(F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at")).agg(F.max("start_timestamp").alias("max_start"))
+    write_batch(known.unionByName(new).groupBy("loaded_at").agg(F.max("max_start").alias("max_start")), f"{root}/high", batch_id)
+    high = spark.read.parquet(f"{root}/high/batch={batch_id}")
+    delay = F.make_interval(hours=F.lit(delay_hours))
+    earlier = F.max("max_start").over(Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1))
+    loads = high.select("loaded_at", (earlier - delay).alias("__watermark"))
+    fresh = _received_once(rows, spark, root, batch_id)
+    fresh = fresh.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz")).join(loads, "loaded_at", "left")
     kept = fresh.where(
         F.col("start_timestamp").isNotNull()
         & F.col("start_station_id").isNotNull()
@@ -211,28 +211,14 @@ def _hourly_batch(batch: DataFrame, batch_id: int, root: str, delay_hours: int)
         .groupBy("station_id", "window_start")
         .agg(F.sum("departures").cast("long").alias("departures"))
     )
-    high = rows.agg(F.max("start_timestamp").alias("max_start"))
-    if high_before:
-        high = high.select(F.greatest("max_start", F.lit(high_before).cast("timestamp_ntz")).alias("max_start"))
     write_batch(counts, f"{root}/counts", batch_id)
-    write_batch(high, f"{root}/high", batch_id)
-    # Windows that became final in this batch (their end is at or before the new watermark).
-    new_mark = spark.read.parquet(f"{root}/high/batch={batch_id}").first()["max_start"]
-    if new_mark is not None:
-        final_now = F.col("window_start") + F.make_interval(hours=F.lit(1)) <= F.lit(new_mark).cast("timestamp_ntz") - F.make_interval(
-            hours=F.lit(delay_hours)
-        )
-        was_final = (
-            F.col("window_start") + F.make_interval(hours=F.lit(1))
-            <= F.lit(high_before).cast("timestamp_ntz") - F.make_interval(hours=F.lit(delay_hours))
-            if high_before
-            else F.lit(False)
-        )
-        write_batch(
-            spark.read.parquet(f"{root}/counts/batch={batch_id}").where(final_now & ~was_final),
-            f"{root}/emitted",
-            batch_id,
-        )
+    # Windows whose end has come to lie at or before the watermark with this batch.
+    now = high.agg((F.max("max_start") - delay).alias("now"))
+    marks = now.join(known.agg((F.max("max_start") - delay).alias("before")))
+    end = F.col("window_start") + F.make_interval(hours=F.lit(1))
+    became_final = (end <= F.col("now")) & (F.col("before").isNull() | (end > F.col("before")))
+    final = spark.read.parquet(f"{root}/counts/batch={batch_id}").join(F.broadcast(marks)).where(became_final)
+    write_batch(final.drop("now", "before"), f"{root}/emitted", batch_id)
 
 
 def hourly_departures_stream(spark: SparkSession, inbox: str, state: str, checkpoint: str, delay_hours: int = 48) -> DataFrame:

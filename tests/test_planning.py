@@ -55,3 +55,23 @@ def test_anomalies_exceed_their_threshold(t):
     rows = models.station_hour_anomalies(t.trips, t.weather).collect()
     for r in rows:
         assert r["z_score"] > 4.0 and r["departures"] - r["expected"] >= 2
+
+
+def test_no_spare_bike_is_left_while_one_is_missing(t):
+    sides = {}
+    for r in models.rebalancing_plan(t.trips, t.stations).where("from_station is null or to_station is null").collect():
+        sides.setdefault(r["plan_date"], set()).add("missing" if r["from_station"] is None else "spare")
+    assert sides and all(len(side) == 1 for side in sides.values())
+
+
+def test_unusual_hours_are_found_without_a_weather_reading(spark):
+    # Made up: one departure at 9 on each of 40 days, 30 on the last; no weather at all.
+    trips = spark.sql(
+        "SELECT 1L AS start_station_id, make_timestamp_ntz(2011, 1, 1, 9, 0, 0) + make_dt_interval(day) AS start_timestamp "
+        "FROM (SELECT explode(sequence(0, 39)) AS day UNION ALL SELECT 39 FROM range(29))"
+    )
+    weather = spark.createDataFrame(
+        [], "weather_timestamp timestamp_ntz, weather_date date, weather_hour int, weather_code int, is_workingday boolean"
+    )
+    rows = models.station_hour_anomalies(trips, weather).collect()
+    assert [(str(r["activity_date"]), r["departures"], r["weather_code"]) for r in rows] == [("2011-02-09", 30, -1)]

@@ -74,7 +74,7 @@ def test_published_tables_and_views(spark):
     assert "trip_sk" in comments
     jobs.clean_journeys(spark, folder("sf0.001"))
     comments = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE TABLE processed.fact_journeys").collect()}
-    assert comments["journey_id"] and "NOT unique" in comments["journey_id"]
+    assert comments["journey_id"] and "not unique" in comments["journey_id"]
 
 
 def test_reports_from_published_tables_match_raw(spark):

@@ -105,3 +105,22 @@ def test_ingest_loads_each_file_once(spark, scratch_dir):
     out = streams.ingest_journey_files(spark, inbox, root, table, cp)
     rows = sorted(tuple(r)[:6] for r in out.collect())
     assert rows == [("inbox/week1.csv", 2, "0", "1", "2", "3"), ("inbox/week2.csv", 2, "1", "2", "3", None)]
+
+
+def test_files_of_one_load_do_not_make_each_other_late(spark, scratch_dir):
+    """One load in two files, the later trips first, in a session away from UTC."""
+    from dockwise.schemas import JOURNEY_FIELDS
+
+    root = os.path.join(scratch_dir, f"load-{time.time_ns()}")
+    for number, day in enumerate(("20", "1")):
+        parts = dict(start_year="11", start_month="6", start_day=day, start_date=day, start_hour="9", start_minute="0", start_station_id="7")
+        fields = ", ".join(f"{parts[f]!r} AS {f}" if f in parts else f"CAST(NULL AS STRING) AS {f}" for f in JOURNEY_FIELDS)
+        row = f"SELECT {fields}, 'file {number}' AS source_file, 1L AS file_row, TIMESTAMP_NTZ '2011-06-21 00:00:00' AS loaded_at"
+        spark.sql(row).coalesce(1).write.mode("append").parquet(os.path.join(root, "inbox"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        counted = streams.hourly_departures_stream(spark, *[os.path.join(root, part) for part in ("inbox", "state", "checkpoint")])
+        assert sorted(str(r["window_start"]) for r in counted.collect()) == ["2011-06-01 09:00:00", "2011-06-20 09:00:00"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
