@@ -120,5 +120,7 @@ def clean_documents(docs: DataFrame) -> DataFrame:
     ``n_chars``, where the documents have it, follows the cleaned text.
     """
     changed = {"text": F.col("cleaned_text"), "n_chars": F.length("cleaned_text").cast("long")}
-    kept = _judged(docs, docs.columns).where("kept")
-    return kept.select([changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    columns = F.struct(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    # A rejected document yields no row.  A filter would be pushed below the
+    # steps that build its condition and repeat all of their work.
+    return _judged(docs, docs.columns).select(F.inline(F.when(F.col("kept"), F.array(columns))))
