@@ -15,6 +15,7 @@ import struct
 from collections.abc import Callable, Iterator
 from operator import itemgetter
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,11 +60,20 @@ class PieceLattice:
                 self.bytes_of.append(b"")
         if len(self.id_of_byte) < 256:
             raise ValueError("the model cannot spell unknown characters in bytes")
-        # Pieces by their text; the beginnings of pieces that are none themselves map to an empty tuple.
-        self.known = {text[:end]: () for text in self.pieces for end in range(1, len(text))}
-        self.known |= {text: ((number,), score) for text, (number, score) in self.pieces.items()}
         self.joined = {text[k : k + 2] for text in self.pieces for k in range(len(text) - 1)}
         self.unknown = min(score for _, score in self.pieces.values()) - _UNKNOWN_PENALTY
+        # Finds every piece inside a word in one pass: (length, score, ids).
+        self.matcher = ahocorasick.Automaton()
+        for text, (number, score) in self.pieces.items():
+            self.matcher.add_word(text, (len(text), score, (number,)))
+        self.alphabet = set().union(*self.pieces)
+        for char in self.alphabet - self.pieces.keys():
+            self.matcher.add_word(char, (1, self.unknown, self.spelled(char)))
+        self.matcher.make_automaton()
+
+    def spelled(self, char: str) -> tuple[int, ...]:
+        """The byte pieces of a character that is no piece itself."""
+        return tuple(self.id_of_byte[b] for b in char.encode("utf-8", "replace"))
 
     def cut(self, word: str) -> list[str]:
         """``word`` cut between characters that no piece holds side by side, such as before a comma."""
@@ -71,32 +81,23 @@ class PieceLattice:
         places = [k for k in range(1, len(word)) if word[k - 1 : k + 1] not in joined]
         return [word[a:b] for a, b in zip([0, *places], [*places, len(word)])] if places else [word]
 
-    def segment(self, word: str, n_best: int) -> list[tuple[float, bytes]]:
-        """Up to ``n_best`` segmentations of ``word`` as (score, piece ids in 32 bits each), best first."""
-        size, find = len(word), self.known.get
-        best = [0.0]
-        # For each place the pieces that end there: (best total up to here through the piece, its start, ids, score).
-        into: list[list[tuple[float, int, tuple[int, ...], float]]] = [[] for _ in range(size + 1)]
-        for start in range(size):
-            so_far = best[start]
-            for end in range(start + 1, size + 1):
-                piece = find(word[start:end])
-                if piece is None:
-                    break  # no piece goes on like this
-                if piece:
-                    into[end].append((so_far + piece[1], start, piece[0], piece[1]))
-            if not find(word[start]):
-                spelled = tuple(self.id_of_byte[b] for b in word[start].encode("utf-8", "replace"))
-                into[start + 1].append((so_far + self.unknown, start, spelled, self.unknown))
-            edges = into[start + 1]
-            if len(edges) > 1:
-                edges.sort(reverse=True)
-                del edges[n_best:]  # a worse last piece has n_best better ways beside it
-            best.append(edges[0][0])
+    def segment(self, part: str, n_best: int) -> tuple[tuple[float, bytes], ...]:
+        """Up to ``n_best`` segmentations of a part that :meth:`cut` gives, as (score, piece ids in 32 bits each), best first."""
+        if part[0] not in self.alphabet:  # then it stands alone
+            ids = self.spelled(part)
+            return ((self.unknown, struct.pack(f"={len(ids)}i", *ids)),)
+        best = [0.0] + [-math.inf] * len(part)  # of every prefix
+        ending: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in best]  # the pieces before each place
+        for last, piece in self.matcher.iter(part):  # in the order of their ends
+            place = last + 1
+            ending[place].append(piece)
+            total = best[place - piece[0]] + piece[1]
+            if total > best[place]:
+                best[place] = total
         found, count = [], 0
-        visits = [0] * (size + 1)
+        visits = [0] * len(best)
         # (minus the best total through this place, tie-breaker, place, score from here to the end, pieces from here on)
-        waiting = [(-best[size], 0, size, 0.0, ())]
+        waiting = [(-best[-1], 0, len(part), 0.0, ())]
         while waiting and len(found) < n_best:
             _, _, place, score, pieces = heapq.heappop(waiting)
             if place == 0:
@@ -109,10 +110,11 @@ class PieceLattice:
             visits[place] += 1
             if visits[place] > n_best:  # better ways from here to the end are known already
                 continue
-            for total, start, ids, gain in into[place]:
+            for length, gain, ids in ending[place]:
                 count += 1
-                heapq.heappush(waiting, (-total - score, count, start, gain + score, (ids, pieces)))
-        return found
+                start, total = place - length, score + gain
+                heapq.heappush(waiting, (-best[start] - total, count, start, total, (ids, pieces)))
+        return tuple(found)
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
         """The text that the pieces spell; the space that encoding puts in front is taken off."""
@@ -122,11 +124,11 @@ class PieceLattice:
 class _Kept(dict):
     """Results of ``find`` by its argument, computed on first use and kept while there is room."""
 
-    def __init__(self, find: Callable[[str], list]):
+    def __init__(self, find: Callable[[str], tuple]):
         super().__init__()
         self.find = find
 
-    def __missing__(self, word: str) -> list:
+    def __missing__(self, word: str) -> tuple:
         found = self.find(word)
         if len(word) <= _LONGEST_CACHED and len(self) < _CACHE_ROOM:  # frequent words come early and stay
             self[word] = found
@@ -141,20 +143,23 @@ class TextSegmenter:
         self.parts = _Kept(lambda part: lattice.segment(part, n_best))
         self.words = _Kept(self._word)
 
-    def _word(self, word: str) -> tuple[float, bytes, float, list[tuple[float, bytes]]]:
+    def _word(self, word: str) -> tuple[float, bytes, float, tuple[tuple[float, bytes], ...]]:
         """Score and ids of the best segmentation, what the second best loses, and all but the best."""
         first, *rest = self.lattice.cut(word)
         choices = self.parts[first]
         for part in rest:
-            choices = [(score + more, ids + tail) for score, ids in choices for more, tail in self.parts[part]]
-            choices.sort(key=itemgetter(0), reverse=True)
-            del choices[self.n_best :]
-        (score, ids), *others = choices
-        return score, ids, score - others[0][0] if others else math.inf, others
+            both = [(score + more, ids + tail) for score, ids in choices for more, tail in self.parts[part]]
+            both.sort(key=itemgetter(0), reverse=True)
+            choices = tuple(both[: self.n_best])
+        score, ids = choices[0]
+        return score, ids, score - choices[1][0] if len(choices) > 1 else math.inf, choices[1:]
 
     def __call__(self, text: str) -> list[tuple[float, np.ndarray]]:
         """Up to ``n_best`` segmentations as (score, piece ids), best first."""
-        words = list(map(self.words.__getitem__, _WORDS.findall(" " + text))) if text else []
+        found = _WORDS.findall(" " + text) if text else []
+        if max(map(len, found), default=0) > _LONGEST_CACHED:  # the parts of long words stand for themselves
+            found = [part for word in found for part in (self.lattice.cut(word) if len(word) > _LONGEST_CACHED else [word])]
+        words = list(map(self.words.__getitem__, found))
         score = math.fsum(map(itemgetter(0), words))
         best = list(map(itemgetter(1), words))
         results = [(score, np.frombuffer(b"".join(best), np.int32))]
