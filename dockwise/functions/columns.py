@@ -98,6 +98,19 @@ def parse_iso_timestamp(c: Column | str) -> Column:
     )
 
 
+def parse_iso_date(c: Column | str) -> Column:
+    """Date from ``yyyy-MM-dd`` text, else NULL."""
+    return parse_iso_timestamp(F.concat(_col(c), F.lit(" 00:00:00"))).cast("date")
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from one zoneless timestamp to another, whatever the session's time zone."""
+    start, end = _col(start), _col(end)
+    days = F.date_diff(end.cast("date"), start.cast("date")).cast("long")
+    clock = [(part(end) - part(start)) * size for part, size in ((F.hour, 3600), (F.minute, 60), (F.second, 1))]
+    return days * 86400 + clock[0] + clock[1] + clock[2]
+
+
 def decode_labels(code: Column | str, labels: Mapping[int, str], default: str = UNKNOWN_LABEL) -> Column:
     """Simple CASE: map codes to labels, anything else (NULL included) to ``default``."""
     code = _col(code)

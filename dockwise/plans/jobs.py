@@ -14,13 +14,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.operators import clean, dimensions, geo, graph, models, sequences, sketches
+from dockwise.operators import clean, dimensions, fleet, geo, graph, models, repair, sequences, sketches, station_numbers
 from dockwise.operators.clean import clean_journeys as _clean_journeys
 from dockwise.operators.clean import clean_weather as _clean_weather
 from dockwise.operators.movements import trip_movements as _trip_movements
 from dockwise.plans import analytics, quality, reports, star_schema
 from dockwise.plans.inputs import TypedInputs
 from dockwise.plans.publish import publish_table, publish_view
+from dockwise.plans.star_tables import PROCESSED, TABLE_COMMENTS, publish_star_table, table_structure
 from dockwise.schemas import (
     BIKE_FIELDS,
     DEFAULT_SECTOR,
@@ -33,25 +34,6 @@ from dockwise.session import shared_dir
 from dockwise.sources import delimited, incremental, profile
 from dockwise.streaming.jobs import daily_stockouts as first_stockout_hours
 
-PROCESSED = "processed"
-
-TRIP_TABLE_COMMENT = "Trip facts typed from the raw journey rows, one row per raw row, keyed by trip_sk."
-TRIP_COLUMN_COMMENTS = {
-    "trip_sk": "Surrogate key numbering the rows 1..N, unique per row.",
-    "journey_id": "Id of the rental as delivered. Different trips can share one, so it is not unique per trip.",
-    "journey_duration_seconds": "Stated duration in whole seconds.",
-    "journey_duration_minutes": "Stated duration divided by 60.",
-    "start_station_id": "Station the trip started at.",
-    "end_station_id": "Station the trip ended at.",
-    "bike_id": "Bike used.",
-    "start_timestamp": "Start of the trip, minute precision, no time zone.",
-    "end_timestamp": "End of the trip, minute precision, no time zone.",
-}
-WEATHER_TABLE_COMMENT = "Hourly weather readings typed from the raw feed, keyed by weather_sk."
-STATION_TABLE_COMMENT = "Station dimension with the name split into street and sector."
-BIKE_TABLE_COMMENT = "Bike dimension with trimmed upper-case model and colour."
-
-
 # ---------------------------------------------------------------- cleaning ----
 
 
@@ -59,9 +41,7 @@ def clean_journeys(spark: SparkSession, folder: str) -> DataFrame:
     """Type the raw journeys into the trip fact table, replace the table whole,
     check that trip_sk is a key and attach table and column comments."""
     raw = TypedInputs(spark, folder).raw.journeys
-    table = publish_table(
-        _clean_journeys(raw), PROCESSED, "fact_journeys", TRIP_TABLE_COMMENT, TRIP_COLUMN_COMMENTS
-    )
+    table = publish_star_table(_clean_journeys(raw), "fact_journeys")
     quality.assert_key(table, "trip_sk")
     return table
 
@@ -69,7 +49,7 @@ def clean_journeys(spark: SparkSession, folder: str) -> DataFrame:
 def clean_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Type the hourly weather rows, replace the weather table whole and check weather_sk."""
     raw = TypedInputs(spark, folder).raw.weather
-    table = publish_table(_clean_weather(raw), PROCESSED, "fact_weather", WEATHER_TABLE_COMMENT)
+    table = publish_star_table(_clean_weather(raw), "fact_weather")
     quality.assert_key(table, "weather_sk")
     return table
 
@@ -77,7 +57,7 @@ def clean_weather(spark: SparkSession, folder: str) -> DataFrame:
 def clean_stations(spark: SparkSession, folder: str) -> DataFrame:
     """Type the stations, replace the station table whole and publish the
     sector frequencies for review of the name split."""
-    table = publish_table(TypedInputs(spark, folder).stations, PROCESSED, "fact_stations", STATION_TABLE_COMMENT)
+    table = publish_star_table(TypedInputs(spark, folder).stations, "fact_stations")
     publish_view(quality.value_frequencies(table, "sector"), "sector_frequencies")
     return table
 
@@ -85,7 +65,7 @@ def clean_stations(spark: SparkSession, folder: str) -> DataFrame:
 def clean_bikes(spark: SparkSession, folder: str) -> DataFrame:
     """Type the bikes, replace the bike table whole and publish the key checks
     (repeated and NULL bike ids) as views."""
-    table = publish_table(TypedInputs(spark, folder).bikes, PROCESSED, "fact_bikes", BIKE_TABLE_COMMENT)
+    table = publish_star_table(TypedInputs(spark, folder).bikes, "fact_bikes")
     publish_view(quality.duplicate_keys(table, ["bike_id"]), "bike_id_repeats")
     publish_view(quality.null_keys(table, "bike_id"), "bike_id_nulls")
     return table
@@ -98,7 +78,7 @@ def trip_movements(spark: SparkSession, folder: str) -> DataFrame:
     moves = _trip_movements(trips, carry=("trip_sk", "bike_id")).select(
         "trip_sk", "station_id", "activity_timestamp", "bike_id", "activity_type", "bike_change"
     )
-    return publish_table(moves, PROCESSED, "trip_movements", "Departures (-1) and arrivals (+1) of every trip row.")
+    return publish_star_table(moves, "trip_movements")
 
 
 # ----------------------------------------------------------------- reports ----
@@ -425,12 +405,8 @@ def activity_report_pages(spark: SparkSession, folder: str, n: int = 100, sector
 
 
 def _merge_in_place(current: DataFrame, sheet: DataFrame, key: str, name: str) -> DataFrame:
-    """Merge ``sheet`` into table ``processed.name`` in place.
-
-    The merge result is checkpointed to the cluster's checkpoint folder before
-    the table is overwritten, so the write never reads the files it replaces.
-    """
-    merged = dimensions.upsert_dimension(current, sheet, key).checkpoint()
+    """Merge ``sheet`` into table ``processed.name`` in place."""
+    merged = dimensions.upsert_dimension(current, sheet, key)
     return publish_table(merged, PROCESSED, name, "Dimension merged with the latest delivered sheet.")
 
 
@@ -440,7 +416,7 @@ def station_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     The loaded stations start the table off if there is none yet; later sheets
     build on what earlier ones left."""
     t = TypedInputs(spark, folder)
-    current = _dimension(spark, t.stations, "dim_stations", STATION_TABLE_COMMENT)
+    current = _dimension(spark, t.stations, "dim_stations", TABLE_COMMENTS["fact_stations"])
     return _merge_in_place(current, _new_stations(t), "station_id", "dim_stations")
 
 
@@ -448,7 +424,7 @@ def fleet_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the new fleet sheet into the bike dimension in place (see
     :func:`station_dimension_upsert`)."""
     t = TypedInputs(spark, folder)
-    current = _dimension(spark, t.bikes, "dim_bikes", BIKE_TABLE_COMMENT)
+    current = _dimension(spark, t.bikes, "dim_bikes", TABLE_COMMENTS["fact_bikes"])
     return _merge_in_place(current, _new_bikes(t), "bike_id", "dim_bikes")
 
 
@@ -536,6 +512,13 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return star_schema.build_star_schema(spark, folder)
 
 
+def published_structure(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star schema and describe its typed tables column by column, to
+    check a build and to document it."""
+    star_schema.build_star_schema(spark, folder)
+    return table_structure(spark, ["fact_journeys", "fact_weather", "fact_stations", "fact_bikes"])
+
+
 def rebuild_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     """Rerun the batch job after a stop part-way and compare every table with a
     clean run (row count and content fingerprint)."""
@@ -552,6 +535,34 @@ def incremental_journey_load(spark: SparkSession, folder: str, target: str | Non
     return incremental.append_new_files(spark, TypedInputs(spark, folder).raw.journey_lines, target)
 
 
+# ----------------------------------------------------------- fleet and trips ----
+
+
+def repaired_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose missing or contradictory times and durations are worked out
+    from the rest of their row, with the repairs made; written as a table."""
+    trips = repair.earliest_loads(TypedInputs(spark, folder).trips_with_lineage)
+    return publish_table(repair.repair_trips(trips), PROCESSED, "repaired_trips", "Trips after repair, one row per file row.")
+
+
+def station_number_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every station number with its current number, status and traffic."""
+    t = TypedInputs(spark, folder)
+    return station_numbers.number_lineage(t.raw["station_notice_raw"], t.stations, t.trips)
+
+
+def fleet_size_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes in service and bikes ridden, month by month."""
+    t = TypedInputs(spark, folder)
+    return fleet.fleet_by_month(t.raw["bike_service_raw"], t.trips)
+
+
+def station_stock_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest and most bikes standing at every station each day, and its minutes without one."""
+    t = TypedInputs(spark, folder)
+    return fleet.stock_by_day(t.trips, t.stations)
+
+
 # ------------------------------------------------------------------ models ----
 
 
@@ -597,13 +608,7 @@ def daily_stockouts(spark: SparkSession, folder: str) -> DataFrame:
     capacity at each midnight, is zero or below: the batch form of the
     stock-out alerts, over every day of data (repeated file rows counted once)."""
     t = TypedInputs(spark, folder)
-    typed = t.trips_with_lineage
-    others = [c for c in typed.columns if c not in ("source_file", "file_row", "loaded_at")]
-    # The earliest load of each file row counts; an aggregation, so even a row
-    # copied many times is combined map-side.
-    trips = typed.groupBy("source_file", "file_row").agg(F.min(F.struct("loaded_at", *others)).alias("__first")).select(
-        *[F.col(f"__first.{c}").alias(c) for c in others]
-    )
+    trips = repair.earliest_loads(t.trips_with_lineage)
     moves = _trip_movements(trips, carry=()).where(
         F.col("station_id").isNotNull() & F.col("activity_timestamp").isNotNull()
     )

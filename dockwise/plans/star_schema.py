@@ -14,9 +14,8 @@ from dockwise.operators.clean import clean_journeys, clean_weather
 from dockwise.operators.movements import trip_movements
 from dockwise.plans import quality, reports
 from dockwise.plans.inputs import TypedInputs
-from dockwise.plans.publish import publish_table, publish_view
-
-PROCESSED = "processed"
+from dockwise.plans.publish import publish_view
+from dockwise.plans.star_tables import PROCESSED, publish_star_table
 
 # Tables of the star schema, in build order.
 STAR_TABLES = ["fact_journeys", "fact_weather", "fact_stations", "fact_bikes", "trip_movements"]
@@ -36,22 +35,22 @@ def build_star_schema(spark: SparkSession, folder: str, stop_after: str | None =
     t = TypedInputs(spark, folder)
     built: dict[str, DataFrame] = {}
 
-    def publish(name: str, df: DataFrame, comment: str) -> DataFrame:
-        built[name] = publish_table(df, PROCESSED, name, comment)
+    def publish(name: str, df: DataFrame) -> DataFrame:
+        built[name] = publish_star_table(df, name)
         if stop_after == name:
             raise StopRequested(name)
         return built[name]
 
-    trips = publish("fact_journeys", clean_journeys(t.raw.journeys), "Trip facts, one row per raw journey row.")
+    trips = publish("fact_journeys", clean_journeys(t.raw.journeys))
     quality.assert_key(trips, "trip_sk")
-    weather = publish("fact_weather", clean_weather(t.raw.weather), "Hourly weather readings.")
+    weather = publish("fact_weather", clean_weather(t.raw.weather))
     quality.assert_key(weather, "weather_sk")
-    stations = publish("fact_stations", t.stations, "Station dimension.")
-    bikes = publish("fact_bikes", t.bikes, "Bike dimension.")
+    stations = publish("fact_stations", t.stations)
+    bikes = publish("fact_bikes", t.bikes)
     moves = trip_movements(trips, carry=("trip_sk", "bike_id")).select(
         "trip_sk", "station_id", "activity_timestamp", "bike_id", "activity_type", "bike_change"
     )
-    publish("trip_movements", moves, "Departures and arrivals of every trip row.")
+    publish("trip_movements", moves)
 
     publish_view(quality.duplicate_keys(bikes, ["bike_id"]), "bike_id_repeats")
     publish_view(quality.null_keys(bikes, "bike_id"), "bike_id_nulls")

@@ -77,6 +77,12 @@ WEATHER_RAW_SCHEMA = text_schema(WEATHER_FIELDS)
 STATION_RAW_SCHEMA = text_schema(STATION_FIELDS)
 BIKE_RAW_SCHEMA = text_schema(BIKE_FIELDS)
 
+# Notices on station numbers, and spells in which bikes were in service.
+STATION_NOTICE_SCHEMA = T.StructType(
+    [T.StructField("notice_no", T.LongType()), *text_schema(["station_id", "notice", "notice_date", "new_station_id"]).fields]
+)
+BIKE_SERVICE_SCHEMA = T.StructType([T.StructField("spell_no", T.LongType()), *text_schema(["bike_id", "entered", "withdrawn"]).fields])
+
 # Schemas of the raw tables as stored, by table name.
 RAW_SCHEMAS = {
     "journey_raw": JOURNEY_RAW_SCHEMA,
@@ -85,6 +91,9 @@ RAW_SCHEMAS = {
     "bike_raw": BIKE_RAW_SCHEMA,
     "journey_lines": LINES_SCHEMA,
     "sheet_lines": LINES_SCHEMA,
+    "weather_lines": LINES_SCHEMA,
+    "station_notice_raw": STATION_NOTICE_SCHEMA,
+    "bike_service_raw": BIKE_SERVICE_SCHEMA,
 }
 
 # Season codes of the weather feed and their labels; anything else is "Unknown".
