@@ -86,34 +86,39 @@ class PieceLattice:
         if part[0] not in self.alphabet:  # then it stands alone
             ids = self.spelled(part)
             return ((self.unknown, struct.pack(f"={len(ids)}i", *ids)),)
-        best = [0.0] + [-math.inf] * len(part)  # of every prefix
-        ending: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in best]  # the pieces before each place
+        end = len(part) - 1
+        best = [-math.inf] * len(part) + [0.0]  # of the prefix up to each character; the last entry, number -1, is the empty one
+        ending: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in part]  # the pieces that end with each character
         for last, piece in self.matcher.iter(part):  # in the order of their ends
-            place = last + 1
-            ending[place].append(piece)
-            total = best[place - piece[0]] + piece[1]
-            if total > best[place]:
-                best[place] = total
+            ending[last].append(piece)
+            total = best[last - piece[0]] + piece[1]
+            if total > best[last]:
+                best[last] = total
         found, count = [], 0
-        visits = [0] * len(best)
+        visits = [0] * len(part)
         # (minus the best total through this place, tie-breaker, place, score from here to the end, pieces from here on)
-        waiting = [(-best[-1], 0, len(part), 0.0, ())]
+        waiting = [(-best[end], 0, end, 0.0, ())]
         while waiting and len(found) < n_best:
             _, _, place, score, pieces = heapq.heappop(waiting)
-            if place == 0:
+            while place >= 0:
+                visits[place] += 1
+                if visits[place] > n_best:  # better ways from here to the end are known already
+                    break
+                ahead = None  # the piece that keeps the total: it would come off the heap next, so it is followed at once
+                for piece in ending[place]:
+                    through = best[place - piece[0]] + piece[1]
+                    if through == best[place] and not ahead:
+                        ahead = piece
+                    else:
+                        count += 1
+                        heapq.heappush(waiting, (-through - score, count, place - piece[0], score + piece[1], (piece[2], pieces)))
+                place, score, pieces = place - ahead[0], score + ahead[1], (ahead[2], pieces)
+            else:
                 ids = []
                 while pieces:
                     ids += pieces[0]
                     pieces = pieces[1]
                 found.append((score, struct.pack(f"={len(ids)}i", *ids)))
-                continue
-            visits[place] += 1
-            if visits[place] > n_best:  # better ways from here to the end are known already
-                continue
-            for length, gain, ids in ending[place]:
-                count += 1
-                start, total = place - length, score + gain
-                heapq.heappush(waiting, (-best[start] - total, count, start, total, (ids, pieces)))
         return tuple(found)
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
