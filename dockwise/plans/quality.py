@@ -34,15 +34,22 @@ def null_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def assert_key(df: DataFrame, key: str) -> None:
-    """Raise if ``key`` repeats or is NULL anywhere in ``df`` (one job: count per
-    key value, then count the repeated values and the NULL rows)."""
-    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    row = per_key.agg(
-        F.count_if(F.col(key).isNotNull() & (F.col("__n") > 1)).alias("repeated"),
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("__n"))), F.lit(0)).alias("nulls"),
+    """Raise if the numbers in ``key`` repeat or are NULL anywhere in ``df``.
+
+    Every number sets a bit; a number that repeats sets no new one.  The
+    bitmaps are combined before the shuffle, so the keys themselves stay put.
+    """
+    per_bitmap = df.groupBy(F.bitmap_bucket_number(key)).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(key).alias("filled"),
+        F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(key))).alias("different"),
+    )
+    row = per_bitmap.agg(
+        F.coalesce(F.sum(F.col("filled") - F.when(F.col("filled") > 0, F.col("different")).otherwise(0)), F.lit(0)).alias("repeats"),
+        F.coalesce(F.sum(F.col("rows") - F.col("filled")), F.lit(0)).alias("nulls"),
     ).first()
-    if row["repeated"] or row["nulls"]:
-        raise ValueError(f"{key} is not a key: {row['repeated']} repeated values, {row['nulls']} NULL rows")
+    if row["repeats"] or row["nulls"]:
+        raise ValueError(f"{key} is not a key: {row['repeats']} repeats, {row['nulls']} NULL rows")
 
 
 def load_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -138,16 +145,21 @@ def duration_mismatch(j: DataFrame, tolerance_s: int = 120) -> DataFrame:
 
 def journey_exact_duplicates(raw: DataFrame) -> DataFrame:
     """File rows (source_file, file_row) received more than once: copies, distinct
-    contents of the fifteen fields (NULL equal to NULL) and distinct load times."""
+    contents of the fifteen fields (NULL equal to NULL) and distinct load times.
+
+    The keys are counted first, so contents are compared among repeated rows only.
+    """
+    keys = ["source_file", "file_row"]
+    repeated = duplicate_keys(raw, keys).select(F.struct(*keys).alias("__repeated"))
     content = F.struct(*[F.col(c) for c in JOURNEY_FIELDS])
     return (
-        raw.groupBy("source_file", "file_row")
+        raw.join(repeated, F.struct(*keys).eqNullSafe(F.col("__repeated")), "left_semi")
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct(content).alias("texts"),
             F.count_distinct("loaded_at").alias("loads"),
         )
-        .where(F.col("copies") > 1)
     )
 
 

@@ -32,6 +32,11 @@ def _without_trailing_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
+def without_blank_lines(lines: DataFrame) -> DataFrame:
+    """``lines`` less one trailing carriage return each, and less the lines that are then empty."""
+    return lines.withColumn("line", _without_trailing_cr(F.col("line"))).where(F.col("line") != "")
+
+
 def split_fields(text: Column, sep: str, fields: list[str]) -> list[Column]:
     """Fields of ``text`` bound by position; missing positions and empty fields NULL."""
     parts = F.split(text, "\\" + sep if sep in ".[]{}()*+?^$|\\" else sep, -1)
@@ -45,17 +50,19 @@ def parse_journey_lines(lines: DataFrame, fields: list[str] = JOURNEY_FIELDS) ->
     it is therefore irrelevant); lines empty after the carriage return is
     dropped yield no row.
     """
-    text = _without_trailing_cr(F.col("line"))
-    data = lines.where(F.col("line_no") != 1).select(
-        F.col("file_name").alias("source_file"), "line_no", text.alias("__text")
-    )
-    return data.where(F.col("__text") != "").select("source_file", "line_no", *split_fields(F.col("__text"), ";", fields))
+    data = without_blank_lines(lines.where(F.col("line_no") != 1))
+    return data.select(F.col("file_name").alias("source_file"), "line_no", *split_fields(F.col("line"), ";", fields))
 
 
 def parse_quoted_lines(lines: DataFrame, file_name: str, fields: list[str]) -> DataFrame:
-    """Rows of one comma sheet from a table of file lines: (line_no, fields...).
+    """Rows of one comma sheet from a table of file lines: (line_no, fields...)."""
+    return parse_sheet_lines(lines.where(F.col("file_name") == F.lit(file_name)), fields).drop("source_file")
+
+
+def parse_sheet_lines(lines: DataFrame, fields: list[str]) -> DataFrame:
+    """Rows of comma sheets from a table of file lines: (source_file, line_no, fields...).
 
-    Line 1 is the header.  Short rows get NULLs, long rows lose their surplus
+    Line 1 of each file is the header.  Short rows get NULLs, long rows lose their surplus
     fields.  Quoted fields may hold commas and doubled quotes.
     """
     options = {
@@ -67,10 +74,11 @@ def parse_quoted_lines(lines: DataFrame, file_name: str, fields: list[str]) -> D
         "mode": "PERMISSIVE",
         "emptyValue": _QUOTED_EMPTY,
     }
-    parsed = lines.where((F.col("file_name") == F.lit(file_name)) & (F.col("line_no") != 1)).select(
-        "line_no", F.from_csv(F.col("line"), text_schema(fields).simpleString(), options).alias("__p")
+    parsed = lines.where(F.col("line_no") != 1).select(
+        F.col("file_name").alias("source_file"), "line_no", F.from_csv(F.col("line"), text_schema(fields).simpleString(), options).alias("__p")
     )
     return parsed.select(
+        "source_file",
         "line_no",
         *[F.when(F.col(f"__p.{f}") == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(F.col(f"__p.{f}")).alias(f) for f in fields],
     )

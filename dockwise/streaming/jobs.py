@@ -9,8 +9,6 @@ returns its current result as a batch DataFrame.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +18,8 @@ from dockwise.operators.movements import trip_movements
 from dockwise.plans.analytics import stations_listed_once
 from dockwise.plans.quality import hour_start
 from dockwise.plans.reports import station_activity
+from dockwise.schemas import JOURNEY_FIELDS, text_schema
+from dockwise.sources.deliveries import number_lines, text_blocks
 from dockwise.sources.delimited import parse_journey_lines
 from dockwise.streaming.sources import (
     journey_row_stream,
@@ -35,26 +35,28 @@ LINEAGE = ["source_file", "file_row", "loaded_at"]
 # ------------------------------------------------------------------ ingest ----
 
 
+_INGESTED = T.StructType(
+    [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType()), *text_schema(JOURNEY_FIELDS).fields]
+)
+
+
 def ingest_journey_files(spark: SparkSession, inbox: str, names_relative_to: str, table: str, checkpoint: str) -> DataFrame:
     """Continuously load ';' journey files landing in ``inbox`` into the raw
     journey table at ``table`` (Parquet), each file exactly once.
 
-    A file is read whole (a delivered file is one unit, as a non-splittable
-    text file always is) and split into numbered lines, which are parsed
-    exactly like a batch load.  ``source_file`` is the file's path relative to
-    ``names_relative_to``.  The Parquet file sink records committed files in
-    its own log, so readers never see a partial or repeated file.
+    Files are read in blocks, and their lines numbered and parsed exactly like
+    a batch load.  ``source_file`` is the file's path relative to
+    ``names_relative_to``.  Each micro-batch has its own folder in the table,
+    which a rerun of the same batch replaces, so no file counts twice.
     """
-    root = names_relative_to.rstrip("/") + "/"
-    files = spark.readStream.format("text").option("wholetext", "true").load(inbox)
-    path = F.col("_metadata.file_path")
-    name = F.regexp_replace(path, "^.*?" + re.escape(root.lstrip("/")), "")
-    lines = files.select(name.alias("file_name"), F.posexplode(F.split("value", "\n", -1)).alias("__pos", "line")).select(
-        "file_name", (F.col("__pos") + 1).cast("long").alias("line_no"), "line"
+    blocks = text_blocks(spark.readStream, inbox, names_relative_to)
+    run_available(
+        blocks.writeStream.foreachBatch(
+            lambda batch, batch_id: write_batch(parse_journey_lines(number_lines(batch)), table, batch_id)
+        ),
+        checkpoint,
     )
-    rows = parse_journey_lines(lines)
-    run_available(rows.writeStream.format("parquet").option("path", table), checkpoint)
-    return spark.read.parquet(table)
+    return read_batches(spark, table, _INGESTED).drop("batch")
 
 
 # -------------------------------------------------------- station activity ----
