@@ -520,8 +520,8 @@ def published_structure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_after_failure(spark: SparkSession, folder: str) -> DataFrame:
-    """Rerun the batch job after a stop part-way and compare every table with a
-    clean run (row count and content fingerprint)."""
+    """Resume the batch job after a stop part-way; returns the row count and
+    content fingerprint of every table, to compare with a clean run."""
     return star_schema.rebuild_after_failure(spark, folder)
 
 

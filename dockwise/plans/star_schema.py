@@ -1,12 +1,15 @@
 """The whole batch job: raw tables into the typed star schema, checks and views.
 
 Every table is replaced whole from the raw inputs, and the surrogate keys
-depend only on the input layout, so running the job again — also after it was
-stopped part-way — ends with the same tables as one clean run.
+depend only on the input layout.  Each finished table carries the name of its
+build, so a build that stopped part-way goes on with the tables still missing
+and ends with the same tables as one clean run.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,18 +28,34 @@ class StopRequested(RuntimeError):
     """Raised by a build asked to stop after a given table (used in failure drills)."""
 
 
-def build_star_schema(spark: SparkSession, folder: str, stop_after: str | None = None) -> DataFrame:
+def _built_by(spark: SparkSession, name: str) -> str | None:
+    """The build that published a processed table."""
+    if not spark.catalog.tableExists(f"{PROCESSED}.{name}"):
+        return None
+    properties = spark.sql(f"SHOW TBLPROPERTIES {PROCESSED}.{name}")
+    return next((row["value"] for row in properties.collect() if row["key"] == "build"), None)
+
+
+def build_star_schema(spark: SparkSession, folder: str, stop_after: str | None = None, build: str | None = None) -> DataFrame:
     """Build the four typed tables and the movement table, run the key checks,
     publish the report views and return one row per table with its row count.
 
     ``stop_after`` names a table after which the build raises
-    :class:`StopRequested`, to rehearse a failure part-way.
+    :class:`StopRequested`, to rehearse a failure part-way.  Give a build a
+    name to be able to resume it: called again with the same ``build``, the job
+    keeps the tables that it had finished.
     """
+    build = build or uuid4().hex
     t = TypedInputs(spark, folder)
     built: dict[str, DataFrame] = {}
 
     def publish(name: str, df: DataFrame) -> DataFrame:
-        built[name] = publish_star_table(df, name)
+        if _built_by(spark, name) == build:
+            built[name] = spark.table(f"{PROCESSED}.{name}")
+            return built[name]
+        publish_star_table(df, name)
+        spark.sql(f"ALTER TABLE {PROCESSED}.{name} SET TBLPROPERTIES ('build' = '{build}')")
+        built[name] = spark.table(f"{PROCESSED}.{name}")
         if stop_after == name:
             raise StopRequested(name)
         return built[name]
@@ -89,27 +108,11 @@ def table_fingerprints(spark: SparkSession, names: list[str] = STAR_TABLES) -> D
 
 
 def rebuild_after_failure(spark: SparkSession, folder: str, stop_after: str = "fact_weather") -> DataFrame:
-    """Rehearse a failure: build once cleanly, build again but stop after
-    ``stop_after``, then rerun the whole job.  Returns, per table, the row
-    count and content fingerprint after the rerun and whether they equal
-    those of the clean run."""
-    build_star_schema(spark, folder).collect()
-    clean = table_fingerprints(spark).collect()
+    """Stop a build after table ``stop_after``, resume it, and return the row
+    count and content fingerprint of every table.  All tables are built once."""
+    build = uuid4().hex
     try:
-        build_star_schema(spark, folder, stop_after=stop_after)
+        build_star_schema(spark, folder, stop_after, build)
     except StopRequested:
-        pass
-    build_star_schema(spark, folder).collect()
-    rerun = table_fingerprints(spark)
-    expected = spark.createDataFrame(
-        [(r["table_name"], r["row_count"], r["fingerprint"]) for r in clean],
-        "table_name string, clean_row_count bigint, clean_fingerprint string",
-    )
-    return rerun.join(expected, "table_name", "left").select(
-        "table_name",
-        "row_count",
-        "fingerprint",
-        ((F.col("row_count") == F.col("clean_row_count")) & (F.col("fingerprint") == F.col("clean_fingerprint"))).alias(
-            "matches_clean_run"
-        ),
-    )
+        build_star_schema(spark, folder, build=build)
+    return table_fingerprints(spark)

@@ -61,15 +61,32 @@ def test_surrogate_key_is_dense_and_independent_of_partitioning(spark, inputs):
 
 
 def test_rebuild_after_failure_matches_clean_run(spark):
-    rows = star_schema.rebuild_after_failure(spark, folder("sf0.001")).collect()
-    assert {r["table_name"] for r in rows} == set(star_schema.STAR_TABLES)
-    assert all(r["matches_clean_run"] for r in rows)
+    star_schema.build_star_schema(spark, folder("sf0.001"))
+    clean = set(star_schema.table_fingerprints(spark).collect())
+    assert {r["table_name"] for r in clean} == set(star_schema.STAR_TABLES)
+    star_schema.build_star_schema(spark, folder("odd"))  # other content in between
+    assert set(star_schema.table_fingerprints(spark).collect()) != clean
+    assert set(star_schema.rebuild_after_failure(spark, folder("sf0.001")).collect()) == clean
+
+
+def test_a_resumed_build_keeps_its_finished_tables(spark):
+    def versions():
+        return {name: spark.table(f"processed.{name}").inputFiles() for name in star_schema.STAR_TABLES}
+
+    star_schema.build_star_schema(spark, folder("sf0.001"))
+    with pytest.raises(star_schema.StopRequested):
+        star_schema.build_star_schema(spark, folder("sf0.001"), "fact_weather", build="monday")
+    stopped = versions()
+    star_schema.build_star_schema(spark, folder("sf0.001"), build="monday")
+    resumed = versions()
+    kept = {name for name in resumed if resumed[name] == stopped[name]}
+    assert kept == {"fact_journeys", "fact_weather"}
 
 
 def test_published_tables_and_views(spark):
     jobs.build_star_schema(spark, folder("sf0.001")).collect()
     for view in ("journeys_to_stations_view", "station_activity", "top_ten_stations", "rainy_percentage", "avg_journey_sunny", "bike_color"):
-        assert spark.table(view).count() >= 0
+        assert spark.table(view).count() > 0
     comments = {r["col_name"]: r["comment"] for r in spark.sql("DESCRIBE TABLE processed.fact_journeys").collect()}
     assert "trip_sk" in comments
     jobs.clean_journeys(spark, folder("sf0.001"))
