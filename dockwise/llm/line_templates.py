@@ -1,69 +1,145 @@
 """Dropping lines that recur across documents, by their template rather than their exact words.
 
-A line's template follows a tree of fixed depth: the number of its tokens
-first, then its leading tokens, then the rest.  Numbers are variable
-fields and do not tell lines apart.  In long lines one half of the
-rest may vary as well, so a line meets the lines that agree with it in either
-half.  The first document that uses a template keeps its line.
+A template tree leads a line to its leaf by the number of its tokens and the
+first of them.  In a leaf, lines share a template if at least half of their
+tokens, and no fewer than four, are equal place by place; all others are
+variable fields, and so are numbers anywhere.  Lines worth comparing meet by
+the stretches of tokens they have in common: the whole line, its halves and up
+to eight bands of at most three tokens, spread over the line.  In each the first line stands for the template, so the
+work grows with the lines and not with their pairs.  The first document that
+uses a template keeps its line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.llm.text import durable, whole_text, words
 
-MIN_TOKENS = 4
-LEADING_TOKENS = 4
-# From this length on a line may differ from its template in one half of what follows the leading tokens.
-LONG_LINE = 24
+MIN_EQUAL = 4
+BANDS = 8
+BAND_TOKENS = 3
+_NUMBERS = re.compile(rb"[0-9]+")
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """64-bit hashes of 64-bit numbers."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return values ^ (values >> np.uint64(32))
+
+
+def _stretches(tokens: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stretches by which lines meet others of their leaf: number of the line, hash of all its words, hash of the stretch."""
+    size = np.array([len(x) for x in tokens], np.int64)
+    start = np.cumsum(size) - size
+    each = np.fromiter((xxhash.xxh64_intdigest(word) for line in tokens for word in line), np.uint64, size.sum())
+    place = np.arange(len(each)) - np.repeat(start, size)
+    # Sums up to each token: the difference of two is the hash of what stands between them.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(each + _mixed(place.astype(np.uint64))), dtype=np.uint64)])
+    lines = np.flatnonzero(size >= MIN_EQUAL)
+    leaf = np.zeros(len(size), np.uint64)
+    leaf[lines] = _mixed(each[start[lines]] + size[lines].astype(np.uint64))
+
+    def stretch(of: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        ends = _mixed((first << 32 | end).astype(np.uint64))
+        return _mixed(sums[start[of] + end] - sums[start[of] + first] + leaf[of] + ends).view(np.int64)
 
+    whole = np.zeros(len(size), np.int64)
+    whole[lines] = stretch(lines, np.zeros(len(lines), np.int64), size[lines])
+    found = [(lines, whole[lines])]
+    # One band more than the tokens that may differ: then a band without a difference is left.
+    differ = size - np.maximum(MIN_EQUAL, (size + 1) // 2)
+    bands = np.where(differ > 0, np.minimum(differ + 1, BANDS), 0)
+    for parts, most, longest in ((np.where(bands > 2, 2, 0), 2, size.max(initial=0)), (bands, BANDS, BAND_TOKENS)):
+        for k in range(most):
+            of = np.flatnonzero(parts > k)
+            first, end = (1 + (size[of] - 1) * n // parts[of] for n in (k, k + 1))
+            found.append((of, stretch(of, first, np.minimum(end, first + longest))))
+    of = np.concatenate([x for x, _ in found])
+    return of, whole[of], np.concatenate([x for _, x in found])
 
-def _template_keys(tokens: Column) -> Column:
-    """Hashes of the templates that a line belongs to."""
-    size = F.size(tokens)
-    rest = size - LEADING_TOKENS
-    middle = F.lit(LEADING_TOKENS + 1) + F.floor(rest / 2).cast("int")
-    leading = F.slice(tokens, 1, LEADING_TOKENS)
-    first_half = F.slice(tokens, F.lit(LEADING_TOKENS + 1), F.greatest(middle - LEADING_TOKENS - 1, F.lit(0)))
-    second_half = F.slice(tokens, middle, size)
-    return F.when(
-        size >= LONG_LINE,
-        F.array(
-            F.xxhash64(size, leading, F.lit("first"), first_half), F.xxhash64(size, leading, F.lit("second"), second_half)
-        ),
-    ).otherwise(F.array(F.xxhash64(size, tokens)))
+
+def line_stretches(docs: DataFrame) -> DataFrame:
+    """(doc_id, line, words, stretch), all but the id as hashes, for every stretch of every line."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in range(0, batch.num_rows, 200):
+                rows = batch.slice(part, 200)
+                texts = rows.column(1).to_pylist()
+                lines = [text.split(b"\n") for text in texts]
+                tokens = [line.split() for text in texts for line in _NUMBERS.sub(b"0", text).split(b"\n")]
+                of, whole, stretch = _stretches(tokens)
+                # As Spark's xxhash64 gives them.
+                hashes = np.fromiter((xxhash.xxh64_intdigest(line, 42) for text in lines for line in text), np.uint64, len(tokens))
+                doc = np.repeat(np.arange(len(lines)), [len(text) for text in lines])
+                columns = [rows.column(0).take(pa.array(doc[of])), *map(pa.array, (hashes.view(np.int64)[of], whole, stretch))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "words", "stretch"])
+
+    return docs.select("doc_id", whole_text().cast("binary").alias("text")).mapInArrow(
+        cut, "doc_id long, line long, words long, stretch long"
+    )
+
+
+def _alike(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``pairs`` (doc_id, line, first_doc, first_line; lines by their hash) whose words share a template."""
+    wanted = (
+        pairs.select("doc_id", "line")
+        .union(pairs.select("first_doc", "first_line"))
+        .groupBy("doc_id")
+        .agg(F.collect_set("line").alias("wanted"))
+    )
+    found = docs.select("doc_id", "text").join(wanted, "doc_id").select(
+        "doc_id", "wanted", F.explode(F.array_distinct(F.split(whole_text(), "\n", -1))).alias("line")
+    )
+    # Rows that share an id can hold the same line.
+    tokens = (
+        found.where(F.array_contains("wanted", F.xxhash64("line")))
+        .select("doc_id", F.xxhash64("line").alias("line"), words(F.regexp_replace("line", "[0-9]+", "0")).alias("tokens"))
+        .dropDuplicates(["doc_id", "line"])
+    )
+    first = tokens.toDF("first_doc", "first_line", "first_tokens")
+    equal = F.size(F.filter(F.zip_with("tokens", "first_tokens", lambda a, b: a == b), lambda same: same))
+    size = F.size("tokens")
+    return (
+        pairs.join(tokens, ["doc_id", "line"])
+        .join(first, ["first_doc", "first_line"])
+        .where((equal >= MIN_EQUAL) & (2 * equal >= size) & (size == F.size("first_tokens")))
+        .select("doc_id", "line")
+    )
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """Lines whose template an earlier document has used: doc_id and ``lines`` (number from 0, hash), one row per document.
+    """Lines whose template an earlier document has used: doc_id and ``lines`` (their hashes), one row per document.
 
     ``docs`` has doc_id and text.  "Earlier" is the smaller doc_id.  Lines of
     fewer than four tokens recur by chance and are left out, as are documents
     without an id.
     """
-    lines = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.posexplode(F.split(whole_text(), "\n", -1)).alias("line_no", "line")
-    )
-    tokens = lines.select(
-        "doc_id",
-        F.struct("line_no", F.xxhash64("line").alias("hash")).alias("line"),
-        words(F.regexp_replace("line", "[0-9]+", "0")).alias("tokens"),
-    ).where(F.size("tokens") >= MIN_TOKENS)
-    keyed = durable(tokens.select("doc_id", "line", F.explode(_template_keys(F.col("tokens"))).alias("template")))
-    shared = (
-        keyed.groupBy("template")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
-        .where("first_doc < last_doc")
-        .select("template", "first_doc")
-    )
-    return (
-        keyed.join(shared, "template")
-        .where(F.col("doc_id") > F.col("first_doc"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("lines"))
+    in_order = Window.partitionBy("stretch").orderBy("doc_id", "line")
+    met = durable(
+        line_stretches(docs.where(F.col("doc_id").isNotNull()))
+        .withColumn("first", F.first(F.struct("doc_id", "line", "words")).over(in_order))
+        .where(F.col("doc_id") > F.col("first.doc_id"))
+        .select(
+            "doc_id",
+            "line",
+            F.col("first.doc_id").alias("first_doc"),
+            F.col("first.line").alias("first_line"),
+            (F.col("words") == F.col("first.words")).alias("same"),
+        )
     )
+    same = met.where("same").select("doc_id", "line").distinct()
+    pairs = met.where(~F.col("same")).drop("same").distinct().join(same, ["doc_id", "line"], "left_anti")
+    return same.union(_alike(docs, pairs)).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
@@ -76,10 +152,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("key"))
     found = recurring_lines(docs).withColumnRenamed("doc_id", "key")
     joined = rows.join(found, "key", "left")
-    kept = F.filter(
-        F.split(F.col("row.text"), "\n", -1),
-        lambda line, i: ~F.array_contains("lines", F.struct(i.alias("line_no"), F.xxhash64(line).alias("hash"))),
-    )
+    kept = F.filter(F.split(F.col("row.text"), "\n", -1), lambda line: ~F.array_contains("lines", F.xxhash64(line)))
     text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     cleaned = joined.select("row", text.alias("text"))
     changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}

@@ -84,6 +84,19 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     assert line_templates.drop_recurring_lines(table(spark, [])).count() == 0
 
 
+def test_lines_share_a_template_when_half_of_their_words_do(spark):
+    # Made-up log lines and prose.
+    long_line = text_of(2, 60).split()
+    changed = [f"x{word}" if k % 5 == 3 else word for k, word in enumerate(long_line)]
+    rows = [
+        (1, "user anna logged in from berlin\nthe old bridge was closed for repairs in early spring\n" + " ".join(long_line), "a"),
+        (2, "user ben logged in from rome\nthe old bridge was closed for paintwork in early spring\nthe new road goes on", "a"),
+        (3, " ".join(changed) + "\nuser groups meet here every week", "a"),
+    ]
+    found = {row.doc_id: row.text for row in line_templates.drop_recurring_lines(table(spark, rows)).collect()}
+    assert found == {1: rows[0][1], 2: "the new road goes on", 3: "user groups meet here every week"}
+
+
 def test_mix_reaches_its_targets(spark):
     sizes = {"a": 5000, "b": 40000, "c": 40000, None: 3000}
     rows = [(len(str(source)) * 1000 + k + 10_000 * j, "w " * (size // 50), source) for j, (source, size) in enumerate(sizes.items()) for k in range(50)]
