@@ -8,6 +8,9 @@ the stretches of tokens they have in common: the whole line, its halves and up
 to eight bands of at most three tokens, spread over the line.  In each the first line stands for the template, so the
 work grows with the lines and not with their pairs.  The first document that
 uses a template keeps its line.
+
+Lines of one to three tokens have to be equal but for numbers.  They also recur
+by chance, so they count only where enough of all documents share them.
 """
 
 from __future__ import annotations
@@ -26,7 +29,11 @@ from dockwise.llm.text import durable, whole_text, words
 MIN_EQUAL = 4
 BANDS = 8
 BAND_TOKENS = 3
+# Documents that share a line of fewer than MIN_EQUAL tokens before it counts as recurring: so many, and this share of all.
+SHORT_LINE_DOCS = 3
+SHORT_LINE_SHARE = 0.001
 _NUMBERS = re.compile(rb"[0-9]+")
+_LETTER = re.compile(rb"[A-Za-z\x80-\xFF]")
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -37,14 +44,17 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 def _stretches(tokens: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stretches by which lines meet others of their leaf: number of the line, hash of all its words, hash of the stretch."""
+    """The stretches by which lines meet others of their leaf: number of the line, hash of all its words, hash of the stretch.
+
+    Short lines have one stretch, and 0 for the hash of their words.
+    """
     size = np.array([len(x) for x in tokens], np.int64)
     start = np.cumsum(size) - size
     each = np.fromiter((xxhash.xxh64_intdigest(word) for line in tokens for word in line), np.uint64, size.sum())
     place = np.arange(len(each)) - np.repeat(start, size)
     # Sums up to each token: the difference of two is the hash of what stands between them.
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(each + _mixed(place.astype(np.uint64))), dtype=np.uint64)])
-    lines = np.flatnonzero(size >= MIN_EQUAL)
+    lines = np.flatnonzero(size)
     leaf = np.zeros(len(size), np.uint64)
     leaf[lines] = _mixed(each[start[lines]] + size[lines].astype(np.uint64))
 
@@ -55,6 +65,7 @@ def _stretches(tokens: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.nd
     whole = np.zeros(len(size), np.int64)
     whole[lines] = stretch(lines, np.zeros(len(lines), np.int64), size[lines])
     found = [(lines, whole[lines])]
+    whole[size < MIN_EQUAL] = 0
     # One band more than the tokens that may differ: then a band without a difference is left.
     differ = size - np.maximum(MIN_EQUAL, (size + 1) // 2)
     bands = np.where(differ > 0, np.minimum(differ + 1, BANDS), 0)
@@ -77,6 +88,9 @@ def line_stretches(docs: DataFrame) -> DataFrame:
                 texts = rows.column(1).to_pylist()
                 lines = [text.split(b"\n") for text in texts]
                 tokens = [line.split() for text in texts for line in _NUMBERS.sub(b"0", text).split(b"\n")]
+                for k, line in enumerate(line for text in lines for line in text):
+                    if len(tokens[k]) < MIN_EQUAL and not _LETTER.search(line):  # figures of a table, not a numbered heading
+                        tokens[k] = line.split()
                 of, whole, stretch = _stretches(tokens)
                 # As Spark's xxhash64 gives them.
                 hashes = np.fromiter((xxhash.xxh64_intdigest(line, 42) for text in lines for line in text), np.uint64, len(tokens))
@@ -97,14 +111,16 @@ def _alike(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set("line").alias("wanted"))
     )
-    found = docs.select("doc_id", "text").join(wanted, "doc_id").select(
-        "doc_id", "wanted", F.explode(F.array_distinct(F.split(whole_text(), "\n", -1))).alias("line")
+    found = (
+        docs.select("doc_id", "text")
+        .join(wanted, "doc_id")
+        .select("doc_id", "wanted", F.explode(F.split(whole_text(), "\n", -1)).alias("text"))
+        .where(F.array_contains("wanted", F.xxhash64("text")))
+        .select("doc_id", "text")
+        .distinct()
     )
-    # Rows that share an id can hold the same line.
-    tokens = (
-        found.where(F.array_contains("wanted", F.xxhash64("line")))
-        .select("doc_id", F.xxhash64("line").alias("line"), words(F.regexp_replace("line", "[0-9]+", "0")).alias("tokens"))
-        .dropDuplicates(["doc_id", "line"])
+    tokens = durable(
+        found.select("doc_id", F.xxhash64("text").alias("line"), words(F.regexp_replace("text", "[0-9]+", "0")).alias("tokens"))
     )
     first = tokens.toDF("first_doc", "first_line", "first_tokens")
     equal = F.size(F.filter(F.zip_with("tokens", "first_tokens", lambda a, b: a == b), lambda same: same))
@@ -120,26 +136,36 @@ def _alike(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """Lines whose template an earlier document has used: doc_id and ``lines`` (their hashes), one row per document.
 
-    ``docs`` has doc_id and text.  "Earlier" is the smaller doc_id.  Lines of
-    fewer than four tokens recur by chance and are left out, as are documents
-    without an id.
+    ``docs`` has doc_id and text.  "Earlier" is the smaller doc_id.  A line of
+    one to three tokens recurs if three documents and a thousandth of all rows
+    share it.  Blank lines and documents without an id are left out.
     """
+    known = docs.where(F.col("doc_id").isNotNull())
+    enough = max(SHORT_LINE_DOCS, SHORT_LINE_SHARE * known.count())
     in_order = Window.partitionBy("stretch").orderBy("doc_id", "line")
-    met = durable(
-        line_stretches(docs.where(F.col("doc_id").isNotNull()))
+    later = (
+        line_stretches(known)
         .withColumn("first", F.first(F.struct("doc_id", "line", "words")).over(in_order))
         .where(F.col("doc_id") > F.col("first.doc_id"))
-        .select(
+    )
+    met = durable(
+        later.select(
             "doc_id",
             "line",
             F.col("first.doc_id").alias("first_doc"),
             F.col("first.line").alias("first_line"),
             (F.col("words") == F.col("first.words")).alias("same"),
-        )
+            (F.col("words") == 0).alias("short"),
+        ).distinct()
+    )
+    short = met.where("short")
+    frequent = (
+        short.groupBy("first_doc", "first_line").agg(F.count_distinct("doc_id").alias("others")).where(F.col("others") + 1 >= enough)
     )
-    same = met.where("same").select("doc_id", "line").distinct()
-    pairs = met.where(~F.col("same")).drop("same").distinct().join(same, ["doc_id", "line"], "left_anti")
-    return same.union(_alike(docs, pairs)).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    same = met.where("same AND NOT short").select("doc_id", "line")
+    found = same.union(short.join(frequent, ["first_doc", "first_line"], "left_semi").select("doc_id", "line"))
+    pairs = met.where("NOT same").select("doc_id", "line", "first_doc", "first_line")
+    return found.union(_alike(docs, pairs)).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:

@@ -97,6 +97,14 @@ def test_lines_share_a_template_when_half_of_their_words_do(spark):
     assert found == {1: rows[0][1], 2: "the new road goes on", 3: "user groups meet here every week"}
 
 
+def test_short_lines_recur_if_enough_documents_share_them(spark):
+    rows = [(k, f"All rights reserved.\nComments ({k})\n{k % 2}\n\n{text_of(k, 9)}", "a") for k in range(4)]
+    rows += [(4, "Read on\n17", "a"), (5, "Read on\n18", "a")]
+    found = {row.doc_id: row.text for row in line_templates.drop_recurring_lines(table(spark, rows)).collect()}
+    expected = {k: text for k, text, _ in rows} | {k: f"{k % 2}\n\n{text_of(k, 9)}" for k in range(1, 4)}
+    assert found == expected
+
+
 def test_mix_reaches_its_targets(spark):
     sizes = {"a": 5000, "b": 40000, "c": 40000, None: 3000}
     rows = [(len(str(source)) * 1000 + k + 10_000 * j, "w " * (size // 50), source) for j, (source, size) in enumerate(sizes.items()) for k in range(50)]
