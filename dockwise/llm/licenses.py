@@ -5,7 +5,8 @@ the notices that hold the same run.  A vote's offset (its place in the document
 notice) is its diagonal: an unchanged notice puts all its votes on one, a
 notice with words added or removed on a few neighbouring ones.  Neighbouring
 diagonals are merged and the span is accepted when enough of the notice's
-words are found in it.
+words are found in it, among them unchanged those that tell it from the
+notices of related licenses.
 """
 
 from __future__ import annotations
@@ -37,6 +38,10 @@ NOTICES = [
     ("apache-2", "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license"),
+    ("cc-by-nc-nd", "this work is licensed under a creative commons attribution noncommercial noderivatives 4 0 international license"),
+    ("cc-by-nc-sa", "this work is licensed under a creative commons attribution noncommercial sharealike 4 0 international license"),
+    ("cc-by-nd", "this work is licensed under a creative commons attribution noderivatives 4 0 international license"),
     ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license"),
     ("gpl-3", "this work is licensed under the gnu general public license version 3"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
@@ -46,6 +51,20 @@ NOTICES = [
     ("unlicense", "this is free and unencumbered software released into the public domain"),
 ]
 
+# Words in a row that tell related licenses apart: a notice that holds them is found only where they stand unchanged.
+DISTINCTIVE = {
+    "gnu affero general",
+    "gnu general public",
+    "license version 3",
+    "license v 2",
+    "attribution 4 0",
+    "attribution noderivatives 4",
+    "attribution noncommercial 4",
+    "attribution sharealike 4",
+    "noncommercial noderivatives 4",
+    "noncommercial sharealike 4",
+}
+
 GRAM = 3
 MAX_DRIFT = 4
 MIN_COVERED = 0.75
@@ -70,16 +89,18 @@ def run_hashes(text: bytes, known: dict[bytes, int]) -> np.ndarray:
 
 
 def _positions(spark: SparkSession, phrases: list[tuple[str, str]], notices: list[tuple[str, str]]) -> DataFrame:
-    """One row per three-word run of every phrase and notice: its hash and place."""
+    """One row per three-word run of every phrase and notice: its hash and place, and the places of its distinctive runs."""
     rows = []
     for exact, group in ((True, phrases), (False, notices)):
         for label, sentence in group:
-            size = len(sentence.split())
+            found = sentence.split()
+            size = len(found)
+            needed = [at for at in range(size - GRAM + 1) if " ".join(found[at : at + GRAM]) in DISTINCTIVE]
             if size < GRAM:
                 raise ValueError(f"'{sentence}' has fewer than {GRAM} words")
             template = len(rows)
-            rows += [(template, label, exact, size, at, int(run)) for at, run in enumerate(run_hashes(sentence.encode(), _WordHashes()))]
-    return spark.createDataFrame(rows, "template int, label string, exact boolean, template_words int, at int, run long")
+            rows += [(template, label, exact, size, needed, at, int(run)) for at, run in enumerate(run_hashes(sentence.encode(), _WordHashes()))]
+    return spark.createDataFrame(rows, "template int, label string, exact boolean, template_words int, needed array<int>, at int, run long")
 
 
 def document_runs(docs: DataFrame) -> DataFrame:
@@ -107,7 +128,8 @@ def scan_licenses(
     """License spans in ``docs`` (doc_id, text): doc_id, label, exact, first_word, last_word, covered.
 
     ``exact`` spans are the places where a phrase's words stand one after the
-    other; other spans hold at least three quarters of a notice's words.
+    other; other spans hold at least three quarters of a notice's words and all
+    of its distinctive ones.
     Words count from 0.  Null, empty and shorter texts have no spans; rows
     that share an id are taken as one document, and a row repeated in full
     adds nothing.  Other columns are not read.
@@ -116,7 +138,7 @@ def scan_licenses(
     # The table of notices is a constant of the library: broadcasting it moves no document.
     votes = document_runs(docs).join(F.broadcast(positions), "run")
     diagonals = votes.groupBy(
-        "doc_id", "template", "label", "exact", "template_words", (F.col("pos") - F.col("at")).alias("diagonal")
+        "doc_id", "template", "label", "exact", "template_words", "needed", (F.col("pos") - F.col("at")).alias("diagonal")
     ).agg(F.collect_set("at").alias("places"), F.min("pos").alias("first"), F.max("pos").alias("last"))
     diagonals = durable(diagonals)  # few rows, read twice below
 
@@ -126,7 +148,7 @@ def scan_licenses(
     notice = (
         diagonals.where(~F.col("exact"))
         .withColumn("span", F.sum(F.coalesce(apart, F.lit(False)).cast("int")).over(along))
-        .groupBy("doc_id", "template", "label", "template_words", "span")
+        .groupBy("doc_id", "template", "label", "template_words", "needed", "span")
         .agg(
             F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
             F.min("first").alias("first"),
@@ -137,7 +159,7 @@ def scan_licenses(
             F.size(F.array_distinct(F.flatten(F.transform("places", lambda at: F.sequence(at, at + GRAM - 1))))),
         )
         .withColumn("covered", F.col("found") / F.col("template_words"))
-        .where(F.col("covered") >= MIN_COVERED)
+        .where((F.col("covered") >= MIN_COVERED) & (F.size(F.array_except("needed", "places")) == 0))
     )
     last_word = (F.col("last") + GRAM - 1).alias("last_word")
     return phrase.select(

@@ -107,6 +107,24 @@ def test_license_phrases_and_changed_notices(spark, docs, empty):
     assert licenses.license_report(empty).count() == 0
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free Software Foundation, either version 3"
+    commons = "This work is licensed under a Creative Commons {} International License."
+    texts = {
+        "gpl": gnu.format("General Public"),
+        "agpl-3": gnu.format("Affero General Public"),
+        "": gnu.format("Lesser General Public"),
+        "cc-by": commons.format("Attribution 4.0"),
+        "cc-by-sa": commons.format("Attribution-ShareAlike 4.0"),
+        "cc-by-nc": commons.format("Attribution-NonCommercial 4.0"),
+        "cc-by-nc-sa": commons.format("Attribution-NonCommercial-ShareAlike 4.0"),
+        "cc-by-nd": commons.format("Attribution-NoDerivatives 4.0"),
+    }
+    table = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    found = {row.doc_id: row.labels for row in licenses.license_report(table).collect()}
+    assert found == dict(enumerate(texts))
+
+
 def test_pieces_spell_every_text(spark, docs, empty):
     encoded = pieces.encode(docs, model_path(), n_best=3)
     rows = encoded.collect()
