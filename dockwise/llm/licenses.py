@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockwise.llm.text import count_words, durable, whole_text
+from dockwise.llm.text import count_words, durable, same_document, unnamed, whole_text
 
 # Words are made of ASCII letters and digits and of everything beyond ASCII.
 NO_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -104,20 +104,22 @@ def _positions(spark: SparkSession, phrases: list[tuple[str, str]], notices: lis
 
 
 def document_runs(docs: DataFrame) -> DataFrame:
-    """(doc_id, pos, run) for every run of three words of every whole text."""
+    """(doc_id, unnamed, pos, run) for every run of three words of every whole text."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _WordHashes()
         for batch in batches:
             for part in range(0, batch.num_rows, 200):  # a few texts at a time: each word becomes a row
                 rows = batch.slice(part, 200)
-                found = [run_hashes(text, known) for text in rows.column(1).to_pylist()]
+                found = [run_hashes(text, known) for text in rows.column(2).to_pylist()]
                 lengths = [len(x) for x in found]
                 places = np.concatenate([np.arange(n, dtype=np.int32) for n in lengths])
-                doc = rows.column(0).take(pa.array(np.repeat(np.arange(len(lengths)), lengths)))
-                yield pa.RecordBatch.from_arrays([doc, pa.array(places), pa.array(np.concatenate(found))], ["doc_id", "pos", "run"])
+                of = pa.array(np.repeat(np.arange(len(lengths)), lengths))
+                columns = [rows.column(0).take(of), rows.column(1).take(of), pa.array(places), pa.array(np.concatenate(found))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "unnamed", "pos", "run"])
 
-    return docs.select("doc_id", whole_text().cast("binary").alias("text")).mapInArrow(runs, "doc_id long, pos int, run long")
+    texts = docs.select("doc_id", unnamed().alias("unnamed"), whole_text().cast("binary").alias("text"))
+    return texts.mapInArrow(runs, "doc_id long, unnamed long, pos int, run long")
 
 
 def scan_licenses(
@@ -125,30 +127,31 @@ def scan_licenses(
     phrases: list[tuple[str, str]] | None = None,
     notices: list[tuple[str, str]] | None = None,
 ) -> DataFrame:
-    """License spans in ``docs`` (doc_id, text): doc_id, label, exact, first_word, last_word, covered.
+    """License spans in ``docs`` (doc_id, text): doc_id, unnamed, label, exact, first_word, last_word, covered.
 
     ``exact`` spans are the places where a phrase's words stand one after the
     other; other spans hold at least three quarters of a notice's words and all
     of its distinctive ones.
     Words count from 0.  Null, empty and shorter texts have no spans; rows
     that share an id are taken as one document, and a row repeated in full
-    adds nothing.  Other columns are not read.
+    adds nothing.  Rows without an id are told apart by ``unnamed``, a hash of
+    their text that is null for all others.  Other columns are not read.
     """
     positions = _positions(docs.sparkSession, PHRASES if phrases is None else phrases, NOTICES if notices is None else notices)
     # The table of notices is a constant of the library: broadcasting it moves no document.
     votes = document_runs(docs).join(F.broadcast(positions), "run")
     diagonals = votes.groupBy(
-        "doc_id", "template", "label", "exact", "template_words", "needed", (F.col("pos") - F.col("at")).alias("diagonal")
+        "doc_id", "unnamed", "template", "label", "exact", "template_words", "needed", (F.col("pos") - F.col("at")).alias("diagonal")
     ).agg(F.collect_set("at").alias("places"), F.min("pos").alias("first"), F.max("pos").alias("last"))
     diagonals = durable(diagonals)  # few rows, read twice below
 
     phrase = diagonals.where(F.col("exact") & (F.size("places") == F.col("template_words") - GRAM + 1))
-    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    along = Window.partitionBy("doc_id", "unnamed", "template").orderBy("diagonal")
     apart = F.col("diagonal") - F.lag("diagonal").over(along) > MAX_DRIFT
     notice = (
         diagonals.where(~F.col("exact"))
         .withColumn("span", F.sum(F.coalesce(apart, F.lit(False)).cast("int")).over(along))
-        .groupBy("doc_id", "template", "label", "template_words", "needed", "span")
+        .groupBy("doc_id", "unnamed", "template", "label", "template_words", "needed", "span")
         .agg(
             F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
             F.min("first").alias("first"),
@@ -163,9 +166,9 @@ def scan_licenses(
     )
     last_word = (F.col("last") + GRAM - 1).alias("last_word")
     return phrase.select(
-        "doc_id", "label", F.lit(True).alias("exact"), F.col("first").alias("first_word"), last_word, F.lit(1.0).alias("covered")
+        "doc_id", "unnamed", "label", F.lit(True).alias("exact"), F.col("first").alias("first_word"), last_word, F.lit(1.0).alias("covered")
     ).unionByName(
-        notice.select("doc_id", "label", F.lit(False).alias("exact"), F.col("first").alias("first_word"), last_word, "covered")
+        notice.select("doc_id", "unnamed", "label", F.lit(False).alias("exact"), F.col("first").alias("first_word"), last_word, "covered")
     )
 
 
@@ -174,11 +177,12 @@ def license_report(docs: DataFrame) -> DataFrame:
 
     n_words, n_base (places of naming phrases), first_word and last_word (their
     smallest and largest start, else null), base_labels, labels (with those of
-    notices) and score, the best-covered span's share of its notice.
+    notices) and score, the best-covered span's share of its notice.  Rows
+    without an id are reported too, each by its own text.
     """
     by_document = (
         scan_licenses(docs)
-        .groupBy("doc_id")
+        .groupBy("doc_id", "unnamed")
         .agg(
             F.count(F.when(F.col("exact"), 1)).alias("n_base"),
             F.min(F.when(F.col("exact"), F.col("first_word"))).cast("long").alias("first_word"),
@@ -188,9 +192,9 @@ def license_report(docs: DataFrame) -> DataFrame:
             F.max("covered").alias("score"),
         )
     )
-    sizes = docs.select("doc_id", count_words(whole_text(), NO_WORD).alias("n_words"))
-    return sizes.join(by_document, "doc_id", "left").select(
-        "doc_id",
+    sizes = docs.select("doc_id", unnamed().alias("unnamed"), count_words(whole_text(), NO_WORD).alias("n_words"))
+    return sizes.alias("d").join(by_document.alias("f"), same_document("d", "f"), "left").select(
+        "d.doc_id",
         "n_words",
         F.coalesce("n_base", F.lit(0).cast("long")).alias("n_base"),
         "first_word",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockwise.llm.text import count_words, durable, whole_text
+from dockwise.llm.text import count_words, durable, same_document, unnamed, whole_text
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
@@ -68,18 +68,10 @@ def reading_moment(place: Column, slope: Column) -> Column:
     return F.when(slope == 0, place).otherwise(curved)
 
 
-def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
-    """Words that the mix takes from every document, ordered by the moment at which training first reads it.
-
-    ``docs`` has doc_id, text and source.  Returns doc_id, size, source_size,
-    target, taken (words, those of a second round included), first_read and
-    second_read (moments from 0 to 1, null where the document is not read).
-    The words taken from a source are its target, rounded down: the last
-    document is read as far as the target goes.  Null texts have size 0 and
-    are not taken; a null source is a source; repeated rows count each.
-    """
-    counted = docs.select("doc_id", "source", count_words(whole_text()).alias("size"))
-    sized = durable(counted.withColumn("order", F.xxhash64(F.lit(seed), "doc_id")))
+def _readings(docs: DataFrame, seed: int) -> DataFrame:
+    """The columns of :func:`mix_sources` and ``unnamed``, in no order."""
+    counted = docs.select("doc_id", unnamed().alias("unnamed"), "source", count_words(whole_text()).alias("size"))
+    sized = durable(counted.withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "unnamed")))
     targets = source_targets(sized)
     # Running totals in two steps, so that a source of any size is spread over
     # many tasks: whole runs of the order first, then documents inside a run.
@@ -92,10 +84,10 @@ def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
         .select("source", "run", F.coalesce(F.sum("run_size").over(earlier), F.lit(0)).alias("run_start"))
     )
     plan = starts.alias("s").join(targets.alias("t"), F.expr("s.source <=> t.source")).select("s.*", "source_size", "weight_no", "target")
-    inside = Window.partitionBy("source", "run").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "run").orderBy("order", "doc_id", "unnamed", "size").rowsBetween(Window.unboundedPreceding, -1)
     offsets = in_runs.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
     placed = offsets.alias("d").join(plan.alias("p"), F.expr("d.source <=> p.source AND d.run = p.run")).select(
-        "doc_id", "size", "source_size", "weight_no", "target", (F.col("run_start") + F.col("inside")).alias("start")
+        "doc_id", "unnamed", "size", "source_size", "weight_no", "target", (F.col("run_start") + F.col("inside")).alias("start")
     )
     slope = F.get(F.array(*map(F.lit, SLOPES)), "weight_no")
     taken, reads = [], []
@@ -106,27 +98,44 @@ def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
         reads.append(F.when(words > 0, reading_moment(start / F.col("target"), slope)))
     return placed.select(
         "doc_id",
+        "unnamed",
         "size",
         "source_size",
         "target",
         sum(taken[1:], taken[0]).cast("long").alias("taken"),
         reads[0].alias("first_read"),
         reads[1].alias("second_read"),
-    ).orderBy(F.col("first_read").asc_nulls_last(), "doc_id")
+    )
+
+
+def mix_sources(docs: DataFrame, seed: int = 7) -> DataFrame:
+    """Words that the mix takes from every document, ordered by the moment at which training first reads it.
+
+    ``docs`` has doc_id, text and source.  Returns doc_id, size, source_size,
+    target, taken (words, those of a second round included), first_read and
+    second_read (moments from 0 to 1, null where the document is not read).
+    The words taken from a source are its target, rounded down: the last
+    document is read as far as the target goes.  Null texts have size 0 and
+    are not taken; a null source is a source; repeated rows count each,
+    and so do rows without an id.
+    """
+    return _readings(docs, seed).orderBy(F.col("first_read").asc_nulls_last(), "doc_id", "unnamed").drop("unnamed")
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     """The training mix: ``docs`` with their own columns, once per reading, in the order of reading.
 
     A reading that the target cuts short counts if it covers half of the
-    document.  Rows that share an id are read as often as the first of them.
+    document.  Rows that share an id are read as often as the first of them;
+    so are rows without an id that share their text.
     """
-    plan = mix_sources(docs).groupBy("doc_id").agg(
+    plan = _readings(docs, seed).groupBy("doc_id", "unnamed").agg(
         F.first("size").alias("size"), F.max("taken").alias("taken"), F.min("first_read").alias("one"), F.min("second_read").alias("two")
     )
     times = F.round(F.col("taken") / F.col("size")).cast("int")
     readings = plan.where("taken > 0").select(
-        F.col("doc_id").alias("key"), F.explode(F.slice(F.array("one", "two"), F.lit(1), times)).alias("moment")
+        "doc_id", "unnamed", F.explode(F.slice(F.array("one", "two"), F.lit(1), times)).alias("moment")
     )
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("key"))
-    return rows.join(readings, "key").orderBy("moment", "key").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", unnamed().alias("unnamed"))
+    joined = rows.alias("d").join(readings.alias("r"), same_document("d", "r"))
+    return joined.orderBy("moment", "d.doc_id", "d.unnamed").select("row.*")

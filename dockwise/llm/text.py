@@ -16,6 +16,16 @@ def whole_text(column: str | Column = "text") -> Column:
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))
 
 
+def unnamed(doc_id: str = "doc_id", text: str = "text") -> Column:
+    """Tells rows without an id apart, by their text; null where there is an id."""
+    return F.when(F.col(doc_id).isNull(), F.xxhash64(whole_text(text)))
+
+
+def same_document(a: str, b: str) -> Column:
+    """Whether the rows aliased ``a`` and ``b`` agree in doc_id and :func:`unnamed`."""
+    return F.expr(f"{a}.doc_id <=> {b}.doc_id AND {a}.unnamed <=> {b}.unnamed")
+
+
 def words(text: Column, between: str = SPACES) -> Column:
     """The words of a text, in order; splitting is several times faster than matching each word."""
     return F.array_remove(F.split(text, between), "")

@@ -123,6 +123,12 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mix_sources(table(spark, [])).count() == 0
 
 
+def test_mix_keeps_documents_without_an_id(spark):
+    rows = [(None if k % 2 else k, text_of(k, 20), "a") for k in range(40)]
+    found = [row.text for row in mixing.mixed_documents(table(spark, rows)).collect()]
+    assert len(found) == 60 and set(found) == {text for _, text, _ in rows}
+
+
 def test_vector_search_recall_and_odd_vectors(spark):
     vectors = np.random.default_rng(0).normal(size=(1500, 16)).astype(np.float32)
     rows = [(k, vector.tolist()) for k, vector in enumerate(vectors)]

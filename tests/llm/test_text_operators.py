@@ -125,6 +125,13 @@ def test_related_licenses_are_told_apart(spark):
     assert found == dict(enumerate(texts))
 
 
+def test_licenses_of_documents_without_an_id(spark):
+    texts = ["under the MIT License", "no license here", "apache license version 2"]
+    table = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string")
+    found = licenses.license_report(table).collect()
+    assert sorted((row.n_words, row.labels, row.n_base) for row in found) == [(3, "", 0), (4, "apache-2", 1), (4, "mit", 1)]
+
+
 def test_pieces_spell_every_text(spark, docs, empty):
     encoded = pieces.encode(docs, model_path(), n_best=3)
     rows = encoded.collect()
