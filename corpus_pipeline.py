@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockwise.llm import line_templates, mixing, pieces, quality_rules, simhash
 from dockwise.llm.jobs import tokenizer_path
@@ -32,9 +33,21 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mixed_documents(docs)
 
 
+def written_position() -> Column:
+    """A number that grows with the place at which Spark wrote a row: by part, file of the part, and row of the file.
+
+    Reading packs files by size, so the rows themselves come in another order.
+    """
+    name = F.col("_metadata.file_name")
+    part = F.regexp_extract(name, r"^part-(\d+)", 1).cast("long")
+    file = F.regexp_extract(name, r"-c(\d+)\.", 1).cast("long")
+    return F.shiftleft(part, 44) + F.shiftleft(file, 32) + F.col("_metadata.row_index")
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document of the mix into SentencePiece pieces."""
-    return pieces.encode(docs, tokenizer_path())
+    """Encode every document of the mix into SentencePiece pieces; ``position`` is the order in which training reads them."""
+    in_order = docs.select("doc_id", "text", written_position().alias("position")).orderBy("position")
+    return pieces.encode(in_order, tokenizer_path(), keep=("position",))
 
 
 STAGES = [

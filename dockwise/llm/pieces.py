@@ -184,17 +184,18 @@ class TextSegmenter:
         return results
 
 
-def encode(docs: DataFrame, model_path: str, n_best: int = 1) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, n_best: int = 1, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ``n_best`` best segmentations of every whole text.
 
     Returns doc_id, choice (1 is the best), score, n_pieces, pieces (ids) and
     exact (decoding gives the text back).  A null or empty text has one
     segmentation without pieces; short texts can have fewer than ``n_best``.
-    Repeated rows are encoded each; other columns are not read.
+    Repeated rows are encoded each; of the other columns those in ``keep`` are
+    returned too.
     """
     with open(model_path, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast({"model": file.read()})
-    names = ["doc_id", "choice", "score", "n_pieces", "pieces", "exact"]
+    names = ["doc_id", "choice", "score", "n_pieces", "pieces", "exact", *keep]
 
     def segmented(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         worker = shared.value  # one per Python worker, so known words serve all of its tasks
@@ -204,21 +205,25 @@ def encode(docs: DataFrame, model_path: str, n_best: int = 1) -> DataFrame:
         for batch in batches:
             for part in range(0, batch.num_rows, 500):
                 rows = batch.slice(part, 500)
-                found = []
+                found, counts = [], []
                 for doc, text in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
                     choices = segment(text)
                     exact = segment.lattice.decode(choices[0][1].tolist()) == text  # every choice spells the same words
                     found += [(doc, choice, score, ids, exact) for choice, (score, ids) in enumerate(choices, 1)]
+                    counts.append(len(choices))
                 doc, choice, score, ids, exact = zip(*found)
                 lengths = np.array([len(x) for x in ids], np.int32)
                 pieces = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(np.concatenate(ids))
                 )
                 columns = [pa.array(doc, pa.int64()), pa.array(choice, pa.int32()), pa.array(score), pa.array(lengths), pieces, pa.array(exact)]
+                of = pa.array(np.repeat(np.arange(len(counts)), counts))
+                columns += [column.take(of) for column in rows.columns[2:]]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
-    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(
-        segmented, "doc_id long, choice int, score double, n_pieces int, pieces array<int>, exact boolean"
+    kept = "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return docs.select("doc_id", whole_text().alias("text"), *keep).mapInArrow(
+        segmented, f"doc_id long, choice int, score double, n_pieces int, pieces array<int>, exact boolean{kept}"
     )
 
 

@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
+import corpus_pipeline
 from dockwise.llm import licenses, pieces, quality_rules, token_counts
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, kept string, n_words string"
@@ -141,6 +142,20 @@ def test_pieces_spell_every_text(spark, docs, empty):
     assert pieces.encode(empty, model_path()).count() == 0
 
 
+def test_encoding_keeps_the_order_of_the_mix(spark, scratch_dir):
+    # Later files are larger, so that reading them again starts with the last one; ids fall and repeat.
+    rows = [(k, 9 - k // 2 % 10, SENTENCE * (1 + k)) for k in range(40)]
+    mix = spark.createDataFrame(rows, "place long, doc_id long, text string").repartitionByRange(4, "place").sortWithinPartitions("place")
+    path = os.path.join(scratch_dir, "mix")
+    mix.select("doc_id", "text").write.option("maxRecordsPerFile", 4).parquet(path)
+    found = corpus_pipeline.encode(spark, spark.read.parquet(path), "")
+    encoded = os.path.join(scratch_dir, "encoded")
+    found.write.parquet(encoded)
+    ordered = spark.read.parquet(encoded).orderBy("position").collect()
+    assert [row.doc_id for row in ordered] == [doc for _, doc, _ in rows]
+    assert [row.n_pieces for row in ordered] == sorted(row.n_pieces for row in ordered)
+
+
 def test_best_segmentations_are_those_of_a_unigram_model():
     with open(model_path(), "rb") as file:
         proto = sentencepiece_model_pb2.ModelProto.FromString(file.read())
