@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.llm import licenses, line_templates, mixing, pieces, quality_rules, simhash, token_counts, toxicity, vector_search, weak_quality
+from dockwise.llm import language_model, licenses, line_templates, mixing, pieces, quality_rules, simhash, token_counts, toxicity, vector_search, weak_quality
 from dockwise.sources.tables import table_path
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -71,3 +71,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return vector_search.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; a seventh of them, by a hash of the id, is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(_table(spark, folder, "documents"), held_out)
