@@ -14,14 +14,13 @@ _WORD = 64
 
 def _bit_of_rank(words: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """Position of the set bit of each word that has ``rank`` set bits below it."""
-    place = np.zeros(len(words), np.uint64)
-    rank = rank.astype(np.uint64)
+    place, rank = np.zeros(len(words), np.uint8), rank.astype(np.uint8)
     for width in (32, 16, 8, 4, 2, 1):
-        below = np.bitwise_count(words & np.uint64((1 << width) - 1)).astype(np.uint64)
+        below = np.bitwise_count(words & np.uint64((1 << width) - 1))
         up = rank >= below
-        rank -= np.where(up, below, 0).astype(np.uint64)
-        shift = np.where(up, width, 0).astype(np.uint64)
-        words, place = words >> shift, place + shift
+        rank -= below * up
+        place += up * np.uint8(width)
+        words = np.where(up, words >> np.uint64(width), words)
     return place.astype(np.int64)
 
 
@@ -58,13 +57,26 @@ class RisingNumbers:
         at = inside * _WORD + _bit_of_rank(~self.bits[inside], high - zeros[inside])
         return np.where(word < len(self.bits), at - high, self.count)
 
-    def next_from(self, least: np.ndarray) -> np.ndarray:
-        """The place of the first number that is ``least`` or more; the count if there is none."""
+    def _next(self, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the first number that is ``least`` or more, and whether it is ``least``."""
         high, low = least >> self.low_bits, (least & ((1 << self.low_bits) - 1)).astype(self.low.dtype)
         first = np.where(high > 0, self._ended(np.maximum(high - 1, 0)), 0)
-        end = self._ended(high)
-        while (open_ := first < end).any():  # numbers of one high part rise by their low part
-            middle = np.minimum((first + end) >> 1, self.count - 1)
-            below = open_ & (self.low[middle] < low)
-            first, end = np.where(below, middle + 1, first), np.where(open_ & ~below, middle, end)
-        return first
+        last = self._ended(high)
+        end, going = last.copy(), np.flatnonzero(first < last)
+        while len(going):  # numbers of one high part rise by their low part
+            middle = (first[going] + end[going]) >> 1
+            below = self.low[middle] < low[going]
+            first[going[below]], end[going[~below]] = middle[below] + 1, middle[~below]
+            going = going[first[going] < end[going]]
+        met = first < last
+        met[met] = self.low[first[met]] == low[met]
+        return first, met
+
+    def next_from(self, least: np.ndarray) -> np.ndarray:
+        """The place of the first number that is ``least`` or more; the count if there is none."""
+        return self._next(least)[0]
+
+    def find(self, number: np.ndarray) -> np.ndarray:
+        """The first place of each ``number``, or -1."""
+        place, met = self._next(number)
+        return np.where(met, place, -1)

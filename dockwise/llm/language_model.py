@@ -19,6 +19,7 @@ import mmap
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,20 +53,34 @@ def block_grams(texts: list[bytes], order: int) -> BlockGrams:
     numbers[b"\n"]
     split = [text.lower().split() + [b"\n"] for text in texts]
     size = np.array([len(words) for words in split], np.int64)
-    words = np.fromiter((numbers[word] for own in split for word in own), np.int64, size.sum())
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))[words]
+    words = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64, size.sum())
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
     place = np.arange(len(words)) - np.repeat(np.cumsum(size) - size, size)
-    each, held = [hashes | np.uint64(1)], [np.ones(len(words), bool)]
+    keys, found = np.unique(hashes | np.uint64(1), return_inverse=True)
+    grams = [found[words]]
+    gram, hashes = hashes[words] | np.uint64(1), hashes[words]
     for k in range(1, order):
         # The hash of the n-gram that ends a word earlier, mixed with the word's own.
-        before = np.roll(each[-1], 1) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = ((before ^ (before >> np.uint64(32))) + hashes) * np.uint64(0xD6E8FEB86659FD93)
-        each.append((mixed ^ (mixed >> np.uint64(32))) & ~np.uint64(1))
-        held.append(place >= k)
-    keys, found = np.unique(np.concatenate([x[own] for x, own in zip(each, held)]), return_inverse=True)
-    grams = np.full((order, len(words)), -1)
-    grams[np.stack(held)] = found
-    return BlockGrams(words, np.repeat(np.arange(len(texts)), size), keys, grams)
+        before = np.roll(gram, 1) * np.uint64(0x9E3779B97F4A7C15)
+        gram = ((before ^ (before >> np.uint64(32))) + hashes) * np.uint64(0xD6E8FEB86659FD93)
+        gram = (gram ^ (gram >> np.uint64(32))) & ~np.uint64(1)
+        more, found = np.unique(gram[place >= k], return_inverse=True)
+        grams.append(np.full(len(words), -1))
+        grams[k][place >= k] = found + len(keys)
+        keys = np.concatenate([keys, more])
+    order_of = np.argsort(keys, kind="stable")  # merges the rising parts
+    place_of = np.full(len(keys) + 1, -1)  # the last one is for tokens without such an n-gram
+    place_of[order_of] = np.arange(len(keys))
+    return BlockGrams(words, np.repeat(np.arange(len(texts)), size), keys[order_of], place_of[np.stack(grams)])
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """The numbers with all their first bytes first, then all second ones and so on, so that they compress well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpacked(data: bytes | pa.Buffer, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 def _mapped(arrays: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -106,13 +121,11 @@ class _Level:
         """The number of each n-gram, or -1."""
         if not self.words.count:
             return np.full(len(context), -1)
-        start, end = self.pointers[context], self.pointers[context + 1]
+        asked, back = np.unique(context, return_inverse=True)
+        start, end = self.pointers[asked], self.pointers[asked + 1]
         base = np.where(start > 0, self.words[np.maximum(start - 1, 0)], 0)
-        wanted = base + word + 1
-        place = self.words.next_from(wanted)
-        inside = (place >= start) & (place < end)
-        inside[inside] = self.words[place[inside]] == wanted[inside]
-        return np.where(inside, place, -1)
+        place = self.words.find(base[back] + word + 1)
+        return np.where(place < end[back], place, -1)
 
 
 class NgramTrie:
@@ -131,8 +144,9 @@ class NgramTrie:
         node, nodes = block.words, len(single)
         for k in range(1, order):
             gram, shorter, context = block.grams[k][1:], block.grams[k - 1][1:], block.grams[k - 1][:-1]
-            distinct, first = np.unique(gram, return_index=True)
-            first = first[distinct >= 0]
+            first = np.full(len(block.keys) + 1, -1)  # a token that has the n-gram; the last one is for tokens without any
+            first[gram] = np.arange(len(gram))
+            first = first[:-1][first[:-1] >= 0]
             known[gram[first]] = (counts[gram[first]] + PRIOR * known[shorter[first]]) / (counts[context[first]] + PRIOR)
             first = first[counts[gram[first]] > 0]
             first = first[np.lexsort((block.words[1:][first], node[:-1][first]))]
@@ -200,25 +214,25 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFr
         grams = block_grams(block.column("text").to_pylist(), order)
         learned = ~np.array(block.column("held_out").to_pylist(), bool)[grams.text]
         places = np.where(learned, grams.grams, -1) + 1
-        counts = np.bincount(places.ravel(), minlength=len(grams.keys) + 1)[1:].astype(np.uint32)
+        counts = np.bincount(places.ravel(), minlength=len(grams.keys) + 1)[1:]
         bounds = [0, *np.searchsorted(grams.keys, edges).tolist(), len(grams.keys)]
         held = [k for k in range(blocks) if bounds[k] < bounds[k + 1]]
-        part = lambda values: pa.array([values[bounds[k] : bounds[k + 1]].tobytes() for k in held], pa.binary())
+        part = lambda values: pa.array([packed(values[bounds[k] : bounds[k + 1]]) for k in held], pa.binary())
         number = block.column("block")[0].as_py()
         return pa.table([pa.array([number] * len(held)), pa.array(held, pa.int64()), part(grams.keys), part(counts)], ["block", "shard", "keys", "counts"])
 
     def add_up(shard: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in shard.column("keys")])
-        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in shard.column("counts")])
+        keys = np.concatenate([unpacked(x.as_buffer(), np.uint64) for x in shard.column("keys")])
+        counts = np.concatenate([unpacked(x.as_buffer()) for x in shard.column("counts")])
         distinct, place = np.unique(keys, return_inverse=True)
         total = np.bincount(place, counts, len(distinct)).astype(np.int64)[place]
         ends = np.cumsum([len(x.as_buffer()) // 8 for x in shard.column("keys")])
-        answers = pa.array([part.tobytes() for part in np.split(total, ends[:-1])], pa.binary())
+        answers = pa.array([packed(part) for part in np.split(total, ends[:-1])], pa.binary())
         return pa.table([shard.column("block"), shard.column("shard"), answers], ["block", "shard", "counts"])
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         grams = block_grams(block.column("text").to_pylist(), order)
-        counts = np.frombuffer(b"".join(answers.sort_by("shard").column("counts").to_pylist()), np.int64)
+        counts = np.concatenate([unpacked(x.as_buffer()) for x in answers.sort_by("shard").column("counts")])
         known = counts[grams.grams[0]]
         scores = NgramTrie(grams, counts, tokens, vocabulary).score(grams.words, grams.text)
         by_text = lambda values: np.bincount(grams.text, values, len(block))
