@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.llm.elias_fano import RisingNumbers
-from dockwise.llm.text import whole_text
+from dockwise.llm.text import packed, unpacked, whole_text
 
 ORDER = 2
 PRIOR = 100.0  # occurrences that the shorter n-gram's probability counts for
@@ -74,15 +74,6 @@ def block_grams(texts: list[bytes], order: int) -> BlockGrams:
     return BlockGrams(words, np.repeat(np.arange(len(texts)), size), keys[order_of], place_of[np.stack(grams)])
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """The numbers with all their first bytes first, then all second ones and so on, so that they compress well."""
-    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes()
-
-
-def unpacked(data: bytes | pa.Buffer, kind: type = np.int64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
-
-
 def _mapped(arrays: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """The arrays side by side in one memory map, which the system takes back as soon as it is dropped."""
     sizes = [-(-array.nbytes // 8) * 8 for array in arrays.values()]

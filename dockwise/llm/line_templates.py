@@ -1,39 +1,40 @@
 """Dropping lines that recur across documents, by their template rather than their exact words.
 
-A template tree leads a line to its leaf by the number of its tokens and the
-first of them.  In a leaf, lines share a template if at least half of their
-tokens, and no fewer than four, are equal place by place; all others are
-variable fields, and so are numbers anywhere.  Lines worth comparing meet by
-the stretches of tokens they have in common: the whole line, its halves and up
-to eight bands of at most three tokens, spread over the line.  In each the first line stands for the template, so the
-work grows with the lines and not with their pairs.  The first document that
-uses a template keeps its line.
-
-Lines of one to three tokens have to be equal but for numbers.  They also recur
-by chance, so they count only where enough of all documents share them.
+A template tree leads a line to its leaf by the number of its words and the
+first of them.  In a leaf two lines share a template if two thirds of their
+words, and no fewer than four, are equal place by place; all others are
+variable fields, and so are numbers anywhere.  The first document that uses a
+template keeps its line.
+
+Lines with that many equal words agree in one of a few short stretches, one
+more than there may be variable fields.  Most stretches occur once, so blocks of
+documents first exchange the stretches' hashes alone.  Only lines with a
+stretch in common then meet, each different line once, and are compared word by
+word.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwise.llm.text import durable, whole_text, words
+from dockwise.llm.text import packed, unpacked
 
 MIN_EQUAL = 4
-BANDS = 8
-BAND_TOKENS = 3
-# Documents that share a line of fewer than MIN_EQUAL tokens before it counts as recurring: so many, and this share of all.
+# Documents that share a line of fewer than MIN_EQUAL words before it counts as recurring.
 SHORT_LINE_DOCS = 3
-SHORT_LINE_SHARE = 0.001
+BLOCK_BYTES = 8 << 20
 _NUMBERS = re.compile(rb"[0-9]+")
 _LETTER = re.compile(rb"[A-Za-z\x80-\xFF]")
+_WORD = re.compile(rb"[0-9A-Za-z\x80-\xFF]")
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -43,143 +44,184 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _stretches(tokens: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The stretches by which lines meet others of their leaf: number of the line, hash of all its words, hash of the stretch.
-
-    Short lines have one stretch, and 0 for the hash of their words.
-    """
-    size = np.array([len(x) for x in tokens], np.int64)
+def most_variable(size: np.ndarray) -> np.ndarray:
+    """How many words may differ between lines of ``size`` words that share a template."""
+    return np.minimum(size // 3, size - MIN_EQUAL)
+
+
+@dataclass
+class TemplateLines:
+    """The lines of some texts that have words, with numbers masked and signs between words left out."""
+
+    text: np.ndarray
+    line: np.ndarray  # number of the line in its text
+    start: np.ndarray  # where its words start in ``words``
+    size: np.ndarray
+    words: np.ndarray  # hashes
+    whole: np.ndarray  # hash of all words
+    band_line: np.ndarray
+    band: np.ndarray  # hash of each stretch, with leaf and place
+
+
+def template_lines(texts: list[bytes]) -> TemplateLines:
+    numbers: defaultdict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    lines = [line for text in texts for line in text.split(b"\n")]
+    count = np.array([text.count(b"\n") + 1 for text in texts], np.int64)
+    tokens = [line.split() for text in texts for line in _NUMBERS.sub(b"0", text).split(b"\n")]
+    for k, own in enumerate(tokens):
+        if len(own) < MIN_EQUAL and own and not _LETTER.search(lines[k]):  # figures of a table, not a numbered heading
+            tokens[k] = lines[k].split()
+    length = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    each = np.fromiter(map(numbers.__getitem__, chain.from_iterable(tokens)), np.int64, length.sum())
+    is_word = np.fromiter((_WORD.search(token) is not None for token in numbers), bool, len(numbers))[each]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
+    size = np.bincount(np.repeat(np.arange(len(tokens)), length)[is_word], minlength=len(tokens))
+    held = np.flatnonzero(size)
+    text = np.repeat(np.arange(len(texts)), count)
+    line = np.arange(len(tokens)) - np.repeat(np.cumsum(count) - count, count)
+    words, size = hashes[each[is_word]], size[held]
     start = np.cumsum(size) - size
-    each = np.fromiter((xxhash.xxh64_intdigest(word) for line in tokens for word in line), np.uint64, size.sum())
-    place = np.arange(len(each)) - np.repeat(start, size)
-    # Sums up to each token: the difference of two is the hash of what stands between them.
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(each + _mixed(place.astype(np.uint64))), dtype=np.uint64)])
-    lines = np.flatnonzero(size)
-    leaf = np.zeros(len(size), np.uint64)
-    leaf[lines] = _mixed(each[start[lines]] + size[lines].astype(np.uint64))
-
-    def stretch(of: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-        ends = _mixed((first << 32 | end).astype(np.uint64))
-        return _mixed(sums[start[of] + end] - sums[start[of] + first] + leaf[of] + ends).view(np.int64)
-
-    whole = np.zeros(len(size), np.int64)
-    whole[lines] = stretch(lines, np.zeros(len(lines), np.int64), size[lines])
-    found = [(lines, whole[lines])]
-    whole[size < MIN_EQUAL] = 0
-    # One band more than the tokens that may differ: then a band without a difference is left.
-    differ = size - np.maximum(MIN_EQUAL, (size + 1) // 2)
-    bands = np.where(differ > 0, np.minimum(differ + 1, BANDS), 0)
-    for parts, most, longest in ((np.where(bands > 2, 2, 0), 2, size.max(initial=0)), (bands, BANDS, BAND_TOKENS)):
-        for k in range(most):
-            of = np.flatnonzero(parts > k)
-            first, end = (1 + (size[of] - 1) * n // parts[of] for n in (k, k + 1))
-            found.append((of, stretch(of, first, np.minimum(end, first + longest))))
-    of = np.concatenate([x for x, _ in found])
-    return of, whole[of], np.concatenate([x for _, x in found])
-
-
-def line_stretches(docs: DataFrame) -> DataFrame:
-    """(doc_id, line, words, stretch), all but the id as hashes, for every stretch of every line."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in range(0, batch.num_rows, 200):
-                rows = batch.slice(part, 200)
-                texts = rows.column(1).to_pylist()
-                lines = [text.split(b"\n") for text in texts]
-                tokens = [line.split() for text in texts for line in _NUMBERS.sub(b"0", text).split(b"\n")]
-                for k, line in enumerate(line for text in lines for line in text):
-                    if len(tokens[k]) < MIN_EQUAL and not _LETTER.search(line):  # figures of a table, not a numbered heading
-                        tokens[k] = line.split()
-                of, whole, stretch = _stretches(tokens)
-                # As Spark's xxhash64 gives them.
-                hashes = np.fromiter((xxhash.xxh64_intdigest(line, 42) for text in lines for line in text), np.uint64, len(tokens))
-                doc = np.repeat(np.arange(len(lines)), [len(text) for text in lines])
-                columns = [rows.column(0).take(pa.array(doc[of])), *map(pa.array, (hashes.view(np.int64)[of], whole, stretch))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "words", "stretch"])
-
-    return docs.select("doc_id", whole_text().cast("binary").alias("text")).mapInArrow(
-        cut, "doc_id long, line long, words long, stretch long"
-    )
-
-
-def _alike(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The ``pairs`` (doc_id, line, first_doc, first_line; lines by their hash) whose words share a template."""
-    wanted = (
-        pairs.select("doc_id", "line")
-        .union(pairs.select("first_doc", "first_line"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("wanted"))
-    )
-    found = (
-        docs.select("doc_id", "text")
-        .join(wanted, "doc_id")
-        .select("doc_id", "wanted", F.explode(F.split(whole_text(), "\n", -1)).alias("text"))
-        .where(F.array_contains("wanted", F.xxhash64("text")))
-        .select("doc_id", "text")
-        .distinct()
-    )
-    tokens = durable(
-        found.select("doc_id", F.xxhash64("text").alias("line"), words(F.regexp_replace("text", "[0-9]+", "0")).alias("tokens"))
-    )
-    first = tokens.toDF("first_doc", "first_line", "first_tokens")
-    equal = F.size(F.filter(F.zip_with("tokens", "first_tokens", lambda a, b: a == b), lambda same: same))
-    size = F.size("tokens")
-    return (
-        pairs.join(tokens, ["doc_id", "line"])
-        .join(first, ["first_doc", "first_line"])
-        .where((equal >= MIN_EQUAL) & (2 * equal >= size) & (size == F.size("first_tokens")))
-        .select("doc_id", "line")
-    )
-
-
-def recurring_lines(docs: DataFrame) -> DataFrame:
-    """Lines whose template an earlier document has used: doc_id and ``lines`` (their hashes), one row per document.
-
-    ``docs`` has doc_id and text.  "Earlier" is the smaller doc_id.  A line of
-    one to three tokens recurs if three documents and a thousandth of all rows
-    share it.  Blank lines and documents without an id are left out.
-    """
-    known = docs.where(F.col("doc_id").isNotNull())
-    enough = max(SHORT_LINE_DOCS, SHORT_LINE_SHARE * known.count())
-    in_order = Window.partitionBy("stretch").orderBy("doc_id", "line")
-    later = (
-        line_stretches(known)
-        .withColumn("first", F.first(F.struct("doc_id", "line", "words")).over(in_order))
-        .where(F.col("doc_id") > F.col("first.doc_id"))
-    )
-    met = durable(
-        later.select(
-            "doc_id",
-            "line",
-            F.col("first.doc_id").alias("first_doc"),
-            F.col("first.line").alias("first_line"),
-            (F.col("words") == F.col("first.words")).alias("same"),
-            (F.col("words") == 0).alias("short"),
-        ).distinct()
-    )
-    short = met.where("short")
-    frequent = (
-        short.groupBy("first_doc", "first_line").agg(F.count_distinct("doc_id").alias("others")).where(F.col("others") + 1 >= enough)
-    )
-    same = met.where("same AND NOT short").select("doc_id", "line")
-    found = same.union(short.join(frequent, ["first_doc", "first_line"], "left_semi").select("doc_id", "line"))
-    pairs = met.where("NOT same").select("doc_id", "line", "first_doc", "first_line")
-    return found.union(_alike(docs, pairs)).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-
-
-def drop_recurring_lines(docs: DataFrame) -> DataFrame:
+    place = (np.arange(len(words)) - np.repeat(start, size)).astype(np.uint64)
+    # Sums up to each word: the difference of two is the hash of what stands between them.
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(words + _mixed(place)), dtype=np.uint64)])
+    whole = _mixed(sums[start + size] - sums[start] + size.astype(np.uint64))
+    leaf = _mixed(words[start] + size.astype(np.uint64)) if len(start) else whole
+    bands = np.where(size >= MIN_EQUAL, most_variable(size) + 1, 0)
+    of = np.repeat(np.arange(len(size)), bands)
+    turn = np.arange(len(of)) - np.repeat(np.cumsum(bands) - bands, bands)
+    # The first word is the same in the whole leaf, so the stretches share out the others.
+    first, end = (1 + (size[of] - 1) * k // bands[of] for k in (turn, turn + 1))
+    band = _mixed(sums[start[of] + end] - sums[start[of] + first] + leaf[of] + turn.astype(np.uint64))
+    return TemplateLines(text[held], line[held], start, size, words, whole, of, band)
+
+
+def _distinct(keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys with the place of each one's first occurrence by ``order``."""
+    by = np.lexsort((order, keys))
+    first = np.append(True, keys[by][1:] != keys[by][:-1])[: len(by)]
+    return keys[by][first], by[first]
+
+
+def similar_lines(stretch: np.ndarray, doc: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+    """Mask of the lines that share a template with a line of an earlier document in the same stretch."""
+    found = np.zeros(len(stretch), bool)
+    by = np.lexsort((doc, stretch))
+    bounds = np.flatnonzero(np.concatenate([[True], stretch[by][1:] != stretch[by][:-1], [True]])) if len(by) else []
+    for first, end in zip(bounds[:-1], bounds[1:]):
+        if end - first < 2:
+            continue
+        rows = by[first:end]
+        table, docs = np.stack([words[k] for k in rows]), doc[rows]
+        open_ = np.arange(len(rows))
+        for k in range(len(rows) - 1):
+            open_ = open_[open_ > k]
+            if not len(open_):
+                break
+            same = ((table[open_] != table[k]).sum(axis=1) <= most_variable(np.int64(table.shape[1]))) & (docs[open_] > docs[k])
+            found[rows[open_[same]]] = True
+            open_ = open_[~same]
+    return found
+
+
+def drop_recurring_lines(docs: DataFrame, short_line_docs: int = SHORT_LINE_DOCS) -> DataFrame:
     """``docs`` with their own columns, each recurring line left in its first document only.
 
-    A document can end up empty when earlier ones hold all it says.  Every row
-    stays: null texts stay null, repeated rows are treated alike, and rows
+    "First" is the smallest doc_id.  A line of one to three words has to be
+    equal but for its numbers, and recurs if ``short_line_docs`` documents share
+    it.  A document can end up empty when earlier ones hold all it says.  Every
+    row stays: null texts stay null, repeated rows are treated alike, and rows
     without an id are unchanged.  ``n_chars``, where present, follows the text.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("key"))
-    found = recurring_lines(docs).withColumnRenamed("doc_id", "key")
-    joined = rows.join(found, "key", "left")
-    kept = F.filter(F.split(F.col("row.text"), "\n", -1), lambda line: ~F.array_contains("lines", F.xxhash64(line)))
-    text = F.when(F.col("lines").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    cleaned = joined.select("row", text.alias("text"))
-    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return cleaned.select([changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    # The rows are shuffled once; all steps read them from there.
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"), F.struct("*").alias("row"))
+    edges = np.array([(shard << 64) // blocks for shard in range(1, blocks)], np.uint64)
+
+    def read(block: pa.Table) -> tuple[np.ndarray, list[bytes], TemplateLines]:
+        rows = pa.chunked_array(block.column("row")).combine_chunks()
+        known = rows.field("doc_id").is_valid().to_numpy(zero_copy_only=False)
+        texts = [(text or "").encode() if own else b"" for text, own in zip(rows.field("text").to_pylist(), known)]
+        return rows.field("doc_id").fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64), texts, template_lines(texts)
+
+    def name(block: pa.Table) -> pa.Table:
+        ids, _, lines = read(block)
+        doc = ids[lines.text]
+        whole, first = _distinct(lines.whole, doc)
+        # Each document counts once for a line.
+        pairs = np.unique(np.stack([lines.whole, doc.astype(np.uint64)]), axis=1)[0] if len(doc) else lines.whole
+        shared = np.unique(pairs, return_counts=True)[1]
+        once = np.zeros(len(doc), bool)
+        once[first] = True
+        band, times = np.unique(lines.band[once[lines.band_line]], return_counts=True)
+        cuts = lambda keys: [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+        at, to = cuts(whole), cuts(band)
+        held = [k for k in range(blocks) if at[k] < at[k + 1] or to[k] < to[k + 1]]
+        part = lambda values, bounds: pa.array([packed(values[bounds[k] : bounds[k + 1]]) for k in held], pa.binary())
+        columns = [part(whole, at), part(doc[first], at), part(shared, at), part(band, to), part(times, to)]
+        return pa.table([pa.array([block.column("block")[0].as_py()] * len(held), pa.int64()), pa.array(held, pa.int64()), *columns], names)
+
+    def meet(shard: pa.Table) -> pa.Table:
+        whole, doc, shared, band, times = ([unpacked(x.as_buffer()) for x in shard.column(c)] for c in names[2:])
+        back = lambda parts, values: pa.array([packed(x) for x in np.split(values, np.cumsum([len(part) for part in parts])[:-1])], pa.binary())
+        _, place = np.unique(np.concatenate(whole), return_inverse=True)
+        first = np.full(place.max(initial=-1) + 1, np.iinfo(np.int64).max)
+        np.minimum.at(first, place, np.concatenate(doc))
+        total = np.bincount(place, np.concatenate(shared)).astype(np.int64)
+        _, met = np.unique(np.concatenate(band), return_inverse=True)
+        often = (np.bincount(met, np.concatenate(times)) > 1).astype(np.int64)
+        columns = [back(whole, first[place]), back(whole, total[place]), back(band, often[met])]
+        return pa.table([shard.column("block"), shard.column("shard"), *columns], ["block", "shard", "first", "docs", "often"])
+
+    def choose(block: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, texts, lines = read(block)
+        answers = answers.sort_by("shard")
+        answer = lambda c: np.concatenate([np.empty(0, np.int64), *[unpacked(x.as_buffer()) for x in answers.column(c)]])
+        doc = ids[lines.text]
+        place = np.unique(lines.whole, return_inverse=True)[1]
+        first, shared = answer("first")[place], answer("docs")[place]
+        gone = (doc > first) & ((lines.size >= MIN_EQUAL) | (shared >= short_line_docs))
+        # Bands were named for the first line of each kind in the block; those of global firsts are among them.
+        held = np.flatnonzero((doc == first)[lines.band_line])
+        once = np.zeros(len(doc), bool)
+        once[_distinct(lines.whole, doc)[1]] = True
+        band = np.unique(lines.band[once[lines.band_line]])
+        held = held[answer("often")[np.searchsorted(band, lines.band[held])] > 0]
+        rows = np.concatenate([np.flatnonzero(gone), lines.band_line[held]])
+        split: dict[int, list[bytes]] = {}
+        number = lambda k: xxhash.xxh64_intdigest(split.setdefault(lines.text[k], texts[lines.text[k]].split(b"\n"))[lines.line[k]])
+        line = np.fromiter(map(number, rows), np.uint64, len(rows)).view(np.int64)
+        stretch = np.concatenate([line[: gone.sum()], lines.band[held].view(np.int64)])
+        words = [None] * int(gone.sum()) + [lines.words[lines.start[k] : lines.start[k] + lines.size[k]].astype(np.uint32).tobytes() for k in lines.band_line[held]]
+        number_of = pa.array(np.full(len(rows), block.column("block")[0].as_py() if len(block) else 0))
+        return pa.table([number_of, pa.array(stretch), pa.array(doc[rows]), pa.array(line), pa.array(words, pa.binary())], ["block", "stretch", "doc_id", "line", "words"])
+
+    def compare(bucket: pa.Table) -> pa.Table:
+        gone = bucket.column("words").is_null().to_numpy()
+        met = np.flatnonzero(~gone)
+        rows = bucket.take(pa.array(met))
+        words = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column("words")]
+        gone[met] = similar_lines(rows.column("stretch").to_numpy(), rows.column("doc_id").to_numpy(), words)
+        return bucket.filter(pa.array(gone)).select(["block", "doc_id", "line"])
+
+    def drop(block: pa.Table, lines: pa.Table) -> pa.Table:
+        rows = pa.chunked_array(block.column("row")).combine_chunks()
+        gone = defaultdict(set)
+        for doc, line in zip(lines.column("doc_id").to_pylist(), lines.column("line").to_numpy().view(np.uint64).tolist()):
+            gone[doc].add(line)
+        texts = rows.field("text").to_pylist()
+        for k, doc in enumerate(rows.field("doc_id").to_pylist()):
+            if texts[k] and doc in gone:
+                texts[k] = "\n".join(line for line in texts[k].split("\n") if xxhash.xxh64_intdigest(line.encode()) not in gone[doc])
+        changed = {"text": texts, "n_chars": [None if text is None else len(text) for text in texts]}
+        fields = list(rows.type)
+        return pa.table([pa.array(changed[f.name], f.type) if f.name in changed else rows.field(f.name) for f in fields], [f.name for f in fields])
+
+    names = ["block", "shard", "whole", "doc", "shared", "band", "times"]
+    named = dealt.groupBy("block").applyInArrow(name, "block long, shard long, whole binary, doc binary, shared binary, band binary, times binary")
+    answers = named.groupBy("shard").applyInArrow(meet, "block long, shard long, first binary, docs binary, often binary")
+    chosen = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        choose, "block long, stretch long, doc_id long, line long, words binary"
+    )
+    found = chosen.groupBy(F.pmod("stretch", F.lit(blocks))).applyInArrow(compare, "block long, doc_id long, line long")
+    return dealt.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(drop, docs.schema)

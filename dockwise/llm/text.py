@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,3 +49,12 @@ def durable(df: DataFrame) -> DataFrame:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="dockwise-checkpoints-"))
     return df.checkpoint()
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with all their first bytes first, then all second ones and so on, so that they compress well."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpacked(data: bytes | pa.Buffer, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -169,3 +170,46 @@ def test_quality_scores_without_labels(spark):
     right = [found[k] == (k % 5 != 0) for k in range(300)]
     assert sum(right) >= 0.95 * len(right) and len(found) == 302
     assert weak_quality.score_quality(table(spark, [])).count() == 0
+
+
+def test_every_line_like_an_earlier_one_is_found(spark, monkeypatch):
+    monkeypatch.setattr(line_templates, "BLOCK_BYTES", 3_000)  # several blocks
+    choice = random.Random(8)
+    known = [choice.choices("abcdefghijklmnopqrst", k=choice.choice([1, 2, 3, 4, 5, 6, 9, 14, 40])) for _ in range(60)]
+    rows = []
+    for doc in range(90):
+        lines = []
+        for _ in range(choice.randint(0, 6)):
+            words = list(choice.choice(known))
+            for k in choice.sample(range(len(words)), choice.randint(0, len(words) // 2)):
+                words[k] = choice.choice(["x", "yy", "*", "17", str(doc)])
+            lines.append(" | ".join(words))
+        rows.append((doc, "\n".join(lines), "a"))
+
+    def words_of(line: str) -> list[str]:
+        figures = len(line.split()) < 4 and not re.search("[a-z]", line)
+        masked = line if figures else re.sub("[0-9]+", "0", line)
+        return [word for word in masked.split() if re.search("[0-9a-z]", word)]
+
+    def alike(a: list[str], b: list[str]) -> bool:
+        equal = sum(x == y for x, y in zip(a, b))
+        return len(a) == len(b) and a[0] == b[0] and equal >= 4 and 3 * equal >= 2 * len(a)
+
+    lines = [(doc, line, words_of(line)) for doc, text, _ in rows for line in text.split("\n") if words_of(line)]
+    expected = {}
+    for doc, text, _ in rows:
+        kept = []
+        for line in text.split("\n"):
+            words = words_of(line)
+            same = {other for other, _, own in lines if own == words}
+            gone = words and (any(other < doc and alike(own, words) for other, _, own in lines) if len(words) > 3 else len(same) >= 3 and doc > min(same))
+            kept += [] if gone else [line]
+        expected[doc] = "\n".join(kept)
+    found = {row.doc_id: row.text for row in line_templates.drop_recurring_lines(table(spark, rows)).collect()}
+    assert found == expected and any(expected[doc] != text for doc, text, _ in rows)
+
+
+def test_menus_that_share_only_separators_stay(spark):
+    rows = [(1, "Home | News | Sport | Travel | Weather", "a"), (2, "Home | Shop | Cart | Account | Help", "a"), (3, "-----", "a"), (4, "-----", "a"), (5, "-----", "a")]
+    found = {row.doc_id: row.text for row in line_templates.drop_recurring_lines(table(spark, rows)).collect()}
+    assert found == {doc: text for doc, text, _ in rows}
