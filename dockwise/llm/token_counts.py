@@ -3,7 +3,7 @@
 A SentencePiece model whose pieces never run across the start of a word gives
 every word the same tokens wherever it stands, so a text's count is the sum
 over its words.  Each task looks words up in two tiers: a broadcast table of
-the corpus's frequent words, then a cache that the worker fills by encoding
+frequent words, taken from a small sample, then a cache that the worker fills by encoding
 each new word once.  Models without that property encode whole texts.
 """
 
@@ -25,6 +25,7 @@ SPACE = "▁"  # SentencePiece writes spaces as this character
 _PARTS = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n[^{SPACE}\n]*")
 _LONGEST_CACHED = 64
 _CACHE_ROOM = 400_000
+SAMPLE_DOCS = 2_000  # documents that fill the broadcast table
 
 
 def word_parts(text: str) -> list[str]:
@@ -66,39 +67,27 @@ class PartLengths(dict):
         return count
 
 
-def frequent_parts(docs: DataFrame, share: float, text: str = "text") -> DataFrame:
-    """Parts that make up at least ``share`` of some task's text, with their counts there (part, n).
-
-    A part with that share of the corpus has it in one task at least, so none
-    is missed, and a task reports at most 1 / share parts.
-    """
+def frequent_parts(docs: DataFrame, most: int, text: str = "text") -> list[str]:
+    """The ``most`` frequent parts of the first ``SAMPLE_DOCS`` texts that Spark reads."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, total = Counter(), 0
-        for batch in batches:
-            for value in batch.column(0).to_pylist():
-                parts = word_parts(value)
-                seen.update(parts)
-                total += len(parts)
-                if len(seen) > _CACHE_ROOM:  # what is rare so far cannot reach the share by what it has
-                    seen = Counter({p: n for p, n in seen.items() if n > 1 and n >= total * share / 2})
-        found = [(p, n) for p, n in seen.items() if n >= total * share and len(p) <= _LONGEST_CACHED]
-        yield pa.RecordBatch.from_pydict(
-            {"part": pa.array([p for p, _ in found], pa.string()), "n": pa.array([n for _, n in found], pa.int64())}
-        )
-
-    counted = docs.select(whole_text(text).alias("text")).mapInArrow(count, "part string, n long")
-    return counted.groupBy("part").agg(F.sum("n").alias("n"))
-
-
-def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, text: str = "text", share: float = 1e-4) -> DataFrame:
+        seen = Counter(part for batch in batches for value in batch.column(0).to_pylist() for part in word_parts(value))
+        found = [part for part, _ in seen.most_common(most) if len(part) <= _LONGEST_CACHED]
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["part"])
+
+    # The limit leaves one partition, so this is one count.
+    found = docs.select(whole_text(text).alias("text")).limit(SAMPLE_DOCS).mapInArrow(count, "part string")
+    return [row.part for row in found.collect()]
+
+
+def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, text: str = "text", frequent_words: int = 10_000) -> DataFrame:
     """Tokens of every whole text: (doc_id, n_bytes, n_tokens, over_limit).
 
     Counts are those of the SentencePiece library without begin or end tokens.
     A null text counts as empty and has 0 tokens; repeated rows are counted one
     by one; only the id and text columns are read, so other columns cannot
-    clash; an empty table gives an empty result.  ``share`` decides which
-    words are looked up in the broadcast table, never the result.
+    clash; an empty table gives an empty result.  ``frequent_words`` of a small
+    sample are looked up in the broadcast table; this never changes the result.
     """
     with open(model_path, "rb") as file:
         model = file.read()
@@ -106,10 +95,8 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096, text: str
     by_part = counts_by_part(model)
     frequent: dict[str, int] = {}
     if by_part:
-        # At most 1 / share words overall: the table's size does not follow the corpus.
-        top = frequent_parts(docs, share, text).orderBy(F.desc("n"), "part").limit(round(1 / share)).toPandas()
         lengths = PartLengths(model, {})
-        frequent = {part: lengths[part] for part in top["part"]}
+        frequent = {part: lengths[part] for part in frequent_parts(docs, frequent_words, text)}
     shared = context.broadcast({"model": model, "frequent": frequent})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
