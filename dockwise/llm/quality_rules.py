@@ -111,7 +111,10 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     empty text has no words and is rejected; repeated rows are judged one by
     one; other columns are not read, so their names cannot clash.
     """
-    return _judged(docs, ["doc_id"]).select("row.doc_id", "*").drop("row")
+    judged = _judged(docs, ["doc_id"])
+    columns = F.struct(F.col("row.doc_id"), *[F.col(c) for c in judged.columns if c != "row"])
+    # A filter on the result stays above a generator; otherwise it would be pushed down and repeat all the work in every step.
+    return judged.select(F.inline(F.array(columns)))
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
