@@ -101,9 +101,12 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 def _in_blocks(vectors: DataFrame, block: Column, codes) -> DataFrame:
     """One row for each block with the ids, codes and vectors of its members, packed as bytes."""
-    packed = vectors.select("vec_id", "embedding", block.alias("block"))
+    packed = vectors.select("vec_id", "embedding", block.alias("block"), F.xxhash64("embedding").alias("order"))
 
     def pack(members: pa.Table) -> pa.Table:
+        # Rows that repeat an id lie in the same block; one of them stands for all.
+        members = members.sort_by([("vec_id", "ascending"), ("order", "ascending")])
+        members = members.take(pa.array(np.unique(members.column("vec_id").to_numpy(), return_index=True)[1]))
         ids = members.column("vec_id").to_numpy()
         matrix = np.array(members.column("embedding").to_pylist(), members.schema.field("embedding").type.value_type.to_pandas_dtype())
         columns = {"block": [members.column("block")[0].as_py()], "ids": [ids.tobytes()], "codes": [codes(matrix).tobytes()]}
@@ -119,7 +122,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, count: int = 10) -> Da
 
     ``vectors`` has vec_id and embedding; a row is no neighbour of itself.
     Ties go to the smaller vec_id, and a query has fewer neighbours only if
-    there are no more rows.  The codes are fitted on at most 8,000 vectors.
+    there are no more rows.  Rows that repeat an id count once.  The codes are fitted on at most 8,000 vectors.
     """
     sound = usable_vectors(vectors)
     total = sound.count()
