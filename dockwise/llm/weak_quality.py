@@ -93,7 +93,7 @@ def score_quality(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFr
     """Quality of every document: doc_id, votes (what each rule said), weak_label, score (0 to 1) and good (score >= 0.5).
 
     The rules' accuracies come from all documents, the scorer from about
-    ``training_docs`` of them, drawn by a hash of the id.  Null and empty texts
+    ``training_docs`` of them, drawn by a hash of id and text.  Null and empty texts
     are short texts and score low; repeated rows are scored each; an empty
     table gives an empty result.
     """
@@ -110,7 +110,7 @@ def score_quality(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFr
     accuracies = rule_accuracies(patterns, counts)
     context = docs.sparkSession.sparkContext
 
-    draw = F.pmod(F.xxhash64(F.lit("training"), "doc_id"), F.lit(1_000_000)) < 1_000_000 * training_docs / counts.sum()
+    draw = F.pmod(F.xxhash64(F.lit("training"), "doc_id", "text"), F.lit(1_000_000)) < 1_000_000 * training_docs / counts.sum()
 
     def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
@@ -123,6 +123,7 @@ def score_quality(docs: DataFrame, training_docs: int = TRAINING_DOCS) -> DataFr
         voted.where(draw)
         .select("votes", F.col("text").cast("binary").alias("text"))
         .mapInArrow(shapes, "votes array<int>, buckets array<bigint>, shares array<double>")
+        .limit(2 * training_docs)  # only very many equal rows get there
         .toArrow()
     )
     weights = np.zeros(SHAPES + 1)
