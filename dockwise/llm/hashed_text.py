@@ -38,7 +38,7 @@ class SparseRows:
     """Rows of a 0/1 matrix, each given by its column numbers."""
 
     def __init__(self, rows: list[np.ndarray], columns: int = BUCKETS):
-        lengths = np.array([len(row) for row in rows])
+        lengths = np.array([len(row) for row in rows], np.int64)
         self.columns, self.row = columns, np.repeat(np.arange(len(rows)), lengths)
         self.column = np.concatenate([np.empty(0, np.int64), *rows]).astype(np.int64)
         self.count = len(rows)

@@ -51,7 +51,10 @@ def telling_words(rows: SparseRows, toxic: np.ndarray) -> np.ndarray:
 
 
 def fit_severity(rows: SparseRows, grades: np.ndarray, steps: int = 250, penalty: float = 1e-4) -> SeverityModel:
-    """Maximum-likelihood fit.  Thresholds stay ordered: each is the one before plus a positive gap."""
+    """Maximum-likelihood fit.  Thresholds stay ordered: each is the one before plus a positive gap.
+
+    Without rows the model keeps its starting point, which finds every text clean.
+    """
     cuts = GRADES - 1
 
     def split(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +76,7 @@ def fit_severity(rows: SparseRows, grades: np.ndarray, steps: int = 250, penalty
 
     start = np.zeros(rows.columns + cuts)
     start[-cuts] = 2.0
-    return SeverityModel(*split(descend(start, gradient, steps, 0.1)))
+    return SeverityModel(*split(descend(start, gradient, steps, 0.1) if rows.count else start))
 
 
 def train_severity(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS) -> SeverityModel:

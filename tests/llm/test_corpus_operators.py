@@ -213,3 +213,28 @@ def test_menus_that_share_only_separators_stay(spark):
     rows = [(1, "Home | News | Sport | Travel | Weather", "a"), (2, "Home | Shop | Cart | Account | Help", "a"), (3, "-----", "a"), (4, "-----", "a"), (5, "-----", "a")]
     found = {row.doc_id: row.text for row in line_templates.drop_recurring_lines(table(spark, rows)).collect()}
     assert found == {doc: text for doc, text, _ in rows}
+
+
+def test_repeated_vectors_count_once(spark):
+    vectors = np.random.default_rng(2).normal(size=(60, 8)).round(3)
+    rows = [(k, vector.tolist()) for k, vector in enumerate(vectors)]
+    data = spark.createDataFrame(rows + rows[:30] + [(5, [9.0] * 8)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(data, F.col("vec_id") % 20 == 0, 10).collect()
+    assert len(found) == 30 and len({(row.query_id, row.vec_id) for row in found}) == 30
+    assert sorted({(row.query_id, row.rank) for row in found}) == [(query, rank) for query in (0, 20, 40) for rank in range(1, 11)]
+
+
+def test_severity_without_labels_or_documents(spark):
+    docs = table(spark, [(1, "some text", "a"), (2, None, "a")])
+    none = spark.createDataFrame([], "doc_id long, toxic int")
+    found = toxicity.score_severity(docs, toxicity.train_severity(docs, none)).collect()
+    assert len(found) == 2 and not any(row.toxic or row.grade for row in found)
+    empty = table(spark, [])
+    assert toxicity.score_severity(empty, toxicity.train_severity(empty, spark.createDataFrame([(1, 1)], none.schema))).count() == 0
+
+
+def test_quality_of_documents_without_an_id(spark):
+    junk = lambda k: " ".join(word + "$$$ |" for word in text_of(k, 25).split())
+    rows = [(None, junk(k) if k % 3 == 0 else "\n".join(text_of(k * 10 + j, 15).capitalize() + "." for j in range(8)), "a") for k in range(300)]
+    found = weak_quality.score_quality(table(spark, rows), training_docs=100).collect()
+    assert len({row.score for row in found}) > 100 and 150 <= sum(row.good for row in found) <= 250

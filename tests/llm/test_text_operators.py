@@ -170,3 +170,13 @@ def test_best_segmentations_are_those_of_a_unigram_model():
     own = pieces.TextSegmenter(pieces.PieceLattice(model), 4)
     for text in ("hello", "unbelievable stories", "the cat, sat on mats.", "Donaudampfschifffahrt 1234"):
         assert [ids.tolist() for _, ids in own(text)] == library.nbest_encode(text, nbest_size=4)
+
+
+def test_judged_documents_can_be_filtered(spark):
+    table = spark.createDataFrame([(k, f"{k} {SENTENCE}" * 20 if k % 2 else " ".join(f"word{j}" for j in range(80)) + ".") for k in range(200)], "doc_id long, text string")
+    judged = quality_rules.judge_documents(table)
+    kept = judged.where("kept AND n_words > 60")
+    # The condition is not repeated at the scan.
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Filter") < plan.index("Generate")
+    assert {row.doc_id for row in kept.collect()} == {row.doc_id for row in judged.collect() if row.kept and row.n_words > 60}
