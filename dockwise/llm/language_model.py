@@ -28,11 +28,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockwise.llm.elias_fano import RisingNumbers
-from dockwise.llm.text import packed, unpacked, whole_text
+from dockwise.llm.text import keep_freed_memory, packed, unpacked, whole_text
 
 ORDER = 2
 PRIOR = 100.0  # occurrences that the shorter n-gram's probability counts for
-BLOCK_BYTES = 8 << 20  # text in a block, and about what a shard of counts answers for
+BLOCK_BYTES = 2 << 20  # text in a block: its arrays stay small enough to be reused and cached
+SHARD_BLOCKS = 4  # blocks for each shard of counts
 _END = xxhash.xxh64_intdigest(b"\n")  # stands for the end of a text; no word holds a line feed
 _LOWEST = -24.0  # log10 of the smallest probability that 16 bits tell apart
 
@@ -48,6 +49,7 @@ class BlockGrams:
 
 
 def block_grams(texts: list[bytes], order: int) -> BlockGrams:
+    keep_freed_memory()
     numbers: defaultdict[bytes, int] = defaultdict()
     numbers.default_factory = numbers.__len__
     numbers[b"\n"]
@@ -199,7 +201,8 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFr
     tokens, vocabulary = _vocabulary(rows)
     blocks = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    edges = np.array([(shard << 64) // blocks for shard in range(1, blocks)], np.uint64)
+    shards = blocks // SHARD_BLOCKS + 1
+    edges = np.array([(shard << 64) // shards for shard in range(1, shards)], np.uint64)
 
     def count(block: pa.Table) -> pa.Table:
         grams = block_grams(block.column("text").to_pylist(), order)
@@ -207,12 +210,13 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFr
         places = np.where(learned, grams.grams, -1) + 1
         counts = np.bincount(places.ravel(), minlength=len(grams.keys) + 1)[1:]
         bounds = [0, *np.searchsorted(grams.keys, edges).tolist(), len(grams.keys)]
-        held = [k for k in range(blocks) if bounds[k] < bounds[k + 1]]
+        held = [k for k in range(shards) if bounds[k] < bounds[k + 1]]
         part = lambda values: pa.array([packed(values[bounds[k] : bounds[k + 1]]) for k in held], pa.binary())
         number = block.column("block")[0].as_py()
         return pa.table([pa.array([number] * len(held)), pa.array(held, pa.int64()), part(grams.keys), part(counts)], ["block", "shard", "keys", "counts"])
 
     def add_up(shard: pa.Table) -> pa.Table:
+        keep_freed_memory()
         keys = np.concatenate([unpacked(x.as_buffer(), np.uint64) for x in shard.column("keys")])
         counts = np.concatenate([unpacked(x.as_buffer()) for x in shard.column("counts")])
         distinct, place = np.unique(keys, return_inverse=True)

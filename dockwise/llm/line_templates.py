@@ -15,26 +15,30 @@ word.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwise.llm.text import packed, unpacked
+from dockwise.llm.text import keep_freed_memory, packed, unpacked
 
 MIN_EQUAL = 4
 # Documents that share a line of fewer than MIN_EQUAL words before it counts as recurring.
 SHORT_LINE_DOCS = 3
-BLOCK_BYTES = 8 << 20
-_NUMBERS = re.compile(rb"[0-9]+")
-_LETTER = re.compile(rb"[A-Za-z\x80-\xFF]")
-_WORD = re.compile(rb"[0-9A-Za-z\x80-\xFF]")
+BLOCK_BYTES = 2 << 20  # text in a block: its arrays stay small enough to be reused and cached
+PIECE_BYTES = 128 << 10  # text cut into words at once
+SHARD_BLOCKS = 4  # blocks for each shard of the hash range
+_BYTES = np.arange(256)
+_SPACE = np.isin(_BYTES, list(b" \t\n\r\v\f"))
+_DIGIT = (_BYTES >= ord("0")) & (_BYTES <= ord("9"))
+_LETTER = np.isin(_BYTES | 32, range(ord("a"), ord("z") + 1)) & (_BYTES < 128) | (_BYTES >= 128)
+_VALUE = np.random.default_rng(0).integers(1, 1 << 63, 256, dtype=np.uint64)  # what each byte adds to a hash
+_BASE = 0x9E3779B97F4A7C15
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -54,33 +58,67 @@ class TemplateLines:
     """The lines of some texts that have words, with numbers masked and signs between words left out."""
 
     text: np.ndarray
-    line: np.ndarray  # number of the line in its text
     start: np.ndarray  # where its words start in ``words``
     size: np.ndarray
     words: np.ndarray  # hashes
     whole: np.ndarray  # hash of all words
     band_line: np.ndarray
     band: np.ndarray  # hash of each stretch, with leaf and place
+    data: bytes
+    ends: np.ndarray  # where each line starts and ends in ``data``
+
+    def as_written(self, line: int) -> bytes:
+        return self.data[self.ends[0, line] : self.ends[1, line]]
+
+
+def _powers(base: int, most: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(most, base, np.uint64)))
+
+
+def _words(data: np.ndarray, line: np.ndarray, lines: int, powers: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and line of every word in UTF-8 text, each run of digits taken as one 0."""
+    space = _SPACE[data]
+    starts = np.flatnonzero(~space & np.append(True, space[:-1]))
+    ends = np.flatnonzero(space & np.append(False, ~space[:-1]))
+    # Short lines without letters are figures of a table, not numbered headings, and keep their digits.
+    letters = np.bincount(line[_LETTER[data]], minlength=lines)
+    figures = (np.bincount(line[starts], minlength=lines) < MIN_EQUAL) & (letters == 0)
+    digit = _DIGIT[data] & ~figures[line]
+    kept = ~(digit & np.append(False, digit[:-1]))
+    place = np.cumsum(kept) - 1
+    sums = np.cumsum(np.where(digit, _VALUE[ord("0")], _VALUE[data]) * powers[0][place] * kept, dtype=np.uint64)
+    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    # Dividing by the power of the word's place makes its hash the same everywhere.
+    back = powers[1][place[starts]]
+    signs = np.cumsum(_DIGIT[data] | _LETTER[data])
+    worded = signs[ends - 1] > np.where(starts > 0, signs[starts - 1], 0)
+    return _mixed((sums[ends - 1] - before) * back)[worded], line[starts[worded]]
 
 
 def template_lines(texts: list[bytes]) -> TemplateLines:
-    numbers: defaultdict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    lines = [line for text in texts for line in text.split(b"\n")]
+    keep_freed_memory()
+    # Small pieces keep the arrays in the cache; a longer text is a piece of its own.
+    pieces: list[list[bytes]] = [[]]
+    for text in texts:
+        if pieces[-1] and sum(map(len, pieces[-1])) + len(text) > PIECE_BYTES:
+            pieces.append([])
+        pieces[-1].append(text + b"\n")
+    joined = [b"".join(piece) for piece in pieces]
+    powers = tuple(_powers(base, max(map(len, joined))) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+    found, breaks, before = [], [], 0
+    for piece in joined:
+        data = np.frombuffer(piece, np.uint8)
+        ends = np.flatnonzero(data == ord("\n"))
+        words, of = _words(data, np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1)), len(ends), powers)
+        found.append((words, of + sum(map(len, breaks))))
+        breaks.append(ends + before)
+        before += len(piece)
+    (words, of), breaks = (np.concatenate(x) for x in zip(*found)), np.concatenate(breaks)
     count = np.array([text.count(b"\n") + 1 for text in texts], np.int64)
-    tokens = [line.split() for text in texts for line in _NUMBERS.sub(b"0", text).split(b"\n")]
-    for k, own in enumerate(tokens):
-        if len(own) < MIN_EQUAL and own and not _LETTER.search(lines[k]):  # figures of a table, not a numbered heading
-            tokens[k] = lines[k].split()
-    length = np.fromiter(map(len, tokens), np.int64, len(tokens))
-    each = np.fromiter(map(numbers.__getitem__, chain.from_iterable(tokens)), np.int64, length.sum())
-    is_word = np.fromiter((_WORD.search(token) is not None for token in numbers), bool, len(numbers))[each]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
-    size = np.bincount(np.repeat(np.arange(len(tokens)), length)[is_word], minlength=len(tokens))
+    size = np.bincount(of, minlength=len(breaks))
     held = np.flatnonzero(size)
+    size = size[held]
     text = np.repeat(np.arange(len(texts)), count)
-    line = np.arange(len(tokens)) - np.repeat(np.cumsum(count) - count, count)
-    words, size = hashes[each[is_word]], size[held]
     start = np.cumsum(size) - size
     place = (np.arange(len(words)) - np.repeat(start, size)).astype(np.uint64)
     # Sums up to each word: the difference of two is the hash of what stands between them.
@@ -93,14 +131,26 @@ def template_lines(texts: list[bytes]) -> TemplateLines:
     # The first word is the same in the whole leaf, so the stretches share out the others.
     first, end = (1 + (size[of] - 1) * k // bands[of] for k in (turn, turn + 1))
     band = _mixed(sums[start[of] + end] - sums[start[of] + first] + leaf[of] + turn.astype(np.uint64))
-    return TemplateLines(text[held], line[held], start, size, words, whole, of, band)
+    return TemplateLines(text[held], start, size, words, whole, of, band, b"".join(joined), np.stack([np.append(-1, breaks[:-1])[: len(breaks)] + 1, breaks])[:, held])
+
+
+def _distinct(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, where each one's first document has it, and how many documents do."""
+    by = np.lexsort((docs, keys))
+    new = np.append(True, keys[by][1:] != keys[by][:-1])[: len(by)]
+    other = new | np.append(True, docs[by][1:] != docs[by][:-1])[: len(by)]
+    first = by[new]
+    return keys[first], first, np.bincount(np.cumsum(new)[other] - 1, minlength=len(first)).astype(np.int64)
 
 
-def _distinct(keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys with the place of each one's first occurrence by ``order``."""
-    by = np.lexsort((order, keys))
-    first = np.append(True, keys[by][1:] != keys[by][:-1])[: len(by)]
-    return keys[by][first], by[first]
+def _named(lines: TemplateLines, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct stretches of the lines ``first``, and 32 bits of the line that has each; -1 for several lines."""
+    once = np.zeros(len(lines.size), bool)
+    once[first] = True
+    held = once[lines.band_line]
+    band, place, times = np.unique(lines.band[held], return_index=True, return_counts=True)
+    line = (lines.whole[lines.band_line[held][place]] >> np.uint64(32)).astype(np.int64)
+    return band, np.where(times > 1, -1, line)
 
 
 def similar_lines(stretch: np.ndarray, doc: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
@@ -136,68 +186,69 @@ def drop_recurring_lines(docs: DataFrame, short_line_docs: int = SHORT_LINE_DOCS
     blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     # The rows are shuffled once; all steps read them from there.
     dealt = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"), F.struct("*").alias("row"))
-    edges = np.array([(shard << 64) // blocks for shard in range(1, blocks)], np.uint64)
+    shards = blocks // SHARD_BLOCKS + 1
+    edges = np.array([(shard << 64) // shards for shard in range(1, shards)], np.uint64)
 
-    def read(block: pa.Table) -> tuple[np.ndarray, list[bytes], TemplateLines]:
+    def read(block: pa.Table) -> tuple[np.ndarray, TemplateLines]:
         rows = pa.chunked_array(block.column("row")).combine_chunks()
         known = rows.field("doc_id").is_valid().to_numpy(zero_copy_only=False)
         texts = [(text or "").encode() if own else b"" for text, own in zip(rows.field("text").to_pylist(), known)]
-        return rows.field("doc_id").fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64), texts, template_lines(texts)
+        return rows.field("doc_id").fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64), template_lines(texts)
 
     def name(block: pa.Table) -> pa.Table:
-        ids, _, lines = read(block)
+        ids, lines = read(block)
         doc = ids[lines.text]
-        whole, first = _distinct(lines.whole, doc)
-        # Each document counts once for a line.
-        pairs = np.unique(np.stack([lines.whole, doc.astype(np.uint64)]), axis=1)[0] if len(doc) else lines.whole
-        shared = np.unique(pairs, return_counts=True)[1]
-        once = np.zeros(len(doc), bool)
-        once[first] = True
-        band, times = np.unique(lines.band[once[lines.band_line]], return_counts=True)
+        whole, first, shared = _distinct(lines.whole, doc)
+        band, kind = _named(lines, first)
         cuts = lambda keys: [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
         at, to = cuts(whole), cuts(band)
-        held = [k for k in range(blocks) if at[k] < at[k + 1] or to[k] < to[k + 1]]
+        held = [k for k in range(shards) if at[k] < at[k + 1] or to[k] < to[k + 1]]
         part = lambda values, bounds: pa.array([packed(values[bounds[k] : bounds[k + 1]]) for k in held], pa.binary())
-        columns = [part(whole, at), part(doc[first], at), part(shared, at), part(band, to), part(times, to)]
+        columns = [part(whole, at), part(doc[first], at), part(shared, at), part(band, to), part(kind, to)]
         return pa.table([pa.array([block.column("block")[0].as_py()] * len(held), pa.int64()), pa.array(held, pa.int64()), *columns], names)
 
     def meet(shard: pa.Table) -> pa.Table:
-        whole, doc, shared, band, times = ([unpacked(x.as_buffer()) for x in shard.column(c)] for c in names[2:])
+        keep_freed_memory()
+        whole, doc, shared, band, kind = ([unpacked(x.as_buffer()) for x in shard.column(c)] for c in names[2:])
         back = lambda parts, values: pa.array([packed(x) for x in np.split(values, np.cumsum([len(part) for part in parts])[:-1])], pa.binary())
         _, place = np.unique(np.concatenate(whole), return_inverse=True)
         first = np.full(place.max(initial=-1) + 1, np.iinfo(np.int64).max)
         np.minimum.at(first, place, np.concatenate(doc))
         total = np.bincount(place, np.concatenate(shared)).astype(np.int64)
         _, met = np.unique(np.concatenate(band), return_inverse=True)
-        often = (np.bincount(met, np.concatenate(times)) > 1).astype(np.int64)
+        kind, least, most = np.concatenate(kind), np.full(met.max(initial=-1) + 1, np.iinfo(np.int64).max), np.full(met.max(initial=-1) + 1, -1)
+        np.minimum.at(least, met, kind)
+        np.maximum.at(most, met, kind)
+        often = ((least < most) | (least < 0)).astype(np.int64)  # different lines have the stretch
         columns = [back(whole, first[place]), back(whole, total[place]), back(band, often[met])]
         return pa.table([shard.column("block"), shard.column("shard"), *columns], ["block", "shard", "first", "docs", "often"])
 
     def choose(block: pa.Table, answers: pa.Table) -> pa.Table:
-        ids, texts, lines = read(block)
+        ids, lines = read(block)
         answers = answers.sort_by("shard")
         answer = lambda c: np.concatenate([np.empty(0, np.int64), *[unpacked(x.as_buffer()) for x in answers.column(c)]])
         doc = ids[lines.text]
         place = np.unique(lines.whole, return_inverse=True)[1]
         first, shared = answer("first")[place], answer("docs")[place]
         gone = (doc > first) & ((lines.size >= MIN_EQUAL) | (shared >= short_line_docs))
-        # Bands were named for the first line of each kind in the block; those of global firsts are among them.
+        # Only the first document's line stands for its equals elsewhere.
         held = np.flatnonzero((doc == first)[lines.band_line])
-        once = np.zeros(len(doc), bool)
-        once[_distinct(lines.whole, doc)[1]] = True
-        band = np.unique(lines.band[once[lines.band_line]])
+        band = _named(lines, _distinct(lines.whole, doc)[1])[0]
         held = held[answer("often")[np.searchsorted(band, lines.band[held])] > 0]
         rows = np.concatenate([np.flatnonzero(gone), lines.band_line[held]])
-        split: dict[int, list[bytes]] = {}
-        number = lambda k: xxhash.xxh64_intdigest(split.setdefault(lines.text[k], texts[lines.text[k]].split(b"\n"))[lines.line[k]])
-        line = np.fromiter(map(number, rows), np.uint64, len(rows)).view(np.int64)
+        line = np.fromiter((xxhash.xxh64_intdigest(lines.as_written(k)) for k in rows), np.uint64, len(rows)).view(np.int64)
         stretch = np.concatenate([line[: gone.sum()], lines.band[held].view(np.int64)])
-        words = [None] * int(gone.sum()) + [lines.words[lines.start[k] : lines.start[k] + lines.size[k]].astype(np.uint32).tobytes() for k in lines.band_line[held]]
+        # The words of each candidate in 32 bits; lines that are dropped already need none.
+        size = np.append(np.zeros(gone.sum(), np.int64), lines.size[lines.band_line[held]])
+        ends = np.cumsum(size)
+        flat = lines.words[np.arange(ends[-1] if len(ends) else 0) + np.repeat(lines.start[rows] - ends + size, size)].astype(np.uint32)
+        words = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.append(0, 4 * ends).astype(np.int32)), pa.py_buffer(flat)])
         number_of = pa.array(np.full(len(rows), block.column("block")[0].as_py() if len(block) else 0))
-        return pa.table([number_of, pa.array(stretch), pa.array(doc[rows]), pa.array(line), pa.array(words, pa.binary())], ["block", "stretch", "doc_id", "line", "words"])
+        return pa.table([number_of, pa.array(stretch), pa.array(doc[rows]), pa.array(line), words], ["block", "stretch", "doc_id", "line", "words"])
 
     def compare(bucket: pa.Table) -> pa.Table:
-        gone = bucket.column("words").is_null().to_numpy()
+        keep_freed_memory()
+        gone = pc.binary_length(bucket.column("words")).to_numpy() == 0
         met = np.flatnonzero(~gone)
         rows = bucket.take(pa.array(met))
         words = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column("words")]
@@ -217,11 +268,11 @@ def drop_recurring_lines(docs: DataFrame, short_line_docs: int = SHORT_LINE_DOCS
         fields = list(rows.type)
         return pa.table([pa.array(changed[f.name], f.type) if f.name in changed else rows.field(f.name) for f in fields], [f.name for f in fields])
 
-    names = ["block", "shard", "whole", "doc", "shared", "band", "times"]
-    named = dealt.groupBy("block").applyInArrow(name, "block long, shard long, whole binary, doc binary, shared binary, band binary, times binary")
+    names = ["block", "shard", "whole", "doc", "shared", "band", "kind"]
+    named = dealt.groupBy("block").applyInArrow(name, "block long, shard long, whole binary, doc binary, shared binary, band binary, kind binary")
     answers = named.groupBy("shard").applyInArrow(meet, "block long, shard long, first binary, docs binary, often binary")
     chosen = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         choose, "block long, stretch long, doc_id long, line long, words binary"
     )
-    found = chosen.groupBy(F.pmod("stretch", F.lit(blocks))).applyInArrow(compare, "block long, doc_id long, line long")
+    found = chosen.groupBy(F.pmod("stretch", F.lit(shards))).applyInArrow(compare, "block long, doc_id long, line long")
     return dealt.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(drop, docs.schema)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockwise.llm.text import whole_text
+from dockwise.llm.text import keep_freed_memory, whole_text
 from dockwise.llm.word_grammar import WordGrammar
 
 MIN_WORDS = 6
@@ -116,6 +116,7 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_freed_memory()
         ids, texts, held = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

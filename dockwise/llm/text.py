@@ -58,3 +58,11 @@ def packed(numbers: np.ndarray) -> bytes:
 
 def unpacked(data: bytes | pa.Buffer, kind: type = np.int64) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+
+
+def keep_freed_memory() -> None:
+    """Let this process reuse freed arrays of up to 30 MB instead of asking the system for new pages each time.
+
+    The C library raises its limits to the size of the largest block that was freed.
+    """
+    np.empty(30 << 20, np.uint8)
