@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.operators import clean, dimensions, fleet, geo, graph, models, repair, sequences, sketches, station_numbers
+from dockwise.operators import asof, breaks, clean, dimensions, fleet, geo, graph, linkage, models, repair, sequences, sketches, station_numbers
 from dockwise.operators.clean import clean_journeys as _clean_journeys
 from dockwise.operators.clean import clean_weather as _clean_weather
 from dockwise.operators.movements import trip_movements as _trip_movements
@@ -34,6 +34,12 @@ from dockwise.session import shared_dir
 from dockwise.sources import delimited, incremental, profile
 from dockwise.streaming.jobs import daily_stockouts as first_stockout_hours
 
+
+def _source_key(folder: str) -> str:
+    """Short name for what belongs to the tables of one folder."""
+    return hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
+
+
 # ---------------------------------------------------------------- cleaning ----
 
 
@@ -414,18 +420,20 @@ def station_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the new station sheet into the station dimension in place: stations
     in the sheet take its rows (active), missing ones keep theirs (inactive).
     The loaded stations start the table off if there is none yet; later sheets
-    build on what earlier ones left."""
+    build on what earlier ones left.  Every source folder has a table of its own."""
     t = TypedInputs(spark, folder)
-    current = _dimension(spark, t.stations, "dim_stations", TABLE_COMMENTS["fact_stations"])
-    return _merge_in_place(current, _new_stations(t), "station_id", "dim_stations")
+    name = f"dim_stations_{_source_key(folder)}"
+    current = _dimension(spark, t.stations, name, TABLE_COMMENTS["fact_stations"])
+    return _merge_in_place(current, _new_stations(t), "station_id", name)
 
 
 def fleet_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the new fleet sheet into the bike dimension in place (see
     :func:`station_dimension_upsert`)."""
     t = TypedInputs(spark, folder)
-    current = _dimension(spark, t.bikes, "dim_bikes", TABLE_COMMENTS["fact_bikes"])
-    return _merge_in_place(current, _new_bikes(t), "bike_id", "dim_bikes")
+    name = f"dim_bikes_{_source_key(folder)}"
+    current = _dimension(spark, t.bikes, name, TABLE_COMMENTS["fact_bikes"])
+    return _merge_in_place(current, _new_bikes(t), "bike_id", name)
 
 
 def _dimension(spark: SparkSession, loaded: DataFrame, name: str, comment: str) -> DataFrame:
@@ -530,8 +538,7 @@ def incremental_journey_load(spark: SparkSession, folder: str, target: str | Non
     at ``target`` (by default a folder per source under the cluster's shared
     checkpoint location), each file exactly once; returns the whole table."""
     if target is None:
-        digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
-        target = shared_dir(spark, "dockwise", "journey_raw_incremental", digest)
+        target = shared_dir(spark, "dockwise", "journey_raw_incremental", _source_key(folder))
     return incremental.append_new_files(spark, TypedInputs(spark, folder).raw.journey_lines, target)
 
 
@@ -563,12 +570,36 @@ def station_stock_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.stock_by_day(t.trips, t.stations)
 
 
+def bike_service_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each model's bikes still in service after so many days, to plan replacements."""
+    t = TypedInputs(spark, folder)
+    return fleet.service_survival(t.raw["bike_service_raw"], t.bikes)
+
+
+def trips_with_latest_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Every trip with the latest weather reading of the three hours before its start."""
+    t = TypedInputs(spark, folder)
+    trips = t.trips_with_lineage.select("source_file", "file_row", "loaded_at", "start_timestamp")
+    return asof.latest_reading(trips, "start_timestamp", asof.one_reading_per_time(t.weather), "weather_timestamp")
+
+
+def station_sheet_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded stations and listings of the new sheet that are the same by name and position, whatever their numbers."""
+    t = TypedInputs(spark, folder)
+    return linkage.link_stations(t.stations, _new_stations(t))
+
+
+def station_demand_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of days with about equal departures at each station, to date lasting changes."""
+    t = TypedInputs(spark, folder)
+    return breaks.demand_breaks(repair.earliest_loads(t.trips_with_lineage), t.stations)
+
+
 # ------------------------------------------------------------------ models ----
 
 
 def _model_dir(spark: SparkSession, folder: str, name: str) -> str:
-    digest = hashlib.sha1(folder.encode("utf-8")).hexdigest()[:16]
-    return shared_dir(spark, "dockwise", "models", digest, name)
+    return shared_dir(spark, "dockwise", "models", _source_key(folder), name)
 
 
 def hourly_rider_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -586,9 +617,12 @@ def station_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict trip minutes from stations, start hour and weather; returns held-out accuracy."""
+    """Predict trip minutes from stations, start hour and weather; returns held-out accuracy.
+
+    It learns from docks with meters, whose times are measured.
+    """
     t = TypedInputs(spark, folder)
-    return models.trip_duration_model(t.trips, t.stations, t.weather, _model_dir(spark, folder, "trip_duration"))
+    return models.trip_duration_model(clean.type_journeys(t.raw["metered_journey_raw"]), t.stations, t.weather, _model_dir(spark, folder, "trip_duration"))
 
 
 def station_hour_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -186,41 +186,67 @@ def _first_copies(rows: DataFrame, spark: SparkSession, root: str, batch_id: int
     return first.join(_received_keys(spark, root, batch_id, files), ["source_file", "file_row"], "left_anti")
 
 
-def _hourly_batch(batch: DataFrame, batch_id: int, root: str, delay_hours: int) -> None:
-    spark = batch.sparkSession
-    rows = type_journeys(batch, keep=LINEAGE)
+def _passed(high: DataFrame, delay_hours: int) -> DataFrame:
+    """One row with ``mark``: no row still to come starts before it and is kept.
+
+    The latest load may go on in further files, so only the loads before it count.
+    """
+    latest = Window.orderBy(F.col("loaded_at").desc())
+    settled = high.withColumn("__nth", F.row_number().over(latest)).where("__nth > 1")  # one row per load
+    return settled.agg((F.max("max_start") - F.make_interval(hours=F.lit(delay_hours))).alias("mark"))
+
+
+def _kept_rows(rows: DataFrame, batch_id: int, root: str, delay_hours: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Typed rows of a batch that are neither repeated nor late, and the marks before and after the batch.
+
+    The watermark a load meets is the latest start of all earlier loads minus ``delay_hours``.
+    """
+    spark = rows.sparkSession
     # The latest start of every load so far, one row per load: a load can come in several files and micro-batches.
     known = latest_batch(spark, f"{root}/high", _HIGH, batch_id)
     new = rows.groupBy(F.col("loaded_at").cast("timestamp_ntz").alias("loaded_at")).agg(F.max("start_timestamp").alias("max_start"))
     write_batch(known.unionByName(new).groupBy("loaded_at").agg(F.max("max_start").alias("max_start")), f"{root}/high", batch_id)
     high = spark.read.parquet(f"{root}/high/batch={batch_id}")
-    delay = F.make_interval(hours=F.lit(delay_hours))
     earlier = F.max("max_start").over(Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1))
-    loads = high.select("loaded_at", (earlier - delay).alias("__watermark"))
+    loads = high.select("loaded_at", (earlier - F.make_interval(hours=F.lit(delay_hours))).alias("__watermark"))
     fresh = _received_once(rows, spark, root, batch_id)
     fresh = fresh.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz")).join(loads, "loaded_at", "left")
-    kept = fresh.where(
-        F.col("start_timestamp").isNotNull()
-        & F.col("start_station_id").isNotNull()
-        & (F.col("__watermark").isNull() | (F.col("start_timestamp") >= F.col("__watermark")))
-    )
-    delta = kept.groupBy(
-        F.col("start_station_id").alias("station_id"), hour_start("start_timestamp").alias("window_start")
-    ).agg(F.count(F.lit(1)).alias("departures"))
-    previous = latest_batch(spark, f"{root}/counts", _COUNTS, batch_id)
-    counts = (
-        previous.unionByName(delta)
-        .groupBy("station_id", "window_start")
-        .agg(F.sum("departures").cast("long").alias("departures"))
-    )
-    write_batch(counts, f"{root}/counts", batch_id)
-    # Windows whose end has come to lie at or before the watermark with this batch.
-    now = high.agg((F.max("max_start") - delay).alias("now"))
-    marks = now.join(known.agg((F.max("max_start") - delay).alias("before")))
+    kept = fresh.where(F.col("start_timestamp").isNotNull() & (F.col("__watermark").isNull() | (F.col("start_timestamp") >= F.col("__watermark"))))
+    return kept, _passed(known, delay_hours), _passed(high, delay_hours)
+
+
+def _hourly_batch(batch: DataFrame, batch_id: int, root: str, delay_hours: int) -> None:
+    spark = batch.sparkSession
+    rows = type_journeys(batch, keep=LINEAGE).persist()
+    try:
+        kept, before, now = _kept_rows(rows, batch_id, root, delay_hours)
+        delta = (
+            kept.where(F.col("start_station_id").isNotNull())
+            .groupBy(F.col("start_station_id").alias("station_id"), hour_start("start_timestamp").alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("departures"))
+        )
+        previous = latest_batch(spark, f"{root}/counts", _COUNTS, batch_id)
+        counts = previous.unionByName(delta).groupBy("station_id", "window_start").agg(F.sum("departures").cast("long").alias("departures"))
+        write_batch(counts, f"{root}/counts", batch_id)
+        # Windows whose end has come to lie at or before the mark with this batch.
+        marks = now.withColumnRenamed("mark", "now").join(before.withColumnRenamed("mark", "before"))
+        end = F.col("window_start") + F.make_interval(hours=F.lit(1))
+        became_final = (end <= F.col("now")) & (F.col("before").isNull() | (end > F.col("before")))
+        final = spark.read.parquet(f"{root}/counts/batch={batch_id}").join(F.broadcast(marks)).where(became_final)
+        write_batch(final.drop("now", "before"), f"{root}/emitted", batch_id)
+    finally:
+        rows.unpersist()
+
+
+def emitted_windows(spark: SparkSession, state: str, ended: bool = False, delay_hours: int = 48) -> DataFrame:
+    """Windows emitted so far, each once with its full count; those still open too if the stream has ``ended``."""
+    emitted = read_batches(spark, f"{state}/emitted", _COUNTS).drop("batch")
+    if not ended:
+        return emitted
+    mark = _passed(latest_batch(spark, f"{state}/high", _HIGH), delay_hours)
     end = F.col("window_start") + F.make_interval(hours=F.lit(1))
-    became_final = (end <= F.col("now")) & (F.col("before").isNull() | (end > F.col("before")))
-    final = spark.read.parquet(f"{root}/counts/batch={batch_id}").join(F.broadcast(marks)).where(became_final)
-    write_batch(final.drop("now", "before"), f"{root}/emitted", batch_id)
+    still_open = latest_batch(spark, f"{state}/counts", _COUNTS).join(F.broadcast(mark)).where(F.col("mark").isNull() | (end > F.col("mark")))
+    return emitted.unionByName(still_open.drop("mark"))
 
 
 def hourly_departures_stream(spark: SparkSession, inbox: str, state: str, checkpoint: str, delay_hours: int = 48) -> DataFrame:
@@ -230,8 +256,8 @@ def hourly_departures_stream(spark: SparkSession, inbox: str, state: str, checkp
     minus ``delay_hours``; rows starting before it, or without start or
     station, are dropped, and a repeated (source_file, file_row) is ignored.
     Loads are handled in arrival order even when several land in one
-    micro-batch.  Each batch writes the windows that became final to
-    ``state/emitted``; the returned table holds every window counted so far.
+    micro-batch.  Each batch emits the windows that became final (see
+    :func:`emitted_windows`); the returned table holds every window counted so far.
     """
     rows = journey_row_stream(spark, inbox)
     run_available(
@@ -241,6 +267,64 @@ def hourly_departures_stream(spark: SparkSession, inbox: str, state: str, checkp
     return latest_batch(spark, f"{state}/counts", _COUNTS)
 
 
+# ------------------------------------------------------------ overdue bikes ----
+
+_STARTS = T.StructType(
+    [T.StructField("bike_id", T.LongType()), T.StructField("last_start", T.TimestampNTZType()), T.StructField("last_station", T.LongType())]
+)
+
+
+def _overdue(starts: DataFrame, mark: DataFrame, days: int) -> DataFrame:
+    """``starts`` with ``decided`` (the mark is more than ``days`` later) and ``overdue`` (and the bike had no trip since)."""
+    wait = F.make_interval(days=F.lit(days))
+    following = F.lead("last_start").over(Window.partitionBy("bike_id").orderBy("last_start"))
+    limit = F.col("last_start") + wait
+    decided = F.coalesce(F.col("mark") > limit, F.lit(False))
+    later = starts.withColumn("__next", following).join(F.broadcast(mark)).withColumn("decided", decided)
+    return later.withColumn("overdue", F.col("decided") & (F.col("__next").isNull() | (F.col("__next") > limit))).drop("__next", "mark")
+
+
+def _overdue_batch(batch: DataFrame, batch_id: int, root: str, days: int, delay_hours: int) -> None:
+    spark = batch.sparkSession
+    rows = type_journeys(batch, keep=LINEAGE).persist()
+    try:
+        kept, _, now = _kept_rows(rows, batch_id, root, delay_hours)
+        delta = kept.where(F.col("bike_id").isNotNull()).select("bike_id", F.col("start_timestamp").alias("last_start"), F.col("end_station_id").alias("last_station"))
+        waiting = latest_batch(spark, f"{root}/starts", _STARTS, batch_id).unionByName(delta)
+        starts = waiting.groupBy("bike_id", "last_start").agg(F.max("last_station").alias("last_station"))
+        write_batch(_overdue(starts, now, days), f"{root}/judged", batch_id)
+        judged = spark.read.parquet(f"{root}/judged/batch={batch_id}")
+        # A decided start is raised or forgotten, so the state holds about the last ``days`` of starts.
+        write_batch(judged.where("overdue").select(*_STARTS.names), f"{root}/alerts", batch_id)
+        write_batch(judged.where("NOT decided").select(*_STARTS.names), f"{root}/starts", batch_id)
+    finally:
+        rows.unpersist()
+
+
+def overdue_bikes_stream(spark: SparkSession, inbox: str, state: str, checkpoint: str, days: int = 14, delay_hours: int = 48) -> DataFrame:
+    """Bikes without a new trip for more than ``days`` after a start, from the trip stream.
+
+    Rows are dropped as in :func:`hourly_departures_stream`.  An alert is raised
+    once, in the batch in which the watermark passes the wait, whether or not
+    the bike appears in it (see :func:`raised_overdue_bikes`).  The returned
+    table also judges the waiting starts by the latest load, as if it were whole.
+    """
+    run_available(
+        journey_row_stream(spark, inbox).writeStream.foreachBatch(
+            lambda df, batch_id: _overdue_batch(df, batch_id, state, days, delay_hours)
+        ),
+        checkpoint,
+    )
+    high = latest_batch(spark, f"{state}/high", _HIGH).agg((F.max("max_start") - F.make_interval(hours=F.lit(delay_hours))).alias("mark"))
+    waiting = _overdue(latest_batch(spark, f"{state}/starts", _STARTS), high, days).where("overdue")
+    return raised_overdue_bikes(spark, state).unionByName(waiting.select(*_STARTS.names))
+
+
+def raised_overdue_bikes(spark: SparkSession, state: str) -> DataFrame:
+    """Every alert raised by the batches so far."""
+    return read_batches(spark, f"{state}/alerts", _STARTS).drop("batch")
+
+
 # --------------------------------------------------------- stock-out alerts ----
 
 _NETS = T.StructType(
@@ -338,9 +422,12 @@ def raised_alerts(spark: SparkSession, state: str) -> DataFrame:
 __all__ = [
     "bike_last_station_stream",
     "daily_stockouts",
+    "emitted_windows",
     "hourly_departures_stream",
     "ingest_journey_files",
+    "overdue_bikes_stream",
     "raised_alerts",
+    "raised_overdue_bikes",
     "station_activity_stream",
     "stockout_alerts_stream",
 ]

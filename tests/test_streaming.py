@@ -124,3 +124,42 @@ def test_files_of_one_load_do_not_make_each_other_late(spark, scratch_dir):
         assert sorted(str(r["window_start"]) for r in counted.collect()) == ["2011-06-01 09:00:00", "2011-06-20 09:00:00"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_windows_of_a_load_in_two_files_are_emitted_once_and_whole(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"split-{time.time_ns()}")
+    inbox, state = os.path.join(root, "inbox"), os.path.join(root, "state")
+    run = lambda: streams.hourly_departures_stream(spark, inbox, state, os.path.join(root, "cp")).collect()
+    hour = lambda day, hour: dt.datetime(2011, 1, day, hour)
+    emitted = lambda **ended: sorted(tuple(r) for r in streams.emitted_windows(spark, state, **ended).collect())
+    first, second, third = (dt.datetime(2011, 1, day, 5) for day in (16, 17, 25))
+    _deliver(inbox, "a1.parquet", [_trip(1, 10, 12, "1"), _trip(2, 15, 12, "1")], first)
+    run()
+    assert emitted() == []  # the load may go on
+    _deliver(inbox, "a2.parquet", [_trip(3, 10, 12, "1", minute=20), _trip(4, 11, 9, "1")], first)
+    _deliver(inbox, "b.parquet", [_trip(5, 16, 7, "1")], second)
+    run()
+    assert emitted() == [(1, hour(10, 12), 2), (1, hour(11, 9), 1)]
+    _deliver(inbox, "c.parquet", [_trip(6, 24, 7, "1")], third)
+    counted = sorted(tuple(r) for r in run())
+    assert len(emitted()) == 2 and emitted(ended=True) == counted == sorted(
+        [(1, hour(10, 12), 2), (1, hour(11, 9), 1), (1, hour(15, 12), 1), (1, hour(16, 7), 1), (1, hour(24, 7), 1)]
+    )
+
+
+def test_overdue_bikes_are_raised_once_also_after_a_restart(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"overdue-{time.time_ns()}")
+    inbox, state = os.path.join(root, "inbox"), os.path.join(root, "state")
+    run = lambda: sorted(tuple(r) for r in streams.overdue_bikes_stream(spark, inbox, state, os.path.join(root, "cp")).collect())
+    raised = lambda: sorted(tuple(r) for r in streams.raised_overdue_bikes(spark, state).collect())
+    start = lambda day: dt.datetime(2011, 1, day, 12)
+    _deliver(inbox, "1.parquet", [_trip(1, 2, 12, "1", bike="7"), _trip(2, 2, 12, "1", bike="8"), _trip(3, 1, 12, "1", bike="9")], dt.datetime(2011, 1, 3))
+    assert run() == []
+    # Bike 8 rides again exactly 14 days later; bike 9 a day too late; bike 7 not at all.
+    _deliver(inbox, "2.parquet", [_trip(4, 16, 12, "1", bike="8"), _trip(5, 16, 12, "1", bike="9")], dt.datetime(2011, 1, 17))
+    assert run() == []
+    _deliver(inbox, "3.parquet", [_trip(6, 20, 12, "1", bike="5")], dt.datetime(2011, 1, 21))
+    assert run() == [(7, start(2), 2), (9, start(1), 2)] and raised() == []
+    _deliver(inbox, "4.parquet", [_trip(7, 21, 12, "1", bike="5"), _trip(1, 2, 12, "1", bike="7")], dt.datetime(2011, 1, 22))
+    assert run() == raised() == [(7, start(2), 2), (9, start(1), 2)]
+    assert run() == raised()
