@@ -37,6 +37,7 @@ _BYTES = np.arange(256)
 _SPACE = np.isin(_BYTES, list(b" \t\n\r\v\f"))
 _DIGIT = (_BYTES >= ord("0")) & (_BYTES <= ord("9"))
 _LETTER = np.isin(_BYTES | 32, range(ord("a"), ord("z") + 1)) & (_BYTES < 128) | (_BYTES >= 128)
+_SIGN = _LETTER | _DIGIT
 _VALUE = np.random.default_rng(0).integers(1, 1 << 63, 256, dtype=np.uint64)  # what each byte adds to a hash
 _BASE = 0x9E3779B97F4A7C15
 
@@ -75,24 +76,30 @@ def _powers(base: int, most: int) -> np.ndarray:
     return np.cumprod(np.append(np.uint64(1), np.full(most, base, np.uint64)))
 
 
-def _words(data: np.ndarray, line: np.ndarray, lines: int, powers: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and line of every word in UTF-8 text, each run of digits taken as one 0."""
-    space = _SPACE[data]
-    starts = np.flatnonzero(~space & np.append(True, space[:-1]))
-    ends = np.flatnonzero(space & np.append(False, ~space[:-1]))
-    # Short lines without letters are figures of a table, not numbered headings, and keep their digits.
-    letters = np.bincount(line[_LETTER[data]], minlength=lines)
-    figures = (np.bincount(line[starts], minlength=lines) < MIN_EQUAL) & (letters == 0)
-    digit = _DIGIT[data] & ~figures[line]
-    kept = ~(digit & np.append(False, digit[:-1]))
-    place = np.cumsum(kept) - 1
-    sums = np.cumsum(np.where(digit, _VALUE[ord("0")], _VALUE[data]) * powers[0][place] * kept, dtype=np.uint64)
-    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+def _words(data: np.ndarray, ends: np.ndarray, powers: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and line of every word in UTF-8 text whose lines stop at ``ends``, each run of digits taken as one 0."""
+    line = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=-1))
+    digit = _DIGIT.take(data)
+    if digit.any():
+        # Short lines without letters are figures of a table, not numbered headings, and keep their digits.
+        space = _SPACE.take(data)
+        tokens = np.bincount(line[1:][~space[1:] & space[:-1]], minlength=len(ends)) + (np.arange(len(ends)) == 0) * ~space[0]
+        figures = ~np.logical_or.reduceat(_LETTER.take(data), np.append(0, ends[:-1] + 1)) & (tokens < MIN_EQUAL)
+        if figures.any():
+            digit &= ~figures[line]
+        kept = ~digit
+        kept[0] = True
+        kept[1:] |= ~digit[:-1]
+        data, line = np.where(digit, np.uint8(ord("0")), data)[kept], line[kept]
+    space = _SPACE.take(data)
+    edge = np.flatnonzero(np.diff(space, prepend=True))  # the text ends with a line feed, so starts and ends take turns
+    start, end = edge[::2], edge[1::2]
+    sums = np.cumsum(_VALUE.take(data) * powers[0][: len(data)], dtype=np.uint64)
+    sums = np.append(sums, np.uint64(0))  # before the first byte
     # Dividing by the power of the word's place makes its hash the same everywhere.
-    back = powers[1][place[starts]]
-    signs = np.cumsum(_DIGIT[data] | _LETTER[data])
-    worded = signs[ends - 1] > np.where(starts > 0, signs[starts - 1], 0)
-    return _mixed((sums[ends - 1] - before) * back)[worded], line[starts[worded]]
+    hashes = _mixed((sums[end - 1] - sums[start - 1]) * powers[1][start])
+    worded = np.logical_or.reduceat(_SIGN.take(data), edge)[::2] if len(edge) else np.zeros(0, bool)
+    return hashes[worded], line[start[worded]].astype(np.int64)
 
 
 def template_lines(texts: list[bytes]) -> TemplateLines:
@@ -109,7 +116,7 @@ def template_lines(texts: list[bytes]) -> TemplateLines:
     for piece in joined:
         data = np.frombuffer(piece, np.uint8)
         ends = np.flatnonzero(data == ord("\n"))
-        words, of = _words(data, np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1)), len(ends), powers)
+        words, of = _words(data, ends, powers)
         found.append((words, of + sum(map(len, breaks))))
         breaks.append(ends + before)
         before += len(piece)
@@ -238,11 +245,11 @@ def drop_recurring_lines(docs: DataFrame, short_line_docs: int = SHORT_LINE_DOCS
         rows = np.concatenate([np.flatnonzero(gone), lines.band_line[held]])
         line = np.fromiter((xxhash.xxh64_intdigest(lines.as_written(k)) for k in rows), np.uint64, len(rows)).view(np.int64)
         stretch = np.concatenate([line[: gone.sum()], lines.band[held].view(np.int64)])
-        # The words of each candidate in 32 bits; lines that are dropped already need none.
+        # 16 bits of each word tell different ones apart well enough for a share; lines that are dropped already need none.
         size = np.append(np.zeros(gone.sum(), np.int64), lines.size[lines.band_line[held]])
         ends = np.cumsum(size)
-        flat = lines.words[np.arange(ends[-1] if len(ends) else 0) + np.repeat(lines.start[rows] - ends + size, size)].astype(np.uint32)
-        words = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.append(0, 4 * ends).astype(np.int32)), pa.py_buffer(flat)])
+        flat = lines.words[np.arange(ends[-1] if len(ends) else 0) + np.repeat(lines.start[rows] - ends + size, size)].astype(np.uint16)
+        words = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.append(0, 2 * ends).astype(np.int32)), pa.py_buffer(flat)])
         number_of = pa.array(np.full(len(rows), block.column("block")[0].as_py() if len(block) else 0))
         return pa.table([number_of, pa.array(stretch), pa.array(doc[rows]), pa.array(line), words], ["block", "stretch", "doc_id", "line", "words"])
 
@@ -251,7 +258,7 @@ def drop_recurring_lines(docs: DataFrame, short_line_docs: int = SHORT_LINE_DOCS
         gone = pc.binary_length(bucket.column("words")).to_numpy() == 0
         met = np.flatnonzero(~gone)
         rows = bucket.take(pa.array(met))
-        words = [np.frombuffer(x.as_buffer(), np.uint32) for x in rows.column("words")]
+        words = [np.frombuffer(x.as_buffer(), np.uint16) for x in rows.column("words")]
         gone[met] = similar_lines(rows.column("stretch").to_numpy(), rows.column("doc_id").to_numpy(), words)
         return bucket.filter(pa.array(gone)).select(["block", "doc_id", "line"])
 
