@@ -160,24 +160,30 @@ def _named(lines: TemplateLines, first: np.ndarray) -> tuple[np.ndarray, np.ndar
     return band, np.where(times > 1, -1, line)
 
 
-def similar_lines(stretch: np.ndarray, doc: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
-    """Mask of the lines that share a template with a line of an earlier document in the same stretch."""
-    found = np.zeros(len(stretch), bool)
-    by = np.lexsort((doc, stretch))
-    bounds = np.flatnonzero(np.concatenate([[True], stretch[by][1:] != stretch[by][:-1], [True]])) if len(by) else []
-    for first, end in zip(bounds[:-1], bounds[1:]):
-        if end - first < 2:
-            continue
-        rows = by[first:end]
-        table, docs = np.stack([words[k] for k in rows]), doc[rows]
-        open_ = np.arange(len(rows))
-        for k in range(len(rows) - 1):
-            open_ = open_[open_ > k]
-            if not len(open_):
-                break
-            same = ((table[open_] != table[k]).sum(axis=1) <= most_variable(np.int64(table.shape[1]))) & (docs[open_] > docs[k])
-            found[rows[open_[same]]] = True
-            open_ = open_[~same]
+def _places(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, ``size`` of them, one range after the other."""
+    ends = np.cumsum(size)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + size, size)
+
+
+def similar_lines(stretch: np.ndarray, doc: np.ndarray, words: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Mask of the lines that share a template with a line of an earlier document in the same stretch.
+
+    ``words`` are those of all lines, ``size`` of each; lines of one stretch are equally long.
+    """
+    found, start = np.zeros(len(stretch), bool), np.cumsum(size) - size
+    rows = np.lexsort((doc, stretch))
+    while len(rows):
+        new = np.append(True, stretch[rows][1:] != stretch[rows][:-1])
+        first, later = rows[new][np.cumsum(new) - 1][~new], rows[~new]
+        if not len(later):
+            break
+        # Each stretch's earliest line meets all later ones; those that differ from it go on among themselves.
+        differ = words[_places(start[later], size[later])] != words[_places(start[first], size[first])]
+        count = np.add.reduceat(differ, np.cumsum(size[later]) - size[later], dtype=np.int64)
+        same = (count <= most_variable(size[later])) & (doc[later] > doc[first])
+        found[later[same]] = True
+        rows = later[~same]
     return found
 
 
@@ -199,7 +205,7 @@ def drop_recurring_lines(docs: DataFrame, short_line_docs: int = SHORT_LINE_DOCS
     def read(block: pa.Table) -> tuple[np.ndarray, TemplateLines]:
         rows = pa.chunked_array(block.column("row")).combine_chunks()
         known = rows.field("doc_id").is_valid().to_numpy(zero_copy_only=False)
-        texts = [(text or "").encode() if own else b"" for text, own in zip(rows.field("text").to_pylist(), known)]
+        texts = [(text or b"") if own else b"" for text, own in zip(rows.field("text").cast(pa.binary()).to_pylist(), known)]
         return rows.field("doc_id").fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64), template_lines(texts)
 
     def name(block: pa.Table) -> pa.Table:
@@ -243,12 +249,13 @@ def drop_recurring_lines(docs: DataFrame, short_line_docs: int = SHORT_LINE_DOCS
         band = _named(lines, _distinct(lines.whole, doc)[1])[0]
         held = held[answer("often")[np.searchsorted(band, lines.band[held])] > 0]
         rows = np.concatenate([np.flatnonzero(gone), lines.band_line[held]])
-        line = np.fromiter((xxhash.xxh64_intdigest(lines.as_written(k)) for k in rows), np.uint64, len(rows)).view(np.int64)
+        each, back = np.unique(rows, return_inverse=True)
+        line = np.fromiter((xxhash.xxh64_intdigest(lines.as_written(k)) for k in each), np.uint64, len(each)).view(np.int64)[back]
         stretch = np.concatenate([line[: gone.sum()], lines.band[held].view(np.int64)])
         # 16 bits of each word tell different ones apart well enough for a share; lines that are dropped already need none.
         size = np.append(np.zeros(gone.sum(), np.int64), lines.size[lines.band_line[held]])
         ends = np.cumsum(size)
-        flat = lines.words[np.arange(ends[-1] if len(ends) else 0) + np.repeat(lines.start[rows] - ends + size, size)].astype(np.uint16)
+        flat = lines.words[_places(lines.start[rows], size)].astype(np.uint16)
         words = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.append(0, 2 * ends).astype(np.int32)), pa.py_buffer(flat)])
         number_of = pa.array(np.full(len(rows), block.column("block")[0].as_py() if len(block) else 0))
         return pa.table([number_of, pa.array(stretch), pa.array(doc[rows]), pa.array(line), words], ["block", "stretch", "doc_id", "line", "words"])
@@ -258,8 +265,9 @@ def drop_recurring_lines(docs: DataFrame, short_line_docs: int = SHORT_LINE_DOCS
         gone = pc.binary_length(bucket.column("words")).to_numpy() == 0
         met = np.flatnonzero(~gone)
         rows = bucket.take(pa.array(met))
-        words = [np.frombuffer(x.as_buffer(), np.uint16) for x in rows.column("words")]
-        gone[met] = similar_lines(rows.column("stretch").to_numpy(), rows.column("doc_id").to_numpy(), words)
+        words = np.frombuffer(b"".join(rows.column("words").to_pylist()), np.uint16)
+        size = pc.binary_length(rows.column("words")).to_numpy().astype(np.int64) // 2
+        gone[met] = similar_lines(rows.column("stretch").to_numpy(), rows.column("doc_id").to_numpy(), words, size)
         return bucket.filter(pa.array(gone)).select(["block", "doc_id", "line"])
 
     def drop(block: pa.Table, lines: pa.Table) -> pa.Table:
