@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,13 @@ from dockwise.functions.columns import haversine_m
 from dockwise.schemas import EARTH_RADIUS_M
 
 
+def great_circle_m(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
+    """Metres between points in decimal degrees, for arrays (``haversine_m`` is for columns)."""
+    lat1, lon1, lat2, lon2 = map(np.radians, (lat1, lon1, lat2, lon2))
+    part = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(1.0, np.sqrt(part)))
+
+
 def station_positions(s: DataFrame) -> DataFrame:
     """One position per station id: rows with id and both coordinates, latitude
     not 0; a repeated id takes its row with the smallest (latitude, longitude)."""

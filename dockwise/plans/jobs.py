@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.operators import asof, breaks, clean, dimensions, fleet, geo, graph, linkage, models, repair, sequences, sketches, station_numbers
+from dockwise.operators import asof, breaks, clean, dimensions, docks, effects, fleet, geo, graph, linkage, models, rebalancing, repair, sequences, sketches, station_numbers
 from dockwise.operators.clean import clean_journeys as _clean_journeys
 from dockwise.operators.clean import clean_weather as _clean_weather
 from dockwise.operators.movements import trip_movements as _trip_movements
@@ -595,6 +595,24 @@ def station_demand_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return breaks.demand_breaks(repair.earliest_loads(t.trips_with_lineage), t.stations)
 
 
+def station_dock_needs(spark: SparkSession, folder: str) -> DataFrame:
+    """Bikes and free docks that every station needs at midnight to get through 95 of 100 days."""
+    t = TypedInputs(spark, folder)
+    return docks.dock_needs(repair.earliest_loads(t.trips_with_lineage), t.stations)
+
+
+def weather_effect_on_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """How many trips each kind of weather brings or costs, compared with clear hours of the same kind."""
+    t = TypedInputs(spark, folder)
+    return effects.weather_effect(repair.earliest_loads(t.trips_with_lineage), t.weather)
+
+
+def expected_route_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips between all stations beside what traffic and distance suggest, to find missing and unusually strong links."""
+    t = TypedInputs(spark, folder)
+    return effects.expected_route_flows(repair.earliest_loads(t.trips_with_lineage), geo.station_positions(t.stations))
+
+
 # ------------------------------------------------------------------ models ----
 
 
@@ -634,7 +652,7 @@ def station_hour_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def rebalancing_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Nightly van moves restoring every station to half full, within sectors."""
     t = TypedInputs(spark, folder)
-    return models.rebalancing_plan(t.trips, t.stations)
+    return rebalancing.rebalancing_plan(t.trips, t.stations)
 
 
 def daily_stockouts(spark: SparkSession, folder: str) -> DataFrame:
