@@ -14,7 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockwise.operators import asof, breaks, clean, dimensions, docks, effects, fleet, geo, graph, linkage, models, rebalancing, repair, sequences, sketches, station_numbers
+from dockwise.operators import asof, breaks, clean, dimensions, docks, effects, fleet, geo, graph, linkage, models, patterns, rebalancing, repair, sequences, sketches, station_numbers
 from dockwise.operators.clean import clean_journeys as _clean_journeys
 from dockwise.operators.clean import clean_weather as _clean_weather
 from dockwise.operators.movements import trip_movements as _trip_movements
@@ -613,6 +613,12 @@ def expected_route_flows(spark: SparkSession, folder: str) -> DataFrame:
     return effects.expected_route_flows(repair.earliest_loads(t.trips_with_lineage), geo.station_positions(t.stations))
 
 
+def frequent_station_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations that bikes often visit one after the other on a day, to plan van tours and signposted routes."""
+    t = TypedInputs(spark, folder)
+    return patterns.frequent_sequences(patterns.daily_tours(repair.earliest_loads(t.trips_with_lineage)))
+
+
 # ------------------------------------------------------------------ models ----
 
 

@@ -6,9 +6,10 @@ import os
 
 import pytest
 
+from dockwise.plans.dashboard import dashboard_from_files
 from dockwise.plans.deliveries import load_delivery_folder
 from dockwise.plans.quality import assert_key, journey_exact_duplicates
-from dockwise.schemas import JOURNEY_FIELDS
+from dockwise.schemas import BIKE_FIELDS, JOURNEY_FIELDS, WEATHER_FIELDS
 from dockwise.sources.deliveries import number_lines, text_blocks
 
 
@@ -39,6 +40,35 @@ def test_every_file_is_loaded_and_reported(spark, tmp_path):
     assert spark.table("delivery_test.bike_raw").count() == 0
 
 
+def _line(fields, separator, **values):
+    return separator.join(str(values.get(field, "")) for field in fields) + "\n"
+
+
+def test_dashboard_from_files(spark, tmp_path):
+    """Three made-up trips, the last from a station that is not listed; one starts in the rain."""
+    root = str(tmp_path)
+    trip = dict(start_year=11, start_month=1, start_date=1, start_minute=5, end_year=11, end_month=1, end_date=1, end_hour=9, end_minute=0)
+    trips = [
+        dict(trip, bike_id=1, journey_duration=600, start_hour=8, start_station_id=1, end_station_id=2),
+        dict(trip, bike_id=1, journey_duration=1200, start_hour=8, start_station_id=2, end_station_id=2),
+        dict(trip, bike_id=2, journey_duration=60, start_hour=7, start_station_id=9, end_station_id=1),
+    ]
+    _write(root, "journeys/week.csv", "header\n" + "".join(_line(JOURNEY_FIELDS, ";", **t) for t in trips) + "broken line\n")
+    hours = [dict(datetime="2011-01-01 08:00:00", weather=1), dict(datetime="2011-01-01 07:00:00", weather=3)]
+    _write(root, "weather/w.csv", "header\n" + "".join(_line(WEATHER_FIELDS, ",", **h) for h in hours))
+    _write(root, "stations/s.csv", 'header\n1,5,51.5,-0.1,"Alder Row, East"\n2,5,51.6,-0.1,"Birch Row, East"\n')
+    _write(root, "fleet/f.csv", "header\n" + _line(BIKE_FIELDS, ",", bike_id=1, bike_color="red") + _line(BIKE_FIELDS, ",", bike_id=2))
+    runs = [sorted(map(tuple, dashboard_from_files(spark, root, "dashboard_test").collect())) for _ in range(2)]
+    assert runs[0] == runs[1] == [
+        ("avg_journey_sunny", 1, None, 15.0),
+        ("bike_color", 1, "RED", 2.0),
+        ("bike_color", 2, None, 1.0),
+        ("rainy_percentage", 1, None, 25.0),  # the broken line counts as a trip without a reading
+        ("top_ten_stations", 1, "Birch Row", 3.0),
+        ("top_ten_stations", 2, "Alder Row", 2.0),
+    ]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     root = str(tmp_path)
     _write(root, "a.csv", "".join(f"{n}\n" for n in range(1, 3001)))
