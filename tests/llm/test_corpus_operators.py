@@ -238,3 +238,12 @@ def test_quality_of_documents_without_an_id(spark):
     rows = [(None, junk(k) if k % 3 == 0 else "\n".join(text_of(k * 10 + j, 15).capitalize() + "." for j in range(8)), "a") for k in range(300)]
     found = weak_quality.score_quality(table(spark, rows), training_docs=100).collect()
     assert len({row.score for row in found}) > 100 and 150 <= sum(row.good for row in found) <= 250
+
+
+def test_the_fitting_sample_reaches_the_driver_as_one_row(spark):
+    # Made-up vectors in many partitions.
+    vectors = spark.range(0, 9_000, 1, 6).select(F.col("id").alias("vec_id"), F.array(F.col("id").cast("float")).alias("embedding"))
+    sample = vector_search.fitting_sample(vectors)
+    (row,) = sample.collect()
+    wanted = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(vector_search.FIT_VECTORS).collect()
+    assert row["vectors"] == [r["embedding"] for r in wanted]
