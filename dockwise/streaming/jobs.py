@@ -9,12 +9,16 @@ returns its current result as a batch DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dockwise.operators.clean import type_journeys
 from dockwise.operators.movements import trip_movements
+from dockwise.operators.repair import earliest_loads
 from dockwise.plans.analytics import stations_listed_once
 from dockwise.plans.quality import hour_start
 from dockwise.plans.reports import station_activity
@@ -77,12 +81,12 @@ _ACTIVITY = T.StructType(
 
 def _activity_batch(batch: DataFrame, batch_id: int, root: str, stations: DataFrame, bikes: DataFrame) -> None:
     spark = batch.sparkSession
-    fresh = _received_once(type_journeys(batch, keep=LINEAGE), spark, root, batch_id)
-    delta = station_activity(fresh, stations, bikes)
-    previous = latest_batch(spark, f"{root}/counts", _ACTIVITY, batch_id)
-    keys = [f.name for f in _ACTIVITY.fields if f.name != "numero_bicicletas"]
-    counts = previous.unionByName(delta).groupBy(*keys).agg(F.sum("numero_bicicletas").cast("long").alias("numero_bicicletas"))
-    write_batch(counts, f"{root}/counts", batch_id)
+    with _received_once(type_journeys(batch, keep=LINEAGE), spark, root, batch_id) as fresh:
+        delta = station_activity(fresh, stations, bikes)
+        previous = latest_batch(spark, f"{root}/counts", _ACTIVITY, batch_id)
+        keys = [f.name for f in _ACTIVITY.fields if f.name != "numero_bicicletas"]
+        counts = previous.unionByName(delta).groupBy(*keys).agg(F.sum("numero_bicicletas").cast("long").alias("numero_bicicletas"))
+        write_batch(counts, f"{root}/counts", batch_id)
 
 
 def station_activity_stream(
@@ -162,28 +166,28 @@ def _received_keys(spark: SparkSession, root: str, before: int, files: list[str]
     return read_batches(spark, f"{root}/keys", _KEYS, before).where(F.col("source_file").isin(files)).drop("batch")
 
 
-def _received_once(rows: DataFrame, spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+@contextmanager
+def _received_once(rows: DataFrame, spark: SparkSession, root: str, batch_id: int) -> Iterator[DataFrame]:
     """:func:`_first_copies` of a batch, with the batch's new keys recorded
-    under ``root/keys`` for the batches after it."""
-    fresh = _first_copies(rows, spark, root, batch_id)
-    keys = fresh.select("source_file", "file_row").repartitionByRange("source_file").sortWithinPartitions("source_file")
-    write_batch(keys, f"{root}/keys", batch_id)
-    return fresh
+    under ``root/keys`` for the batches after it.
+
+    The rows are kept while the block runs, so they are typed and compared once.
+    """
+    fresh = _first_copies(rows, spark, root, batch_id).persist()
+    try:
+        keys = fresh.select("source_file", "file_row").repartitionByRange("source_file").sortWithinPartitions("source_file")
+        write_batch(keys, f"{root}/keys", batch_id)
+        yield fresh
+    finally:
+        fresh.unpersist()
 
 
 def _first_copies(rows: DataFrame, spark: SparkSession, root: str, batch_id: int) -> DataFrame:
     """Rows of this batch whose (source_file, file_row) was not received before;
-    among copies inside the batch the earliest load is kept.  The choice is an
-    aggregation (minimum of a struct led by the load time), so even a file row
-    copied many times is combined map-side instead of filling one task."""
-    others = [c for c in rows.columns if c not in ("source_file", "file_row", "loaded_at")]
-    first = rows.groupBy("source_file", "file_row").agg(
-        F.min(F.struct("loaded_at", *others)).alias("__first")
-    )
-    first = first.select("source_file", "file_row", *[F.col(f"__first.{c}").alias(c) for c in ["loaded_at", *others]])
+    among copies inside the batch the earliest load is kept."""
     # The export files one batch touches: bounded by the files delivered, not by rows.
     files = [r["source_file"] for r in rows.select("source_file").distinct().collect()]
-    return first.join(_received_keys(spark, root, batch_id, files), ["source_file", "file_row"], "left_anti")
+    return earliest_loads(rows).join(_received_keys(spark, root, batch_id, files), ["source_file", "file_row"], "left_anti")
 
 
 def _passed(high: DataFrame, delay_hours: int) -> DataFrame:
@@ -196,7 +200,8 @@ def _passed(high: DataFrame, delay_hours: int) -> DataFrame:
     return settled.agg((F.max("max_start") - F.make_interval(hours=F.lit(delay_hours))).alias("mark"))
 
 
-def _kept_rows(rows: DataFrame, batch_id: int, root: str, delay_hours: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+@contextmanager
+def _kept_rows(rows: DataFrame, batch_id: int, root: str, delay_hours: int) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
     """Typed rows of a batch that are neither repeated nor late, and the marks before and after the batch.
 
     The watermark a load meets is the latest start of all earlier loads minus ``delay_hours``.
@@ -209,17 +214,16 @@ def _kept_rows(rows: DataFrame, batch_id: int, root: str, delay_hours: int) -> t
     high = spark.read.parquet(f"{root}/high/batch={batch_id}")
     earlier = F.max("max_start").over(Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1))
     loads = high.select("loaded_at", (earlier - F.make_interval(hours=F.lit(delay_hours))).alias("__watermark"))
-    fresh = _received_once(rows, spark, root, batch_id)
-    fresh = fresh.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz")).join(loads, "loaded_at", "left")
-    kept = fresh.where(F.col("start_timestamp").isNotNull() & (F.col("__watermark").isNull() | (F.col("start_timestamp") >= F.col("__watermark"))))
-    return kept, _passed(known, delay_hours), _passed(high, delay_hours)
+    with _received_once(rows, spark, root, batch_id) as fresh:
+        fresh = fresh.withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz")).join(loads, "loaded_at", "left")
+        in_time = F.col("__watermark").isNull() | (F.col("start_timestamp") >= F.col("__watermark"))
+        kept = fresh.where(F.col("start_timestamp").isNotNull() & in_time)
+        yield kept, _passed(known, delay_hours), _passed(high, delay_hours)
 
 
 def _hourly_batch(batch: DataFrame, batch_id: int, root: str, delay_hours: int) -> None:
     spark = batch.sparkSession
-    rows = type_journeys(batch, keep=LINEAGE).persist()
-    try:
-        kept, before, now = _kept_rows(rows, batch_id, root, delay_hours)
+    with _kept_rows(type_journeys(batch, keep=LINEAGE), batch_id, root, delay_hours) as (kept, before, now):
         delta = (
             kept.where(F.col("start_station_id").isNotNull())
             .groupBy(F.col("start_station_id").alias("station_id"), hour_start("start_timestamp").alias("window_start"))
@@ -234,8 +238,6 @@ def _hourly_batch(batch: DataFrame, batch_id: int, root: str, delay_hours: int)
         became_final = (end <= F.col("now")) & (F.col("before").isNull() | (end > F.col("before")))
         final = spark.read.parquet(f"{root}/counts/batch={batch_id}").join(F.broadcast(marks)).where(became_final)
         write_batch(final.drop("now", "before"), f"{root}/emitted", batch_id)
-    finally:
-        rows.unpersist()
 
 
 def emitted_windows(spark: SparkSession, state: str, ended: bool = False, delay_hours: int = 48) -> DataFrame:
@@ -286,9 +288,7 @@ def _overdue(starts: DataFrame, mark: DataFrame, days: int) -> DataFrame:
 
 def _overdue_batch(batch: DataFrame, batch_id: int, root: str, days: int, delay_hours: int) -> None:
     spark = batch.sparkSession
-    rows = type_journeys(batch, keep=LINEAGE).persist()
-    try:
-        kept, _, now = _kept_rows(rows, batch_id, root, delay_hours)
+    with _kept_rows(type_journeys(batch, keep=LINEAGE), batch_id, root, delay_hours) as (kept, _, now):
         delta = kept.where(F.col("bike_id").isNotNull()).select("bike_id", F.col("start_timestamp").alias("last_start"), F.col("end_station_id").alias("last_station"))
         waiting = latest_batch(spark, f"{root}/starts", _STARTS, batch_id).unionByName(delta)
         starts = waiting.groupBy("bike_id", "last_start").agg(F.max("last_station").alias("last_station"))
@@ -297,8 +297,6 @@ def _overdue_batch(batch: DataFrame, batch_id: int, root: str, days: int, delay_
         # A decided start is raised or forgotten, so the state holds about the last ``days`` of starts.
         write_batch(judged.where("overdue").select(*_STARTS.names), f"{root}/alerts", batch_id)
         write_batch(judged.where("NOT decided").select(*_STARTS.names), f"{root}/starts", batch_id)
-    finally:
-        rows.unpersist()
 
 
 def overdue_bikes_stream(spark: SparkSession, inbox: str, state: str, checkpoint: str, days: int = 14, delay_hours: int = 48) -> DataFrame:
@@ -377,16 +375,16 @@ def _current_nets(spark: SparkSession, root: str, before: int | None = None, day
 
 def _stockout_batch(batch: DataFrame, batch_id: int, root: str, stations: DataFrame) -> None:
     spark = batch.sparkSession
-    fresh = _received_once(type_journeys(batch, keep=LINEAGE), spark, root, batch_id)
-    moves = trip_movements(fresh, carry=()).where(F.col("station_id").isNotNull() & F.col("activity_timestamp").isNotNull())
-    changes = moves.groupBy(
-        "station_id",
-        F.col("activity_timestamp").cast("date").alias("day"),
-        F.hour("activity_timestamp").alias("hour"),
-    ).agg(F.sum("bike_change").cast("long").alias("net"))
-    # Sorted by day, so the Parquet statistics let a read of a few days skip
-    # the rest of each batch's file.
-    write_batch(changes.repartitionByRange("day").sortWithinPartitions("day"), f"{root}/nets", batch_id)
+    with _received_once(type_journeys(batch, keep=LINEAGE), spark, root, batch_id) as fresh:
+        moves = trip_movements(fresh, carry=()).where(F.col("station_id").isNotNull() & F.col("activity_timestamp").isNotNull())
+        changes = moves.groupBy(
+            "station_id",
+            F.col("activity_timestamp").cast("date").alias("day"),
+            F.hour("activity_timestamp").alias("hour"),
+        ).agg(F.sum("bike_change").cast("long").alias("net"))
+        # Sorted by day, so the Parquet statistics let a read of a few days skip
+        # the rest of each batch's file.
+        write_batch(changes.repartitionByRange("day").sortWithinPartitions("day"), f"{root}/nets", batch_id)
     touched = spark.read.schema(_NETS).parquet(f"{root}/nets/batch={batch_id}").select("station_id", "day").distinct()
     # The calendar days one batch touches (bounded by the calendar, not by trips).
     days = [r["day"] for r in touched.select("day").distinct().collect()]

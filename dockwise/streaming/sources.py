@@ -17,11 +17,15 @@ from pyspark.sql import types as T
 from dockwise.schemas import JOURNEY_RAW_SCHEMA
 
 
-def journey_row_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1) -> DataFrame:
-    """Raw journey rows from Parquet files landing in ``inbox``, oldest file first."""
+def journey_row_stream(spark: SparkSession, inbox: str, bytes_per_batch: int = 4 << 30) -> DataFrame:
+    """Raw journey rows from Parquet files landing in ``inbox``, oldest file first.
+
+    A micro-batch takes files up to ``bytes_per_batch``: every batch also reads
+    and writes the job's state, so one per file would take longer than the rows.
+    """
     return (
         spark.readStream.schema(JOURNEY_RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch)
         .option("latestFirst", "false")
         .parquet(inbox)
     )

@@ -163,3 +163,18 @@ def test_overdue_bikes_are_raised_once_also_after_a_restart(spark, scratch_dir):
     _deliver(inbox, "4.parquet", [_trip(7, 21, 12, "1", bike="5"), _trip(1, 2, 12, "1", bike="7")], dt.datetime(2011, 1, 22))
     assert run() == raised() == [(7, start(2), 2), (9, start(1), 2)]
     assert run() == raised()
+
+
+def _trips_of_four_days(inbox):
+    # Made-up loads, one small file each.
+    for day in range(1, 5):
+        _deliver(inbox, f"{day}.parquet", [_trip(day, day, 12, "1")], dt.datetime(2011, 1, day + 1, 5))
+
+
+def test_hourly_departures_take_small_files_in_one_batch(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"hourly-files-{time.time_ns()}")
+    inbox, state, checkpoint = [os.path.join(root, part) for part in ("inbox", "state", "cp")]
+    _trips_of_four_days(inbox)
+    counted = streams.hourly_departures_stream(spark, inbox, state, checkpoint)
+    assert sorted(tuple(r) for r in counted.collect()) == [(1, dt.datetime(2011, 1, day, 12), 1) for day in range(1, 5)]
+    assert os.listdir(os.path.join(state, "counts")) == ["batch=0"]
