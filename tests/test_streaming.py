@@ -178,3 +178,13 @@ def test_hourly_departures_take_small_files_in_one_batch(spark, scratch_dir):
     counted = streams.hourly_departures_stream(spark, inbox, state, checkpoint)
     assert sorted(tuple(r) for r in counted.collect()) == [(1, dt.datetime(2011, 1, day, 12), 1) for day in range(1, 5)]
     assert os.listdir(os.path.join(state, "counts")) == ["batch=0"]
+
+
+def test_overdue_bikes_take_small_files_in_one_batch(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"overdue-files-{time.time_ns()}")
+    inbox, state, checkpoint = [os.path.join(root, part) for part in ("inbox", "state", "cp")]
+    _trips_of_four_days(inbox)
+    _deliver(inbox, "late.parquet", [_trip(5, 25, 12, "1", bike="11")], dt.datetime(2011, 1, 26, 5))
+    overdue = streams.overdue_bikes_stream(spark, inbox, state, checkpoint)
+    assert [tuple(r) for r in overdue.collect()] == [(10, dt.datetime(2011, 1, 4, 12), 2)]
+    assert os.listdir(os.path.join(state, "judged")) == ["batch=0"]
