@@ -188,3 +188,14 @@ def test_overdue_bikes_take_small_files_in_one_batch(spark, scratch_dir):
     overdue = streams.overdue_bikes_stream(spark, inbox, state, checkpoint)
     assert [tuple(r) for r in overdue.collect()] == [(10, dt.datetime(2011, 1, 4, 12), 2)]
     assert os.listdir(os.path.join(state, "judged")) == ["batch=0"]
+
+
+def test_station_activity_takes_small_files_in_one_batch(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"activity-files-{time.time_ns()}")
+    inbox, state, checkpoint = [os.path.join(root, part) for part in ("inbox", "state", "cp")]
+    stations = clean_stations(spark.createDataFrame([("1", "5", "51.5", "-0.1", "Alder Row , Marylebone")], STATION_RAW_SCHEMA))
+    bikes = clean_bikes(spark.createDataFrame([("10", "CLASSIC", "blue")], BIKE_RAW_SCHEMA))
+    _trips_of_four_days(inbox)
+    activity = streams.station_activity_stream(spark, inbox, stations, bikes, state, checkpoint)
+    assert {(r["station_id"], r["activity_type"]): r["numero_bicicletas"] for r in activity.collect()} == {(1, "Departure"): 4, (None, "Arrival"): 4}
+    assert os.listdir(os.path.join(state, "counts")) == ["batch=0"]
