@@ -199,3 +199,13 @@ def test_station_activity_takes_small_files_in_one_batch(spark, scratch_dir):
     activity = streams.station_activity_stream(spark, inbox, stations, bikes, state, checkpoint)
     assert {(r["station_id"], r["activity_type"]): r["numero_bicicletas"] for r in activity.collect()} == {(1, "Departure"): 4, (None, "Arrival"): 4}
     assert os.listdir(os.path.join(state, "counts")) == ["batch=0"]
+
+
+def test_stockout_alerts_take_small_files_in_one_batch(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"stockout-files-{time.time_ns()}")
+    inbox, state, checkpoint = [os.path.join(root, part) for part in ("inbox", "state", "cp")]
+    stations = clean_stations(spark.createDataFrame([("1", "1", "51.5", "-0.1", "Alder Row , Marylebone")], STATION_RAW_SCHEMA))
+    _trips_of_four_days(inbox)
+    alerts = streams.stockout_alerts_stream(spark, inbox, stations, state, checkpoint)
+    assert sorted(tuple(r) for r in alerts.collect()) == [(1, dt.date(2011, 1, day), 12, 0, 1) for day in range(1, 5)]
+    assert os.listdir(os.path.join(state, "nets")) == ["batch=0"]
