@@ -209,3 +209,12 @@ def test_stockout_alerts_take_small_files_in_one_batch(spark, scratch_dir):
     alerts = streams.stockout_alerts_stream(spark, inbox, stations, state, checkpoint)
     assert sorted(tuple(r) for r in alerts.collect()) == [(1, dt.date(2011, 1, day), 12, 0, 1) for day in range(1, 5)]
     assert os.listdir(os.path.join(state, "nets")) == ["batch=0"]
+
+
+def test_bike_last_station_takes_small_files_in_one_batch(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"last-files-{time.time_ns()}")
+    inbox, state, checkpoint = [os.path.join(root, part) for part in ("inbox", "state", "cp")]
+    _trips_of_four_days(inbox)
+    last = streams.bike_last_station_stream(spark, inbox, state, checkpoint)
+    assert [tuple(r) for r in last.collect()] == [(10, 2, dt.datetime(2011, 1, 4, 12, 10))]
+    assert "batch=1" not in os.listdir(state) or spark.read.parquet(os.path.join(state, "batch=1")).isEmpty()
