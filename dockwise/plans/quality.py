@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.operators.movements import hour_key
@@ -147,18 +147,22 @@ def journey_exact_duplicates(raw: DataFrame) -> DataFrame:
     """File rows (source_file, file_row) received more than once: copies, distinct
     contents of the fifteen fields (NULL equal to NULL) and distinct load times.
 
-    The keys are counted first, so contents are compared among repeated rows only.
+    Contents are compared by their MD5 digests, so the fields themselves are not
+    shuffled, and only among repeated rows.
     """
     keys = ["source_file", "file_row"]
-    repeated = duplicate_keys(raw, keys).select(F.struct(*keys).alias("__repeated"))
-    content = F.struct(*[F.col(c) for c in JOURNEY_FIELDS])
+    # JSON leaves NULL fields out, which tells them from empty ones.
+    content = F.unhex(F.md5(F.to_json(F.struct(*JOURNEY_FIELDS)))).alias("content")
+    copies = F.count(F.lit(1)).over(Window.partitionBy(*keys))
     return (
-        raw.join(repeated, F.struct(*keys).eqNullSafe(F.col("__repeated")), "left_semi")
+        raw.select(*keys, "loaded_at", content)
+        .withColumn("copies", copies)
+        .where(F.col("copies") > 1)
         .groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.count_distinct(content).alias("texts"),
-            F.count_distinct("loaded_at").alias("loads"),
+            F.first("copies").alias("copies"),
+            F.size(F.collect_set("content")).cast("long").alias("texts"),
+            F.size(F.collect_set("loaded_at")).cast("long").alias("loads"),
         )
     )
 
