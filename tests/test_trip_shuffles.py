@@ -27,3 +27,10 @@ def test_repeated_rows_are_found_in_one_shuffle_of_digests(spark):
     found = quality.journey_exact_duplicates(raw)
     assert _plan(found).count("Exchange") == 1
     assert [tuple(r) for r in found.collect()] == [("a", 1, 5, 4, 3)]
+
+
+def test_the_last_trips_of_bikes_are_found_once(spark):
+    placed = sequences.sequenced_trips(TypedInputs(spark, folder("sf0.001")).trips)
+    stays = fleet.stays_at_stations(placed, F.lit(dt.datetime(2011, 1, 1)), F.lit(dt.datetime(2012, 1, 1)))
+    assert stays.collect()
+    assert "ReusedExchange" in _plan(stays).split("Initial Plan")[0]
