@@ -72,6 +72,8 @@ def capacity_anomalies(j: DataFrame, s: DataFrame) -> DataFrame:
     One row per station listing and hour, so a station id listed twice with two
     capacities can give two rows.  The distinct count runs per
     (station, date, hour), so even the hub's departures spread over many groups.
+    Few departures repeat a bike, so nothing is counted before the shuffle, where
+    a task would hold the departures of a whole input file in memory.
     """
     deps = j.where(
         F.col("start_station_id").isNotNull() & F.col("start_timestamp").isNotNull() & F.col("bike_id").isNotNull()
@@ -80,8 +82,9 @@ def capacity_anomalies(j: DataFrame, s: DataFrame) -> DataFrame:
         *hour_key("start_timestamp", "activity"),
         "bike_id",
     )
-    per_hour = deps.groupBy("station_id", "activity_date", "activity_hour").agg(
-        F.count_distinct("bike_id").alias("distinct_bikes")
+    hour = ["station_id", "activity_date", "activity_hour"]
+    per_hour = deps.repartition(*hour).groupBy(*hour).agg(
+        F.size(F.collect_set("bike_id")).cast("long").alias("distinct_bikes")
     )
     listed = per_hour.join(s.where(F.col("capacity").isNotNull()).select("station_id", "capacity"), "station_id", "inner")
     return listed.where(F.col("distinct_bikes") > F.col("capacity")).select(

@@ -34,3 +34,9 @@ def test_the_last_trips_of_bikes_are_found_once(spark):
     stays = fleet.stays_at_stations(placed, F.lit(dt.datetime(2011, 1, 1)), F.lit(dt.datetime(2012, 1, 1)))
     assert stays.collect()
     assert "ReusedExchange" in _plan(stays).split("Initial Plan")[0]
+
+
+def test_capacity_anomalies_count_after_the_shuffle(spark):
+    t = TypedInputs(spark, folder("sf0.001"))
+    before_shuffle = _plan(quality.capacity_anomalies(t.trips, t.stations)).split("REPARTITION_BY_COL")[1]
+    assert "Aggregate" not in before_shuffle
