@@ -40,3 +40,9 @@ def test_capacity_anomalies_count_after_the_shuffle(spark):
     t = TypedInputs(spark, folder("sf0.001"))
     before_shuffle = _plan(quality.capacity_anomalies(t.trips, t.stations)).split("REPARTITION_BY_COL")[1]
     assert "Aggregate" not in before_shuffle
+
+
+def test_earliest_loads_are_chosen_after_the_shuffle(spark):
+    trips = TypedInputs(spark, folder("sf0.001")).trips_with_lineage
+    before_shuffle = _plan(repair.earliest_loads(trips)).split("REPARTITION_BY_COL")[1]
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
