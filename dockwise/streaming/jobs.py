@@ -36,6 +36,11 @@ from dockwise.streaming.sources import (
 LINEAGE = ["source_file", "file_row", "loaded_at"]
 
 
+def _typed(batch: DataFrame, *columns: str) -> DataFrame:
+    """The named trip columns and the lineage of a batch: what a job does not use is neither typed nor shuffled."""
+    return type_journeys(batch, keep=LINEAGE).select(*columns, *LINEAGE)
+
+
 # ------------------------------------------------------------------ ingest ----
 
 
@@ -175,8 +180,8 @@ def _received_once(rows: DataFrame, spark: SparkSession, root: str, batch_id: in
     """
     fresh = _first_copies(rows, spark, root, batch_id).persist()
     try:
-        keys = fresh.select("source_file", "file_row").repartitionByRange("source_file").sortWithinPartitions("source_file")
-        write_batch(keys, f"{root}/keys", batch_id)
+        # Sorted by export file, so that a later read skips the pages of other files.
+        write_batch(fresh.select("source_file", "file_row").sortWithinPartitions("source_file"), f"{root}/keys", batch_id)
         yield fresh
     finally:
         fresh.unpersist()
@@ -187,7 +192,10 @@ def _first_copies(rows: DataFrame, spark: SparkSession, root: str, batch_id: int
     among copies inside the batch the earliest load is kept."""
     # The export files one batch touches: bounded by the files delivered, not by rows.
     files = [r["source_file"] for r in rows.select("source_file").distinct().collect()]
-    return earliest_loads(rows).join(_received_keys(spark, root, batch_id, files), ["source_file", "file_row"], "left_anti")
+    received = _received_keys(spark, root, batch_id, files).withColumn("__received", F.lit(True))
+    # A key received before counts as the earliest load of its row, so one shuffle finds both kinds of repeats.
+    both = rows.withColumn("__received", F.lit(False)).unionByName(received, allowMissingColumns=True)
+    return earliest_loads(both).where("NOT __received").drop("__received")
 
 
 def _passed(high: DataFrame, delay_hours: int) -> DataFrame:
@@ -223,7 +231,7 @@ def _kept_rows(rows: DataFrame, batch_id: int, root: str, delay_hours: int) -> I
 
 def _hourly_batch(batch: DataFrame, batch_id: int, root: str, delay_hours: int) -> None:
     spark = batch.sparkSession
-    with _kept_rows(type_journeys(batch, keep=LINEAGE), batch_id, root, delay_hours) as (kept, before, now):
+    with _kept_rows(_typed(batch, "start_station_id", "start_timestamp"), batch_id, root, delay_hours) as (kept, before, now):
         delta = (
             kept.where(F.col("start_station_id").isNotNull())
             .groupBy(F.col("start_station_id").alias("station_id"), hour_start("start_timestamp").alias("window_start"))
@@ -288,7 +296,7 @@ def _overdue(starts: DataFrame, mark: DataFrame, days: int) -> DataFrame:
 
 def _overdue_batch(batch: DataFrame, batch_id: int, root: str, days: int, delay_hours: int) -> None:
     spark = batch.sparkSession
-    with _kept_rows(type_journeys(batch, keep=LINEAGE), batch_id, root, delay_hours) as (kept, _, now):
+    with _kept_rows(_typed(batch, "bike_id", "start_timestamp", "end_station_id"), batch_id, root, delay_hours) as (kept, _, now):
         delta = kept.where(F.col("bike_id").isNotNull()).select("bike_id", F.col("start_timestamp").alias("last_start"), F.col("end_station_id").alias("last_station"))
         waiting = latest_batch(spark, f"{root}/starts", _STARTS, batch_id).unionByName(delta)
         starts = waiting.groupBy("bike_id", "last_start").agg(F.max("last_station").alias("last_station"))

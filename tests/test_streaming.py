@@ -218,3 +218,17 @@ def test_bike_last_station_takes_small_files_in_one_batch(spark, scratch_dir):
     last = streams.bike_last_station_stream(spark, inbox, state, checkpoint)
     assert [tuple(r) for r in last.collect()] == [(10, 2, dt.datetime(2011, 1, 4, 12, 10))]
     assert "batch=1" not in os.listdir(state) or spark.read.parquet(os.path.join(state, "batch=1")).isEmpty()
+
+
+def test_both_kinds_of_repeats_are_found_in_one_shuffle(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"repeats-{time.time_ns()}")
+    # Made-up rows: the first was received in an earlier batch, the second comes in two loads.
+    spark.sql("SELECT 'a' AS source_file, 1L AS file_row").write.parquet(os.path.join(root, "keys", "batch=0"))
+    rows = spark.sql(
+        "SELECT * FROM VALUES ('a', 1L, TIMESTAMP_NTZ '2011-01-02', 5L), ('a', 2L, TIMESTAMP_NTZ '2011-01-03', 6L), "
+        "('a', 2L, TIMESTAMP_NTZ '2011-01-02', 7L), ('b', 1L, TIMESTAMP_NTZ '2011-01-02', NULL) AS v(source_file, file_row, loaded_at, bike_id)"
+    )
+    fresh = streams._first_copies(rows, spark, root, 1)
+    assert {(r["source_file"], r["file_row"], r["bike_id"]) for r in fresh.collect()} == {("a", 2, 7), ("b", 1, None)}
+    plan = fresh._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Repartition") == 1
