@@ -112,10 +112,14 @@ def station_activity(j: DataFrame, s: DataFrame, b: DataFrame) -> DataFrame:
     )
     stations = s.select("station_id", "station_name", "sector")
     bikes = b.select(F.col("bike_id").alias("__b_id"), "bike_color")
-    joined = moves.join(stations, moves["__m_station"] == stations["station_id"], "left").join(
-        bikes, moves["__m_bike"] == bikes["__b_id"], "left"
+    # Counted per station id first, so that names are joined to counts and not to movements.
+    per_id = (
+        moves.join(bikes, moves["__m_bike"] == bikes["__b_id"], "left")
+        .groupBy("__m_station", "zona_horaria", "bike_color", "activity_type")
+        .agg(F.count(F.lit(1)).alias("__moves"))
     )
-    return joined.groupBy(*ACTIVITY_KEYS).agg(F.count(F.lit(1)).alias("numero_bicicletas"))
+    joined = per_id.join(stations, per_id["__m_station"] == stations["station_id"], "left")
+    return joined.groupBy(*ACTIVITY_KEYS).agg(F.sum("__moves").alias("numero_bicicletas"))
 
 
 def sector_activity(activity: DataFrame, sector: str = DEFAULT_SECTOR) -> DataFrame:

@@ -86,7 +86,8 @@ _ACTIVITY = T.StructType(
 
 def _activity_batch(batch: DataFrame, batch_id: int, root: str, stations: DataFrame, bikes: DataFrame) -> None:
     spark = batch.sparkSession
-    with _received_once(type_journeys(batch, keep=LINEAGE), spark, root, batch_id) as fresh:
+    typed = _typed(batch, "bike_id", "start_station_id", "start_timestamp", "end_station_id", "end_timestamp")
+    with _received_once(typed, spark, root, batch_id) as fresh:
         delta = station_activity(fresh, stations, bikes)
         previous = latest_batch(spark, f"{root}/counts", _ACTIVITY, batch_id)
         keys = [f.name for f in _ACTIVITY.fields if f.name != "numero_bicicletas"]
