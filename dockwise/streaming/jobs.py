@@ -384,7 +384,8 @@ def _current_nets(spark: SparkSession, root: str, before: int | None = None, day
 
 def _stockout_batch(batch: DataFrame, batch_id: int, root: str, stations: DataFrame) -> None:
     spark = batch.sparkSession
-    with _received_once(type_journeys(batch, keep=LINEAGE), spark, root, batch_id) as fresh:
+    typed = _typed(batch, "start_station_id", "start_timestamp", "end_station_id", "end_timestamp")
+    with _received_once(typed, spark, root, batch_id) as fresh:
         moves = trip_movements(fresh, carry=()).where(F.col("station_id").isNotNull() & F.col("activity_timestamp").isNotNull())
         changes = moves.groupBy(
             "station_id",
