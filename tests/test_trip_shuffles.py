@@ -46,3 +46,9 @@ def test_earliest_loads_are_chosen_after_the_shuffle(spark):
     trips = TypedInputs(spark, folder("sf0.001")).trips_with_lineage
     before_shuffle = _plan(repair.earliest_loads(trips)).split("REPARTITION_BY_COL")[1]
     assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
+
+
+def test_overlapping_trips_are_typed_once(spark):
+    pairs = sequences.overlapping_bike_trips(TypedInputs(spark, folder("sf0.001")).trips)
+    conditions = [line for line in _plan(pairs).splitlines() if "Filter (" in line]
+    assert conditions and not any("end_minute" in line for line in conditions)
