@@ -126,7 +126,9 @@ def bike_last_station_stream(spark: SparkSession, inbox: str, output: str, check
     by those fields; each batch upserts the bikes it changed into the state
     table (``output``), one row per bike.
     """
-    rows = type_journeys(journey_row_stream(spark, inbox)).where(
+    # Filters do not move below inline(), so each trip is typed once and not again for every condition.
+    trip = F.struct("bike_id", "end_timestamp", "start_timestamp", "journey_id", "end_station_id")
+    rows = type_journeys(journey_row_stream(spark, inbox)).select(F.inline(F.array(trip))).where(
         F.col("bike_id").isNotNull() & F.col("end_timestamp").isNotNull() & F.col("end_station_id").isNotNull()
     )
     last = rows.groupBy("bike_id").agg(
