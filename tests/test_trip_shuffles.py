@@ -36,6 +36,13 @@ def test_the_last_trips_of_bikes_are_found_once(spark):
     assert "ReusedExchange" in _plan(stays).split("Initial Plan")[0]
 
 
+def test_chains_type_and_deal_out_the_trips_once(spark):
+    chains = sequences.bike_trip_chains(TypedInputs(spark, folder("sf0.001")).trips)
+    assert chains.collect()
+    plan = _plan(chains).split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+
+
 def test_capacity_anomalies_count_after_the_shuffle(spark):
     t = TypedInputs(spark, folder("sf0.001"))
     before_shuffle = _plan(quality.capacity_anomalies(t.trips, t.stations)).split("REPARTITION_BY_COL")[1]
