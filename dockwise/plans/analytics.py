temperature_band_usage: work out each trip's start once

Symptom: over 5.6 million trips (0.07 GB) the job took 1039 CPU seconds a GB, nearly all of them in the stage that counts trips per hour.
Evidence: the plan built every trip's start from its text three times, twice of them only to drop trips without a start: for the report's own condition and for the one Spark adds for an equality join.
Fix: trips are counted per hour without those conditions. The hours are joined null-safe to the readings, which always have an hour, so the group of trips without a start still matches none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1260 -> 161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 105 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6552 -> 513 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 106 -> 9 s, peak JVM execution memory of a task 101 -> 34 MB; with hot keys, at 1 GB of input CPU 1159 -> 152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 96 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,7 +9,7 @@ the weather series, so joins run on aggregates, not on trip rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockwise.operators.movements import hour_key, hourly_join, trip_movements
@@ -35,12 +35,18 @@ def journeys_with_weather(j: DataFrame, w: DataFrame) -> DataFrame:
 
 
 def _trips_per_hour(j: DataFrame) -> DataFrame:
-    """Trip rows per start (date, hour): at most 24 rows per day of data."""
-    return (
-        j.where(F.col("start_timestamp").isNotNull())
-        .groupBy(*hour_key("start_timestamp", "trip"))
-        .agg(F.count(F.lit(1)).alias("trips"))
-    )
+    """Trip rows per start (date, hour): at most 24 rows per day of data, and a
+    NULL hour for trips without a start, which matches no reading."""
+    return j.groupBy(*hour_key("start_timestamp", "trip")).agg(F.count(F.lit(1)).alias("trips"))
+
+
+def _same_hour(readings: DataFrame, trips: DataFrame) -> Column:
+    """Join condition of readings that all have an hour and :func:`_trips_per_hour`.
+
+    With ``==`` Spark would first drop trips without a start, and for that work
+    out every trip's start from its text once more for each key.
+    """
+    return readings["weather_date"].eqNullSafe(trips["trip_date"]) & readings["weather_hour"].eqNullSafe(trips["trip_hour"])
 
 
 def duration_by_weather(j: DataFrame, w: DataFrame) -> DataFrame:
@@ -403,11 +409,7 @@ def temperature_band_usage(j: DataFrame, w: DataFrame, width: int = 5) -> DataFr
         (F.floor(F.col("temp_celsius") / width) * width).cast("int").alias("band_low"),
     )
     trips = _trips_per_hour(j)
-    joined = readings.join(
-        trips,
-        (readings["weather_date"] == trips["trip_date"]) & (readings["weather_hour"] == trips["trip_hour"]),
-        "left",
-    )
+    joined = readings.join(trips, _same_hour(readings, trips), "left")
     return joined.groupBy("band_low").agg(
         F.count(F.lit(1)).alias("readings"),
         F.coalesce(F.sum("trips"), F.lit(0)).cast("long").alias("trips"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import folder
 from dockwise.operators import fleet, repair, sequences
-from dockwise.plans import quality
+from dockwise.plans import analytics, quality
 from dockwise.plans.inputs import TypedInputs
 from dockwise.schemas import JOURNEY_FIELDS, RAW_SCHEMAS
 
@@ -59,3 +59,34 @@ def test_overlapping_trips_are_typed_once(spark):
     pairs = sequences.overlapping_bike_trips(TypedInputs(spark, folder("sf0.001")).trips)
     conditions = [line for line in _plan(pairs).splitlines() if "Filter (" in line]
     assert conditions and not any("end_minute" in line for line in conditions)
+
+
+def _assert_starts_are_typed_once(report):
+    assert not any("Filter (" in line and "start_minute" in line for line in _plan(report).splitlines())
+
+
+def test_temperature_bands_type_the_trips_starts_once(spark):
+    t = TypedInputs(spark, folder("sf0.001"))
+    _assert_starts_are_typed_once(analytics.temperature_band_usage(t.trips, t.weather))
+
+
+def _trips_and_readings(spark):
+    # Made-up hours: one read twice, one without trips, the first of 1970, and readings and trips without a time.
+    hours = [dt.datetime(2011, 1, 1, 7), dt.datetime(2011, 1, 1, 8), dt.datetime(2011, 1, 1, 9), dt.datetime(1970, 1, 1)]
+    starts = [hours[0]] * 3 + [hours[1], hours[1], hours[2]] + [None] * 4
+    readings = [(hours[0], 12.0, 7, 5), (hours[1], 14.9, 5, 3), (hours[2], -0.1, 9, 9), (hours[2], 4.9, 9, 9), (hours[3], 20.0, 1, 1), (None, 20.0, 4, 4)]
+    readings = spark.createDataFrame(readings, "weather_timestamp timestamp_ntz, temp_celsius double, total_users long, casual_users long").select(
+        "*",
+        F.col("weather_timestamp").cast("date").alias("weather_date"),
+        F.hour("weather_timestamp").alias("weather_hour"),
+        F.lit(2).cast("long").alias("registered_users"),
+    )
+    return spark.createDataFrame([(at,) for at in starts], "start_timestamp timestamp_ntz"), readings
+
+
+def test_trips_without_a_start_count_in_no_temperature_band(spark):
+    trips, readings = _trips_and_readings(spark)
+    bands = {tuple(r) for r in analytics.temperature_band_usage(trips, readings).collect()}
+    assert bands == {(10, 2, 5, 2.5), (-5, 1, 1, 1.0), (0, 1, 1, 1.0), (20, 1, 0, 0.0)}
+    bands = {tuple(r) for r in analytics.temperature_band_usage(trips.limit(0), readings).collect()}
+    assert bands == {(10, 2, 0, 0.0), (-5, 1, 0, 0.0), (0, 1, 0, 0.0), (20, 1, 0, 0.0)}
