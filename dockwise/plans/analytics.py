rider_count_agreement: work out each trip's start once

Symptom: over 5.6 million trips (0.07 GB) the job took 948 CPU seconds a GB, nearly all of them in the stage that counts trips per hour.
Evidence: the equality join with the readings made Spark add conditions on the hour's date and number, and each built every trip's start from its text again.
Fix: the hourly counts are joined null-safe, as in temperature_band_usage. Compared readings always have an hour, so trips without a start still match none.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1202 -> 157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 101 -> 9 s, peak JVM execution memory of a task 68 -> 34 MB; at 6 GB of input CPU 6841 -> 516 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 105 -> 9 s, peak JVM execution memory of a task 135 -> 34 MB; with hot keys, at 1 GB of input CPU 1157 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 98 -> 9 s, peak JVM execution memory of a task 68 -> 34 MB.

@@ -374,11 +374,7 @@ def rider_count_agreement(j: DataFrame, w: DataFrame) -> DataFrame:
         .where((F.col("__n") == 1) & F.col("total_users").isNotNull())
     )
     trips = _trips_per_hour(j)
-    hours = single.join(
-        trips,
-        (single["weather_date"] == trips["trip_date"]) & (single["weather_hour"] == trips["trip_hour"]),
-        "left",
-    ).select(
+    hours = single.join(trips, _same_hour(single, trips), "left").select(
         F.coalesce("trips", F.lit(0)).cast("double").alias("x"),
         F.col("total_users").cast("double").alias("y"),
         "total_users",

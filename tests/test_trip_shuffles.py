@@ -70,6 +70,11 @@ def test_temperature_bands_type_the_trips_starts_once(spark):
     _assert_starts_are_typed_once(analytics.temperature_band_usage(t.trips, t.weather))
 
 
+def test_rider_count_agreement_types_the_trips_starts_once(spark):
+    t = TypedInputs(spark, folder("sf0.001"))
+    _assert_starts_are_typed_once(analytics.rider_count_agreement(t.trips, t.weather))
+
+
 def _trips_and_readings(spark):
     # Made-up hours: one read twice, one without trips, the first of 1970, and readings and trips without a time.
     hours = [dt.datetime(2011, 1, 1, 7), dt.datetime(2011, 1, 1, 8), dt.datetime(2011, 1, 1, 9), dt.datetime(1970, 1, 1)]
@@ -90,3 +95,11 @@ def test_trips_without_a_start_count_in_no_temperature_band(spark):
     assert bands == {(10, 2, 5, 2.5), (-5, 1, 1, 1.0), (0, 1, 1, 1.0), (20, 1, 0, 0.0)}
     bands = {tuple(r) for r in analytics.temperature_band_usage(trips.limit(0), readings).collect()}
     assert bands == {(10, 2, 0, 0.0), (-5, 1, 0, 0.0), (0, 1, 0, 0.0), (20, 1, 0, 0.0)}
+
+
+def test_trips_without_a_start_do_not_change_the_rider_count_agreement(spark):
+    trips, readings = _trips_and_readings(spark)
+    # Compared are the hours of 7, 8 and 1970: 3, 2 and 0 trips beside 7, 5 and 1 riders, all on one line.
+    hours, pearson, mismatched = analytics.rider_count_agreement(trips, readings).first()
+    assert (hours, mismatched) == (3, 1)
+    assert abs(pearson - 1) < 1e-12
